@@ -51,9 +51,9 @@ def clean_readings(readings: DataFrame, cfg: StudyConfig = StudyConfig()) -> Dat
     )
 
 
-def study_fires(clean: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    """Clean fires in the study states, years and start period."""
-    cond = F.col("Fire_State").isin(list(cfg.states))
+def study_fires(clean: DataFrame, cfg: StudyConfig = StudyConfig(), *, any_state: bool = False) -> DataFrame:
+    """Clean fires in the study states (unless ``any_state``), years and start period."""
+    cond = F.lit(True) if any_state else F.col("Fire_State").isin(list(cfg.states))
     if cfg.first_year is not None:
         cond &= F.col("FIRE_YEAR") >= cfg.first_year
     if cfg.last_year is not None:
