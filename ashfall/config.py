@@ -44,6 +44,9 @@ class StudyConfig:
     # Size of the grid cells used to find candidate neighbours, in degrees.
     # None derives it from the radius.
     cell_degrees: float | None = None
+    # How pairs are found: "grid" (one pass over the readings) or "sites"
+    # (match fires to distinct sites first); both give the same rows.
+    join_strategy: str = "grid"
     pollutants: tuple[str, ...] = field(default=POLLUTANTS)
 
     def without_period(self) -> "StudyConfig":

@@ -4,13 +4,15 @@ Spark has no spatial or range join, and a plain equi-join on state compares ever
 fire with every reading of that state.  Two rewrites keep the work proportional
 to the output instead:
 
-* Readings come from a limited set of sites.  ``near_sites`` matches each event
-  to the distinct sites around it with a grid-cell equi-join and the exact
-  distance test, so distances are computed per (event, site), not per reading.
-  ``site_pairs`` then copies each match to every day of the date band and
-  equi-joins the readings on (site, day): every joined row is an output row.
-* ``grid_pairs`` joins readings directly on (state, cell, day).  It needs no
-  site list, so it also serves streams, where the sites are not known up front.
+* ``grid_pairs`` copies each event to the (grid cell, day) keys its search box
+  and date band reach and equi-joins the readings on (state, cell, day), then
+  applies the exact distance test.  Readings are scanned once, and it needs no
+  site list, so it also serves streams.  It is the default.
+* ``site_pairs`` first matches each event to the distinct sites around it
+  (``near_points``, a grid-cell equi-join), so distances are computed per
+  (event, site), then equi-joins the readings on (site, day): every joined row
+  is an output row, at the price of a second, narrower pass over the readings
+  to list the sites.  It suits readings already aggregated per site and day.
 
 Both give exactly the pairs of the plain join, repeats included, and neither
 ever forms a Cartesian product.
@@ -147,17 +149,20 @@ def grid_pairs(
     days_after: int,
     radius: float,
     earth_radius: float,
-    state_keys: tuple[str, str],
+    states: tuple[str, str],
+    state_test: Callable[[Column, Column], Column] | None = None,
     distance: str = "distance_miles",
     offset: str = "date_diff_fire_pollution",
     cell_degrees: float | None = None,
 ) -> DataFrame:
-    """The pairs of ``site_pairs``, by an equi-join on (state, cell, day).
-
-    Events are copied to every (cell, day) their search box and date band reach;
-    each reading has one key, so no pair is produced twice.  ``readings`` may be
-    a streaming DataFrame: the events side is then the static side of a
-    stream-static join.
+    """The pairs of ``site_pairs``, by one equi-join on (state, cell, day).
+
+    Events are copied to every (cell, day) their search box and date band
+    reach; each reading has one key, so no pair is produced twice.  Readings
+    are read once and need no site list, so ``readings`` may also be a
+    streaming DataFrame (the events are then the static side of a
+    stream-static join).  With ``state_test`` the states are compared by it
+    instead of by equality.
     """
     grid = Grid(radius, earth_radius, cell_degrees)
     ev = (
@@ -171,8 +176,11 @@ def grid_pairs(
         (F.col("_l_lat_cell") == F.col("_r_lat_cell"))
         & (F.col("_l_lon_cell") == F.col("_r_lon_cell"))
         & (F.col("_l_day") == F.col(reading_day))
-        & (F.col(state_keys[0]) == F.col(state_keys[1]))
     )
+    if state_test is None:
+        cond &= F.col(states[0]) == F.col(states[1])
+    else:
+        cond &= state_test(F.col(states[0]), F.col(states[1]))
     d = great_circle_miles(event_point[0], event_point[1], site_point[0], site_point[1], earth_radius)
     return (
         ev.join(rd, cond, "inner")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ashfall.config import StudyConfig
 from ashfall.functions import distance_band
 from ashfall.operators.clean import clean_fires, clean_readings, study_fires, study_readings
-from ashfall.operators.proximity import site_pairs
+from ashfall.operators.proximity import grid_pairs, site_pairs
 from ashfall.operators.ranking import number_rows, top_one
 from ashfall.operators.stats import mean_where, pearson
 from ashfall.plans import reference_sql as _sql
@@ -40,9 +40,11 @@ def pair_columns(df: DataFrame) -> DataFrame:
     return df.withColumn("FIRE_MONTH", F.month("start_date")).select(*PAIR_NAMES)
 
 
-def match_pairs(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DEFAULT, state_test=None) -> DataFrame:
+def match_pairs(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DEFAULT, state_test=None,
+                strategy: str | None = None) -> DataFrame:
     """Pairs of cleaned fires and cleaned readings within the band and radius."""
-    return site_pairs(
+    join = {"grid": grid_pairs, "sites": site_pairs}[strategy or cfg.join_strategy]
+    return join(
         fires.where(F.col("start_date").isNotNull()), readings,
         event_point=("LATITUDE", "LONGITUDE"), site_point=("Final_Latitude", "Final_Longitude"),
         event_day="start_date", reading_day="Date_Local",
