@@ -4,15 +4,16 @@ Spark has no spatial or range join, and a plain equi-join on state compares ever
 fire with every reading of that state.  Two rewrites keep the work proportional
 to the output instead:
 
-* ``grid_pairs`` copies each event to the (grid cell, day) keys its search box
-  and date band reach and equi-joins the readings on (state, cell, day), then
-  applies the exact distance test.  Readings are scanned once, and it needs no
-  site list, so it also serves streams.  It is the default.
 * ``site_pairs`` first matches each event to the distinct sites around it
-  (``near_points``, a grid-cell equi-join), so distances are computed per
-  (event, site), then equi-joins the readings on (site, day): every joined row
-  is an output row, at the price of a second, narrower pass over the readings
-  to list the sites.  It suits readings already aggregated per site and day.
+  (``near_points``, a grid-cell equi-join plus the exact distance test), so
+  distances are computed per (event, site) and only true matches are copied
+  to the days of the band; it then equi-joins the readings on (site, day), so
+  every joined row is an output row.  Listing the sites costs a second, narrow
+  pass over the readings (a partial aggregation).  It is the default.
+* ``grid_pairs`` copies each event to every (grid cell, day) key its search
+  box and date band reach and equi-joins the readings on (state, cell, day),
+  then applies the exact distance test.  It needs no site list, so it serves
+  streams, where the sites are not known up front.
 
 Both give exactly the pairs of the plain join, repeats included, and neither
 ever forms a Cartesian product.

@@ -12,7 +12,7 @@ from ashfall.operators.clean import clean_fires, study_fires
 from ashfall.operators.ranking import top_one
 from ashfall.operators.stats import line_fit
 from ashfall.plans import reference_sql as _sql
-from ashfall.plans.common import DEFAULT, rounded, tables
+from ashfall.plans.common import DEFAULT, materialized, rounded, tables
 from ashfall.plans.study import (
     CORR_NAMES,
     MEAN_NAMES,
@@ -254,11 +254,11 @@ def daily_peaks_per_fire_job(spark, folder):
 
 
 def size_correlations_per_fire_job(spark, folder):
-    return rounded(size_correlations_per_fire(_pairs(spark, folder)), *CORR_NAMES)
+    return rounded(size_correlations_per_fire(materialized(_pairs(spark, folder))), *CORR_NAMES)
 
 
 def size_correlations_by_state_job(spark, folder):
-    return rounded(size_correlations_by_state(before_after(_pairs(spark, folder))), *CORR_NAMES)
+    return rounded(size_correlations_by_state(before_after(materialized(_pairs(spark, folder)))), *CORR_NAMES)
 
 
 def size_change_regression_job(spark, folder):

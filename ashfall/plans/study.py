@@ -19,7 +19,7 @@ from ashfall.operators.proximity import grid_pairs, site_pairs
 from ashfall.operators.ranking import number_rows, top_one
 from ashfall.operators.stats import mean_where, pearson
 from ashfall.plans import reference_sql as _sql
-from ashfall.plans.common import DEFAULT, output_root, rounded, tables
+from ashfall.plans.common import DEFAULT, materialized, output_root, rounded, tables
 from ashfall.sources.publish import replace_output
 from ashfall.sources.tables import MEASURE_NAMES, PAIR_NAMES
 
@@ -166,19 +166,19 @@ def daily_peaks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranked_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rounded(ranked_pairs(study_pairs(spark, folder)), "distance_miles")
+    return rounded(ranked_pairs(materialized(study_pairs(spark, folder))), "distance_miles")
 
 
 def before_after_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs with before/after means, also exported as the CSV result ``aggregated_data``."""
-    enriched = before_after(study_pairs(spark, folder))
+    enriched = before_after(materialized(study_pairs(spark, folder)))
     stored = replace_output(spark, enriched, output_root(spark, "tables"), "aggregated_data", fmt="csv")
     return rounded(stored, "distance_miles", *MEAN_NAMES)
 
 
 def size_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Size correlations, also exported as the CSV result ``corr``."""
-    corr = size_correlations(before_after(study_pairs(spark, folder)))
+    corr = size_correlations(before_after(materialized(study_pairs(spark, folder))))
     stored = replace_output(spark, corr, output_root(spark, "tables"), "corr", fmt="csv")
     return rounded(stored, *CORR_NAMES)
 
