@@ -19,6 +19,8 @@ JOBS = {
     "distance_offset_profile": pair_reports.distance_offset_profile_job,
     "distance_profile_by_state": pair_reports.distance_profile_by_state_job,
     "pairs_by_start_date": pair_reports.pairs_by_start_date_job,
+    "month_profile": pair_reports.month_profile_job,
+    "size_class_distance_profile": pair_reports.size_class_distance_profile_job,
     "county_exposure": pair_reports.county_exposure_job,
     "per_fire_exposure": pair_reports.per_fire_exposure_job,
     "per_fire_before_after": pair_reports.per_fire_before_after_job,

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ashfall.operators.materialize import materialized
+
 
 def _large_star(e: DataFrame) -> DataFrame:
     sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -38,9 +40,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str
     links is its own component.
     """
     e = (edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
-         .where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True))
+         .where(F.col("u") != F.col("v")).distinct())
+    e = materialized(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        nxt = materialized(_small_star(_large_star(e)))
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:

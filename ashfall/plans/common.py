@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashfall.config import StudyConfig
+from ashfall.operators.materialize import materialized
 from ashfall.session import shared_dir
 from ashfall.sources.tables import read_table
 
@@ -28,12 +29,3 @@ def output_root(spark: SparkSession, area: str) -> str:
     """Folder for the stored tables of one area of work, below the shared folder."""
     return f"{shared_dir(spark)}/ashfall/{area}"
 
-
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    For results that a job reads more than once (the pairs behind before/after
-    means are read for the means and again for the rows), so the expensive
-    join runs once, and a lost executor costs a re-read, not a recomputation.
-    """
-    return df.checkpoint(eager=True)

@@ -51,6 +51,18 @@ def distance_profile_by_state(pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> D
     return pairs.groupBy("Fire_State", _band(cfg)).agg(*_aqi_means(*AQI_MEANS))
 
 
+def month_profile(pairs: DataFrame) -> DataFrame:
+    """Pairs, fires and mean AQI per month of fire start, sorted by month."""
+    return (pairs.groupBy("FIRE_MONTH").agg(F.count(F.lit(1)).alias("pairs"), F.countDistinct("Fire_ID").alias("fires"),
+                                            *_aqi_means(*AQI_MEANS)).orderBy("FIRE_MONTH"))
+
+
+def size_class_distance_profile(pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Pairs and mean AQI per fire size class and distance band: whether larger
+    fires raise air quality indices further away."""
+    return pairs.groupBy("FIRE_SIZE_CLASS", _band(cfg)).agg(F.count(F.lit(1)).alias("pairs"), *_aqi_means(*AQI_MEANS))
+
+
 def pairs_by_start_date(pairs: DataFrame) -> DataFrame:
     """Pairs, distinct fires, readings and sites per fire start date."""
     return pairs.groupBy("start_date").agg(
@@ -208,6 +220,14 @@ def distance_profile_by_state_job(spark, folder):
     return rounded(distance_profile_by_state(_pairs(spark, folder)), *[f"avg_{p}_aqi" for p in AQI_MEANS])
 
 
+def month_profile_job(spark, folder):
+    return rounded(month_profile(_pairs(spark, folder)), *[f"avg_{p}_aqi" for p in AQI_MEANS])
+
+
+def size_class_distance_profile_job(spark, folder):
+    return rounded(size_class_distance_profile(_pairs(spark, folder)), *[f"avg_{p}_aqi" for p in AQI_MEANS])
+
+
 def pairs_by_start_date_job(spark, folder):
     return pairs_by_start_date(_pairs(spark, folder))
 
@@ -287,6 +307,10 @@ DISTANCE_OFFSET_PROFILE_SQL = _sql.with_pairs(
     "round(avg(no2_aqi), 6) AS avg_no2_aqi FROM pairs GROUP BY 1, 2")
 DISTANCE_PROFILE_BY_STATE_SQL = _sql.with_pairs(
     f"SELECT Fire_State, {_BAND} AS distance_category, {_AVGS} FROM pairs GROUP BY 1, 2")
+MONTH_PROFILE_SQL = _sql.with_pairs(
+    f"SELECT FIRE_MONTH, count(*) AS pairs, count(DISTINCT Fire_ID) AS fires, {_AVGS} FROM pairs GROUP BY 1 ORDER BY 1")
+SIZE_CLASS_DISTANCE_PROFILE_SQL = _sql.with_pairs(
+    f"SELECT FIRE_SIZE_CLASS, {_BAND} AS distance_category, count(*) AS pairs, {_AVGS} FROM pairs GROUP BY 1, 2")
 PAIRS_BY_START_DATE_SQL = _sql.with_pairs(
     "SELECT start_date, count(*) AS pairs, count(DISTINCT Fire_ID) AS fires, count(DISTINCT _c0) AS readings, "
     "count(DISTINCT (Final_Latitude, Final_Longitude)) AS sites FROM pairs GROUP BY 1")

@@ -13,6 +13,8 @@ CASES = [
     (pr.distance_offset_profile_job, pr.DISTANCE_OFFSET_PROFILE_SQL),
     (pr.distance_profile_by_state_job, pr.DISTANCE_PROFILE_BY_STATE_SQL),
     (pr.pairs_by_start_date_job, pr.PAIRS_BY_START_DATE_SQL),
+    (pr.month_profile_job, pr.MONTH_PROFILE_SQL),
+    (pr.size_class_distance_profile_job, pr.SIZE_CLASS_DISTANCE_PROFILE_SQL),
     (pr.county_exposure_job, pr.COUNTY_EXPOSURE_SQL),
     (pr.per_fire_exposure_job, pr.PER_FIRE_EXPOSURE_SQL),
     (pr.per_fire_before_after_job, pr.PER_FIRE_BEFORE_AFTER_SQL),

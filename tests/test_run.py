@@ -61,3 +61,14 @@ def test_failed_run_leaves_previous_outputs_current(spark, sf_small, monkeypatch
     with pytest.raises(RuntimeError):
         run_mod.run_study(spark, *_paths(sf_small), root, StudyConfig(radius_miles=15.0))
     assert current(spark, root) == before
+
+
+def test_run_from_source_csv_files(spark, sf_small):
+    from ashfall.sources.csv import write_source_csv
+
+    root = scratch_dir(spark, "csv-run-test")
+    fires_csv = write_source_csv(spark.read.parquet(f"{sf_small}/fires.parquet"), f"{root}/in/fires")
+    readings_csv = write_source_csv(spark.read.parquet(f"{sf_small}/readings.parquet"), f"{root}/in/readings")
+    from_csv = _counts(run_mod.run_study(spark, fires_csv, readings_csv, f"{root}/out", input_format="csv"))
+    from_parquet = _counts(run_mod.run_study(spark, *_paths(sf_small), f"{root}/out-parquet"))
+    assert from_csv == from_parquet
