@@ -22,12 +22,14 @@ ever forms a Cartesian product.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ashfall.functions import great_circle_miles, present
 from ashfall.functions.geo import Grid
+from ashfall.operators.materialize import materialized
 
 
 def _with_search_cells(points: DataFrame, grid: Grid, lat: str, lon: str, prefix: str) -> DataFrame:
@@ -88,6 +90,17 @@ def distinct_sites(readings: DataFrame, lat: str, lon: str, *keys: str) -> DataF
     return readings.select(lat, lon, *keys).distinct()
 
 
+def hot_keys(counts: DataFrame, count: str, max_rows: int) -> DataFrame:
+    """Keys holding more than ``max_rows`` rows, each with ``_split``, the number
+    of parts that brings every part under ``max_rows``.
+
+    There are at most (total rows / ``max_rows``) such keys, so the table is
+    small by construction and safe to broadcast.
+    """
+    return (counts.where(F.col(count) > max_rows)
+            .withColumn("_split", F.ceil(F.col(count) / F.lit(max_rows)).cast("int")).drop(count))
+
+
 def site_pairs(
     events: DataFrame,
     readings: DataFrame,
@@ -105,6 +118,7 @@ def site_pairs(
     distance: str = "distance_miles",
     offset: str = "date_diff_fire_pollution",
     cell_degrees: float | None = None,
+    max_rows_per_key: int = 2_000_000,
 ) -> DataFrame:
     """Every (event, reading) pair within the radius and the date band.
 
@@ -112,10 +126,17 @@ def site_pairs(
     equal, unless ``state_test(event_state, site_state)`` is given to decide.
     A site is a (point, state label) combination.  Returns the event columns,
     the reading columns, ``distance`` and ``offset`` (reading day minus event day).
+
+    Readings are counted per site and day in one narrow pass; the distinct
+    sites come from those counts.  A site-day holding more than
+    ``max_rows_per_key`` readings is split: its readings are spread over
+    several salt values and its matched events are copied to each, so no join
+    task receives more than about ``max_rows_per_key`` readings of one key.
     """
     site_cols = [site_point[0], site_point[1], states[1]]
     renamed = {c: f"_s_{c}" for c in site_cols}
-    sites = distinct_sites(readings, *site_cols)
+    day_counts = materialized(readings.groupBy(*site_cols, reading_day).agg(F.count(F.lit(1)).alias("_n")))
+    sites = distinct_sites(day_counts, *site_cols)
     for c, n in renamed.items():
         sites = sites.withColumnRenamed(c, n)
     if state_test is None:
@@ -132,10 +153,25 @@ def site_pairs(
         matches.withColumn(offset, F.explode(F.sequence(F.lit(-days_before), F.lit(days_after))))
         .withColumn("_s_day", F.date_add(F.col(event_day), F.col(offset)))
     )
-    join_cond = F.col(reading_day) == F.col("_s_day")
+    hot = F.broadcast(hot_keys(day_counts, "_n", max_rows_per_key).select(
+        *[F.col(c).alias(f"_h_{c}") for c in site_cols], F.col(reading_day).alias("_h_day"), "_split"))
+
+    def hot_cond(cols: list[str], day: str) -> Column:
+        tests = [F.col(c) == F.col(f"_h_{k}") for c, k in zip(cols, site_cols)]
+        return reduce(lambda a, b: a & b, tests, F.col(day) == F.col("_h_day"))
+
+    hot_cols = [f"_h_{c}" for c in site_cols] + ["_h_day", "_split"]
+    days = (days.join(hot, hot_cond(list(renamed.values()), "_s_day"), "left")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_split"), F.lit(1)) - 1)))
+            .drop(*hot_cols))
+    salt = F.pmod(F.xxhash64(*readings.columns, F.monotonically_increasing_id()), F.coalesce(F.col("_split"), F.lit(1)))
+    salted = (readings.join(hot, hot_cond(site_cols, reading_day), "left")
+              .withColumn("_r_salt", salt.cast("int")).drop(*hot_cols))
+    join_cond = (F.col(reading_day) == F.col("_s_day")) & (F.col("_r_salt") == F.col("_salt"))
     for c in site_cols:
         join_cond &= F.col(c) == F.col(renamed[c])
-    return days.join(readings, join_cond, "inner").drop("_s_day", *renamed.values())
+    cols = [*events.columns, distance, offset, *readings.columns]
+    return days.join(salted, join_cond, "inner").select(*cols)
 
 
 def grid_pairs(

@@ -104,11 +104,26 @@ def test_grid_and_site_pairs_equal_plain_join(spark, seed, place):
               days_before=7, days_after=7, radius=20.0, earth_radius=3958.8, states=("es", "rs"))
     want = sorted((e, r, (rday - eday).days) for e, es, eday, la, lo in events for r, rs, rday, lb, lob in readings
                   if es == rs and abs((rday - eday).days) <= 7 and miles(la, lo, lb, lob) < 20.0)
-    for join in (grid_pairs, site_pairs):
+    joins = [grid_pairs, site_pairs, lambda *a, **k: site_pairs(*a, max_rows_per_key=2, **k)]
+    for join in joins:
         got = sorted((x.e, x.r, x.date_diff_fire_pollution) for x in join(ev, rd, **kw).collect())
         assert got == want
 
 
+def test_hot_site_day_is_split_without_changing_pairs(spark):
+    # One site-day holds most readings, many of them exact copies.
+    start = dt.date(2014, 5, 10)
+    readings = [(k % 7, "S", start, 36.0, -120.0) for k in range(400)] + [(900, "S", start, 36.1, -120.0)]
+    events = [(i, "S", start, 36.0 + i / 100, -120.0) for i in range(5)]
+    ev = spark.createDataFrame(events, "e long, es string, ed date, elat double, elon double")
+    rd = spark.createDataFrame(readings, "r long, rs string, rd date, rlat double, rlon double")
+    kw = dict(event_point=("elat", "elon"), site_point=("rlat", "rlon"), event_day="ed", reading_day="rd",
+              days_before=7, days_after=7, radius=20.0, earth_radius=3958.8, states=("es", "rs"))
+    whole = sorted(tuple(r) for r in site_pairs(ev, rd, **kw).collect())
+    split = sorted(tuple(r) for r in site_pairs(ev, rd, max_rows_per_key=50, **kw).collect())
+    assert split == whole and len(whole) == 5 * 401
+
+
 def test_number_rows_equals_row_number_with_a_hot_group(spark):
     rng = random.Random(5)
     rows = [("hot" if i % 10 < 7 else f"g{i % 13}", rng.choice([None, float(rng.randint(0, 30))]), i)
