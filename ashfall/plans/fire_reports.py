@@ -10,7 +10,7 @@ from ashfall.config import StudyConfig
 from ashfall.operators.clean import clean_fires, fire_rejections
 from ashfall.operators.components import connected_components
 from ashfall.operators.proximity import near_points
-from ashfall.plans import reference_sql as _sql
+from ashfall.plans import result_sql as _sql
 from ashfall.plans.common import DEFAULT, output_root, rounded, tables
 from ashfall.sources.publish import replace_output
 
@@ -118,7 +118,7 @@ def fire_complexes_job(spark, folder):
     return fire_complexes(_clean(spark, folder))
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 _CLEAN = f"clean AS ({_sql.CLEAN_FIRES.replace('{table}', 'fires')})"
 CLEAN_FIRES_SQL = _sql.CLEAN_FIRES.replace("{table}", "fires")

@@ -11,7 +11,7 @@ from ashfall.functions import distance_band, present
 from ashfall.operators.clean import clean_fires, study_fires
 from ashfall.operators.ranking import top_one
 from ashfall.operators.stats import line_fit
-from ashfall.plans import reference_sql as _sql
+from ashfall.plans import result_sql as _sql
 from ashfall.plans.common import DEFAULT, materialized, rounded, tables
 from ashfall.plans.study import (
     CORR_NAMES,
@@ -294,7 +294,7 @@ def approx_distinct_sites_per_fire_job(spark, folder):
     return approx_distinct_sites_per_fire(_pairs(spark, folder))
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 _BAND = ("CASE WHEN distance_miles < 10 THEN 'Under 10 miles' "
          "WHEN distance_miles BETWEEN 10 AND 50 THEN '10-50 miles' ELSE 'Over 50 miles' END")

@@ -11,7 +11,7 @@ from ashfall.functions import parse_short_date, present
 from ashfall.operators.clean import clean_readings, reading_rejections
 from ashfall.operators.ranking import top_one
 from ashfall.operators.running import max_before
-from ashfall.plans import reference_sql as _sql
+from ashfall.plans import result_sql as _sql
 from ashfall.plans.common import DEFAULT, output_root, rounded, tables
 from ashfall.sources.publish import replace_output
 
@@ -118,7 +118,7 @@ def late_readings(readings: DataFrame, max_days: int = 7) -> DataFrame:
     with a smaller id (earlier in the file), copies included."""
     d = dated(readings).select("_c0", "Date_Local")
     seen = max_before(d, "_c0", "Date_Local", "max_seen_date").select(F.col("_c0").alias("_k"), "max_seen_date")
-    late = seen.where(F.datediff("max_seen_date", F.lit("1970-01-01")).isNotNull())
+    late = seen.where(F.col("max_seen_date").isNotNull())
     out = d.join(late, F.col("_c0") == F.col("_k")).withColumn(
         "days_late", F.datediff("max_seen_date", "Date_Local"))
     return out.where(F.col("days_late") > max_days).select("_c0", "Date_Local", "max_seen_date", "days_late")
@@ -181,7 +181,7 @@ def late_readings_report_job(spark, folder):
     return late_readings(_readings(spark, folder))
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 _DATE = _sql.short_date("local_date")
 _V = "CASE WHEN {c} IS NOT NULL AND NOT isnan({c}) THEN {c} END"

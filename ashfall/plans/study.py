@@ -18,7 +18,7 @@ from ashfall.operators.clean import clean_fires, clean_readings, study_fires, st
 from ashfall.operators.proximity import grid_pairs, site_pairs
 from ashfall.operators.ranking import number_rows, top_one
 from ashfall.operators.stats import mean_where, pearson
-from ashfall.plans import reference_sql as _sql
+from ashfall.plans import result_sql as _sql
 from ashfall.plans.common import DEFAULT, materialized, output_root, rounded, tables
 from ashfall.sources.publish import replace_output
 from ashfall.sources.tables import MEASURE_NAMES, PAIR_NAMES
@@ -183,7 +183,7 @@ def size_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     return rounded(stored, *CORR_NAMES)
 
 
-# Reference SQL (DuckDB) for the study's reports.
+# Result SQL (DuckDB) for the study's reports.
 
 
 EXPOSURE_PAIRS_SQL = _sql.with_pairs(_sql.select_pairs())

@@ -1,4 +1,4 @@
-"""The study's core reports against their reference SQL, at two scales."""
+"""The study's core reports against their result SQL, at two scales."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, scale):
+def test_matches_result_sql(spark, data_root, job, sql, scale):
     folder = f"{data_root}/{scale}"
     assert_same(job(spark, folder), folder, sql)
 
