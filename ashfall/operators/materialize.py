@@ -1,24 +1,20 @@
-"""Cutting lineage with a reliable checkpoint."""
+"""Cutting lineage with a written table in the shared folder."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from ashfall.session import shared_dir
+from ashfall.session import scratch_dir
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back from there.
+def materialized(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """``df`` written once as Parquet to a new folder below the shared folder and
+    read back from there.
 
-    Writing a checkpoint recomputes its input after the triggering action
-    unless the input is kept, so it is persisted for the duration of the
-    write and released afterwards.  Later reads, and tasks retried after an
-    executor is lost, read the checkpoint files instead of recomputing.
+    One job computes and writes it; later reads, and tasks retried after an
+    executor is lost, read the files instead of recomputing the input.  Unlike
+    a cached result it survives the loss of executors.
     """
-    shared_dir(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    path = scratch_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
