@@ -4,7 +4,7 @@ Alternating large-star and small-star rounds (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014): each round is a few grouped
 aggregations and joins over the edge list, and the number of rounds grows
 with the logarithm of the component size rather than its diameter.  Edges are
-checkpointed after every round, so lineage stays short and a lost executor
+written to the shared folder after every round, so lineage stays short and a lost executor
 only costs the current round.
 """
 

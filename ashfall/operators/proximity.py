@@ -128,7 +128,7 @@ def site_pairs(
     the reading columns, ``distance`` and ``offset`` (reading day minus event day).
 
     Readings are counted per site and day in one narrow pass, which runs when
-    this function is called and is checkpointed; the distinct sites and the
+    this function is called and is written to the shared folder; the distinct sites and the
     hot keys come from those counts.  A site-day holding more than
     ``max_rows_per_key`` readings is split: its readings are spread over
     several salt values and its matched events are copied to each, so no join
