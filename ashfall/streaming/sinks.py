@@ -1,4 +1,4 @@
-"""A stored table that a streaming query replaces batch by batch."""
+"""Stored tables that streaming queries update batch by batch."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ashfall.sources import fs
 from ashfall.sources.publish import complete, write_dataframe
@@ -51,3 +53,44 @@ class BatchVersions:
                 raise FileNotFoundError(f"no complete version under {self.root}")
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
+
+
+class KeyedDeltas:
+    """A keyed table stored as the changed rows of each micro-batch.
+
+    Each batch writes only its own rows, once per batch id (a replayed batch
+    finds its rows already complete and skips them).  Reading takes, for every
+    key, the row of the latest batch, over an optional base table that ranks
+    below all batches: the merge happens in one grouped aggregation at read
+    time instead of a rewrite of the whole table per batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.versions = BatchVersions(spark, root)
+        self.spark = spark
+        self.keys = keys
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        return self.versions.write(df.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+
+    def batches(self) -> list[str]:
+        found = []
+        for name in fs.list_names(self.spark, self.versions.root):
+            if name.startswith("batch-"):
+                path = self.versions._version(int(name.split("-")[1]))
+                if path is not None:
+                    found.append(path)
+        return found
+
+    def read(self, schema: T.StructType, base: DataFrame | None = None) -> DataFrame:
+        cols = [f.name for f in schema.fields]
+        parts = [] if base is None else [base.select(*cols).withColumn("_batch", F.lit(-1).cast("long"))]
+        paths = self.batches()
+        if paths:
+            parts.append(self.spark.read.schema(T.StructType([*schema.fields, T.StructField("_batch", T.LongType())]))
+                         .parquet(*paths))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_batch")).alias("_row")
+        return rows.groupBy(*self.keys).agg(latest).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
