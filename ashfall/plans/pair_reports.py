@@ -385,7 +385,7 @@ SIZE_CORRELATIONS_BY_STATE_SQL = _sql.with_pairs(
 SIZE_CHANGE_REGRESSION_SQL = _sql.with_pairs(
     f", {_PER_FIRE}, used AS (SELECT avg_NO2_post - avg_NO2_pre AS y, FIRE_SIZE AS x FROM per_fire "
     "WHERE avg_NO2_pre IS NOT NULL AND avg_NO2_post IS NOT NULL)\n"
-    "SELECT regr_count(y, x) AS fires, "
+    "SELECT CAST(regr_count(y, x) AS BIGINT) AS fires, "
     "round(CASE WHEN regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END, 6) AS slope, "
     "round(CASE WHEN regr_sxx(y, x) > 0 THEN regr_avgy(y, x) - regr_sxy(y, x) / regr_sxx(y, x) * regr_avgx(y, x) END, 6)"
     " AS intercept, "
