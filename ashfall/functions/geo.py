@@ -56,11 +56,14 @@ class Grid:
         return (F.floor(lat / self.cell),
                 F.pmod(F.floor(lon / self.cell), F.lit(self.lon_cells).cast("long")))
 
-    def search_cells(self, lat, lon) -> Column:
-        """Array of structs (lat_cell, lon_cell) that a circle around a point touches.
-
-        Near a pole, where the circle's longitude extent is undefined, every
-        longitude cell of the touched latitude rows is listed.
+    def search_ranges(self, lat, lon) -> tuple[Column, Column, Column, Column]:
+        """(first, last) latitude cell and (first, last) unwrapped longitude cell of
+        the box around a circle centred on a point; ``pmod`` by ``lon_cells``
+        wraps the longitude cells at the antimeridian.
+
+        Near a pole, where the circle's longitude extent is undefined, the
+        range covers every longitude cell.  The longitude range never lists a
+        cell twice after wrapping.
         """
         lat, lon = _col(lat), _col(lon)
         dlat = F.lit(self.pad_degrees)
@@ -69,15 +72,11 @@ class Grid:
         ratio = F.lit(math.sin(self.angle)) / F.cos(F.radians(lat))
         near_pole = (F.abs(lat) + dlat >= 90.0) | (ratio >= 1.0)
         dlon = F.degrees(F.asin(F.when(near_pole, F.lit(0.0)).otherwise(ratio))) * (1 + 1e-6) + 1e-9
-        lon_lo = F.when(near_pole, F.lit(0).cast("long")).otherwise(F.floor((lon - dlon) / self.cell))
+        first = F.floor((lon - dlon) / self.cell)
+        lon_lo = F.when(near_pole, F.lit(0).cast("long")).otherwise(first)
         lon_hi = F.when(near_pole, F.lit(self.lon_cells - 1).cast("long")).otherwise(
-            F.least(F.floor((lon + dlon) / self.cell), F.floor((lon - dlon) / self.cell) + (self.lon_cells - 1))
-        )
-        n = F.lit(self.lon_cells).cast("long")
-        lons = F.array_distinct(F.transform(F.sequence(lon_lo, lon_hi), lambda x: F.pmod(x, n)))
-        return F.flatten(
-            F.transform(
-                F.sequence(lat_lo, lat_hi),
-                lambda la: F.transform(lons, lambda lo: F.struct(la.alias("lat_cell"), lo.alias("lon_cell"))),
-            )
-        )
+            F.least(F.floor((lon + dlon) / self.cell), first + (self.lon_cells - 1)))
+        return lat_lo, lat_hi, lon_lo, lon_hi
+
+    def wrap(self, lon_cell) -> Column:
+        return F.pmod(_col(lon_cell), F.lit(self.lon_cells).cast("long"))

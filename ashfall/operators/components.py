@@ -43,10 +43,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str
          .where(F.col("u") != F.col("v")).distinct())
     e = materialized(e)
     for _ in range(max_rounds):
-        nxt = materialized(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = materialized(_small_star(_large_star(e)))
+        # Every edge points from a larger node to a smaller one, so the edges
+        # form stars around each component's smallest node exactly when no
+        # node is both the start and the end of an edge.
+        if e.select("u").intersect(e.select(F.col("v").alias("u"))).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -33,14 +33,18 @@ from ashfall.operators.materialize import materialized
 
 
 def _with_search_cells(points: DataFrame, grid: Grid, lat: str, lon: str, prefix: str) -> DataFrame:
-    """One copy of each point per grid cell its search circle touches."""
-    cell = f"{prefix}cell"
+    """One copy of each point per grid cell its search circle touches.
+
+    Two chained explodes of integer ranges (latitude cells, then longitude
+    cells), which stay inside generated code.
+    """
+    lat_lo, lat_hi, lon_lo, lon_hi = grid.search_ranges(lat, lon)
     return (
         points.where(present(lat) & present(lon))
-        .withColumn(cell, F.explode(grid.search_cells(lat, lon)))
-        .withColumn(f"{prefix}lat_cell", F.col(f"{cell}.lat_cell"))
-        .withColumn(f"{prefix}lon_cell", F.col(f"{cell}.lon_cell"))
-        .drop(cell)
+        .withColumn(f"{prefix}lat_cell", F.explode(F.sequence(lat_lo, lat_hi)))
+        .withColumn(f"{prefix}lon_raw", F.explode(F.sequence(lon_lo, lon_hi)))
+        .withColumn(f"{prefix}lon_cell", grid.wrap(F.col(f"{prefix}lon_raw")))
+        .drop(f"{prefix}lon_raw")
     )
 
 
@@ -79,7 +83,9 @@ def near_points(
     if condition is not None:
         cond &= condition
     d = great_circle_miles(left_point[0], left_point[1], right_point[0], right_point[1], earth_radius)
-    joined = lp.join(rp, cond, "inner").withColumn(distance, d)
+    # The copied side is larger than the planner's estimate (which ignores the
+    # explode) and neither side has a proven size bound, so neither is broadcast.
+    joined = lp.join(rp.hint("merge"), cond, "inner").withColumn(distance, d)
     keep = (F.col(distance) <= radius) if inclusive else (F.col(distance) < radius)
     return joined.where(keep).drop("_l_lat_cell", "_l_lon_cell", "_r_lat_cell", "_r_lon_cell")
 
@@ -246,4 +252,5 @@ def band_pairs(
         .withColumn("_l_day", F.date_add(F.col(event_day), F.col(offset)))
     )
     cond = (F.col("_l_day") == F.col(reading_day)) & (F.col(state_keys[0]) == F.col(state_keys[1]))
-    return ev.join(readings, cond, "inner").drop("_l_day")
+    # The copied events are larger than the planner's estimate; keep them off the broadcast path.
+    return ev.join(readings.hint("merge"), cond, "inner").drop("_l_day")
