@@ -34,3 +34,23 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/ashfall/{label}/{uuid.uuid4().hex}"
+
+
+# Session settings the jobs are designed for: adaptive execution re-plans
+# joins from measured sizes, splits skewed join partitions and merges small
+# shuffle partitions.  Static broadcasts only happen for inputs whose files
+# are under the broadcast threshold, which at scale rules out every table
+# that grows with the data.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder):
+    """Apply ``RECOMMENDED_SETTINGS`` to a ``SparkSession.builder``."""
+    for key, value in RECOMMENDED_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
