@@ -17,4 +17,7 @@ Layout:
 
 from ashfall.config import StudyConfig
 
-__all__ = ["StudyConfig"]
+# Part of the identity of stored results: a new version recomputes them.
+__version__ = "0.1.0"
+
+__all__ = ["StudyConfig", "__version__"]
