@@ -64,27 +64,42 @@ def new_version(root: str, name: str) -> str:
 
 
 def publish(spark: SparkSession, root: str, outputs: list[Output], label: str = "") -> str:
-    """Make ``outputs`` the current result set under ``root``."""
+    """Make ``outputs`` the current result set under ``root``.
+
+    With a ``label``, the manifest is also recorded under that label, so
+    ``published(root, label)`` finds it without reading every manifest.
+    """
     for o in outputs:
         if not complete(spark, o.path):
             raise RuntimeError(f"output {o.name} at {o.path} is incomplete")
     body = json.dumps({"label": label, "outputs": [o.__dict__ for o in outputs]}, sort_keys=True)
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
-    return fs.write_text_once(spark, f"{root}/_published", name, body)
+    path = fs.write_text_once(spark, f"{root}/_published", name, body)
+    if label:
+        try:
+            fs.write_text_once(spark, f"{root}/_labels", f"{label}.json", body)
+        except FileExistsError:
+            pass
+    return path
 
 
-def manifests(spark: SparkSession, root: str) -> list[dict]:
-    """Published manifests under ``root``, oldest first."""
-    names = [n for n in fs.list_names(spark, f"{root}/_published") if n.endswith(".json") and not n.startswith("_")]
-    return [json.loads(fs.read_text(spark, f"{root}/_published/{n}")) for n in names]
+def _manifest_names(spark: SparkSession, root: str) -> list[str]:
+    return [n for n in fs.list_names(spark, f"{root}/_published") if n.endswith(".json") and not n.startswith("_")]
 
 
 def current(spark: SparkSession, root: str) -> dict[str, Output]:
     """The current result set: the outputs of the newest manifest."""
-    found = manifests(spark, root)
-    if not found:
+    names = _manifest_names(spark, root)
+    if not names:
         return {}
-    return {o["name"]: Output(**o) for o in found[-1]["outputs"]}
+    found = json.loads(fs.read_text(spark, f"{root}/_published/{names[-1]}"))
+    return {o["name"]: Output(**o) for o in found["outputs"]}
+
+
+def published(spark: SparkSession, root: str, label: str) -> dict | None:
+    """The manifest first published under ``label``, if any."""
+    path = f"{root}/_labels/{label}.json"
+    return json.loads(fs.read_text(spark, path)) if fs.exists(spark, path) else None
 
 
 def replace_output(spark: SparkSession, df: DataFrame, root: str, name: str, fmt: str = "parquet") -> DataFrame:
