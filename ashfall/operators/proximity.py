@@ -137,6 +137,8 @@ def site_pairs(
     ``max_rows_per_key`` readings is split: its readings are spread over
     several salt values and its matched events are copied to each, so no join
     task receives more than about ``max_rows_per_key`` readings of one key.
+    When no site-day is that large, the readings are joined on (site, day)
+    directly.
     """
     site_cols = [site_point[0], site_point[1], states[1]]
     renamed = {c: f"_s_{c}" for c in site_cols}
@@ -158,11 +160,18 @@ def site_pairs(
         matches.withColumn(offset, F.explode(F.sequence(F.lit(-days_before), F.lit(days_after))))
         .withColumn("_s_day", F.date_add(F.col(event_day), F.col(offset)))
     )
-    hot = F.broadcast(hot_keys(day_counts, "_n", max_rows_per_key).select(
+    cols = [*events.columns, distance, offset, *readings.columns]
+    join_cond = F.col(reading_day) == F.col("_s_day")
+    for c in site_cols:
+        join_cond &= F.col(c) == F.col(renamed[c])
+    hot_rows = hot_keys(day_counts, "_n", max_rows_per_key)
+    if hot_rows.limit(1).count() == 0:
+        return days.join(readings, join_cond, "inner").select(*cols)
+    hot = F.broadcast(hot_rows.select(
         *[F.col(c).alias(f"_h_{c}") for c in site_cols], F.col(reading_day).alias("_h_day"), "_split"))
 
-    def hot_cond(cols: list[str], day: str) -> Column:
-        tests = [F.col(c) == F.col(f"_h_{k}") for c, k in zip(cols, site_cols)]
+    def hot_cond(key_cols: list[str], day: str) -> Column:
+        tests = [F.col(c) == F.col(f"_h_{k}") for c, k in zip(key_cols, site_cols)]
         return reduce(lambda a, b: a & b, tests, F.col(day) == F.col("_h_day"))
 
     hot_cols = [f"_h_{c}" for c in site_cols] + ["_h_day", "_split"]
@@ -172,10 +181,7 @@ def site_pairs(
     salt = F.pmod(F.xxhash64(*readings.columns, F.monotonically_increasing_id()), F.coalesce(F.col("_split"), F.lit(1)))
     salted = (readings.join(hot, hot_cond(site_cols, reading_day), "left")
               .withColumn("_r_salt", salt.cast("int")).drop(*hot_cols))
-    join_cond = (F.col(reading_day) == F.col("_s_day")) & (F.col("_r_salt") == F.col("_salt"))
-    for c in site_cols:
-        join_cond &= F.col(c) == F.col(renamed[c])
-    cols = [*events.columns, distance, offset, *readings.columns]
+    join_cond &= F.col("_r_salt") == F.col("_salt")
     return days.join(salted, join_cond, "inner").select(*cols)
 
 
