@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashfall.config import StudyConfig
-from ashfall.operators.materialize import materialized
 from ashfall.session import shared_dir
 from ashfall.sources.tables import read_table
 
