@@ -22,7 +22,7 @@ from ashfall.plans import result_sql as _sql
 from ashfall.operators.materialize import materialized
 from ashfall.plans.common import DEFAULT, output_root, rounded, tables
 from ashfall.sources.publish import replace_output
-from ashfall.sources.tables import MEASURE_NAMES, PAIR_NAMES
+from ashfall.sources.tables import CLEAN_READING_NAMES, MEASURE_NAMES, PAIR_NAMES
 
 PEAK_KEYS = ("start_date", "Date_Local")
 # Peak order: highest NO2 first (NULL last), ties to the lowest fire, then reading.
@@ -67,6 +67,25 @@ def exposure_pairs(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DEF
     return pair_columns(match_pairs(f, r, cfg))
 
 
+def store_clean_readings(readings: DataFrame, path: str, cfg: StudyConfig = DEFAULT) -> str:
+    """Write cleaned readings to a new folder, partitioned by reading date.
+
+    Raw reading dates are text, so every study run parses and filters all of
+    them; from this store the study's date window selects whole partition
+    folders instead (partition pruning), and a rerun reads only those days.
+    Rows without a valid date are kept under the NULL partition.
+    """
+    clean_readings(readings, cfg).write.mode("errorifexists").partitionBy("Date_Local").parquet(path)
+    return path
+
+
+def exposure_pairs_from_store(fires: DataFrame, stored_readings: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """``exposure_pairs`` over readings kept by ``store_clean_readings``."""
+    f = study_fires(clean_fires(fires, cfg), cfg)
+    r = study_readings(stored_readings.select(*CLEAN_READING_NAMES), cfg)
+    return pair_columns(match_pairs(f, r, cfg))
+
+
 def distance_profile(pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Mean AQI of each pollutant per distance band, sorted by band label."""
     band = distance_band("distance_miles", cfg.near_edge, cfg.far_edge).alias("distance_category")

@@ -28,3 +28,17 @@ def test_matches_result_sql(spark, data_root, job, sql, scale):
 def test_distance_profile_sorted_by_label(spark, sf_mid):
     labels = [r.distance_category for r in study.distance_profile_job(spark, sf_mid).collect()]
     assert labels == sorted(labels)
+
+
+def test_pairs_from_date_partitioned_store(spark, sf_mid):
+    from ashfall.session import scratch_dir
+    from tests.oracle import normalise
+
+    fires = spark.read.parquet(f"{sf_mid}/fires.parquet")
+    readings = spark.read.parquet(f"{sf_mid}/readings.parquet")
+    path = study.store_clean_readings(readings, f"{scratch_dir(spark, 'store-test')}/readings")
+    stored = spark.read.parquet(path)
+    pairs = study.exposure_pairs_from_store(fires, stored)
+    assert normalise(pairs.collect()) == normalise(study.exposure_pairs(fires, readings).collect())
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Date_Local" in plan
