@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import hashlib
+
+from ashfall import __version__
 from ashfall.config import StudyConfig
 from ashfall.functions import distance_band
 from ashfall.operators.clean import clean_fires, clean_readings, study_fires, study_readings
@@ -21,6 +24,7 @@ from ashfall.operators.stats import mean_where, pearson
 from ashfall.plans import result_sql as _sql
 from ashfall.operators.materialize import materialized
 from ashfall.plans.common import DEFAULT, output_root, rounded, tables
+from ashfall.sources import fs
 from ashfall.sources.publish import replace_output
 from ashfall.sources.tables import CLEAN_READING_NAMES, MEASURE_NAMES, PAIR_NAMES
 
@@ -154,10 +158,20 @@ def size_correlations(enriched: DataFrame) -> DataFrame:
 
 # Job functions: read the input tables from a folder and return the report.
 
+def pairs_label(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT) -> str:
+    """Identity of the pair table of a folder's inputs: their files, the study
+    parameters and the library version."""
+    base = folder.rstrip("/")
+    identity = "|".join([fs.input_fingerprint(spark, [f"{base}/fires.parquet", f"{base}/readings.parquet"]),
+                         repr(cfg), __version__])
+    return "pairs-" + hashlib.sha256(identity.encode()).hexdigest()[:16]
+
+
 def exposure_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     """The pair table, stored as Parquet (the new version replaces the old for readers)."""
     fires, readings = tables(spark, folder, "fires", "readings")
-    stored = replace_output(spark, exposure_pairs(fires, readings), output_root(spark, "tables"), "exposure_pairs")
+    stored = replace_output(spark, exposure_pairs(fires, readings), output_root(spark, "tables"), "exposure_pairs",
+                            label=pairs_label(spark, folder))
     return rounded(stored, "distance_miles")
 
 

@@ -102,10 +102,15 @@ def published(spark: SparkSession, root: str, label: str) -> dict | None:
     return json.loads(fs.read_text(spark, path)) if fs.exists(spark, path) else None
 
 
-def replace_output(spark: SparkSession, df: DataFrame, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+def replace_output(spark: SparkSession, df: DataFrame, root: str, name: str, fmt: str = "parquet",
+                   label: str | None = None) -> DataFrame:
     """Write ``df`` as a new version of ``name`` and make it current, replacing the
-    previous version for readers without deleting it; returns the stored table."""
+    previous version for readers without deleting it; returns the stored table.
+
+    ``label`` (for instance a digest of the inputs) lets a later job find this
+    version with ``published``.
+    """
     path = write_dataframe(df, new_version(root, name), fmt)
     stored = read_output(spark, path, fmt, df.schema if fmt == "csv" else None)
-    publish(spark, f"{root}/{name}", [Output(name, path, fmt, -1)], label=name)
+    publish(spark, f"{root}/{name}", [Output(name, path, fmt, -1)], label=label or "")
     return stored
