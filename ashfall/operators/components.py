@@ -44,10 +44,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str
     e = materialized(e)
     for _ in range(max_rounds):
         e = materialized(_small_star(_large_star(e)))
-        # Every edge points from a larger node to a smaller one, so the edges
-        # form stars around each component's smallest node exactly when no
-        # node is both the start and the end of an edge.
-        if e.select("u").intersect(e.select(F.col("v").alias("u"))).limit(1).count() == 0:
+        # Every edge points from a larger node to a smaller one.  The edges form
+        # stars around each component's smallest node exactly when every node
+        # starts at most one edge and none is both a start and an end.
+        ends = e.select("v").distinct().select(F.col("v").alias("u"), F.lit(1).alias("end"))
+        starts = e.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
+        if starts.join(ends, "u", "left").where((F.col("n") > 1) | F.col("end").isNotNull()).isEmpty():
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
