@@ -15,6 +15,7 @@ Characters without a piece become byte pieces.  Decoding joins the pieces again.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -37,6 +38,27 @@ BLOCK = 1 << 20
 NEVER = -1
 
 
+def suffix_order(text: np.ndarray, width: int) -> np.ndarray:
+    """Positions of ``text`` in the order of the ``width`` or more bytes that begin there.
+
+    Positions are ranked by their first eight bytes, then twice as many with every
+    pass: the rank of what follows breaks the ties of the first half.
+    """
+    padded = np.concatenate((text, np.full(8, GAP[0], dtype=np.uint8)))
+    key = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(text)].copy().view(">u8").ravel().astype(np.uint64)
+    reach = 8
+    while True:
+        order = np.argsort(key)
+        if reach >= width:
+            return order
+        ranked = key[order]
+        rank = np.empty(len(key), dtype=np.uint64)
+        rank[order] = np.cumsum(np.concatenate(([False], ranked[1:] != ranked[:-1])), dtype=np.uint64)
+        key = rank * np.uint64(len(key) + 1)
+        key[:-reach] += rank[reach:] + np.uint64(1)
+        reach *= 2
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The pieces of a model, and how each one comes about by merging.
@@ -121,35 +143,38 @@ class Vocabulary:
         """The pieces of all words in a row, and the number of pieces of each."""
         width = max(map(len, self.texts))
         text = np.frombuffer(GAP.join(words) + GAP * width, dtype=np.uint8)
-        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        begins = np.concatenate(([0], np.cumsum(lengths + 1)[:-1]))
+        lengths = np.fromiter(map(len, words), dtype=np.int32, count=len(words))
+        begins = np.cumsum(lengths + 1, dtype=np.int32) - lengths - 1
         n = int(begins[-1] + lengths[-1]) + 1
 
-        suffixes = np.lib.stride_tricks.sliding_window_view(text, width)[:n].copy().view(f"S{width}").ravel()
-        order = np.argsort(suffixes)
-        suffixes = suffixes[order]
+        order = suffix_order(text, width).astype(np.int32)
+        order = order[order < n]
+        suffixes = np.lib.stride_tricks.sliding_window_view(text, width)[order].view(f"S{width}").ravel()
         low = np.searchsorted(suffixes, np.array(self.texts, dtype=f"S{width}"))
         high = np.searchsorted(suffixes, np.array([t.ljust(width, GAP) for t in self.texts]), side="right")
         found = high - low
-        start = order[np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())]
+        shift = (low - np.cumsum(found) + found).astype(np.int32)
+        start = order[np.repeat(shift, found) + np.arange(found.sum(), dtype=np.int32)]
         piece = np.repeat(self.ids, found)
-        end = start + np.repeat(np.fromiter(map(len, self.texts), dtype=np.int64, count=len(self.texts)), found)
+        end = start + np.repeat(np.fromiter(map(len, self.texts), dtype=np.int32, count=len(self.texts)), found)
 
         # A character that no piece begins with still is an edge of its own.
         heads = (text[:n] != GAP[0]) & ((text[:n] & 0xC0) != 0x80)
         heads[start] = False
-        alone = np.flatnonzero(heads)
-        bytes_of = 1 + (text[alone] >= 0xC0).astype(np.int64) + (text[alone] >= 0xE0) + (text[alone] >= 0xF0)
+        alone = np.flatnonzero(heads).astype(np.int32)
+        bytes_of = 1 + (text[alone] >= 0xC0).astype(np.int32) + (text[alone] >= 0xE0) + (text[alone] >= 0xF0)
         start = np.concatenate((start, alone))
         end = np.concatenate((end, alone + bytes_of))
         piece = np.concatenate((piece, np.full(len(alone), self.size, dtype=np.int32)))
 
         reach = end - np.repeat(begins, lengths + 1)[start]
+        if lengths.max() < 1 << 16:
+            reach = reach.astype(np.uint16)  # sorted in linear time
         by_reach = np.argsort(reach, kind="stable")
         start, end, piece = start[by_reach], end[by_reach], piece[by_reach]
         bounds = np.concatenate(([0], np.cumsum(np.bincount(reach))))
         last = np.full(n + 1, NEVER, dtype=np.int32)
-        came_from = np.zeros(n + 1, dtype=np.int64)
+        came_from = np.zeros(n + 1, dtype=np.int32)
         last[begins] = self.size
         for a, b in zip(bounds[:-1], bounds[1:]):
             if a == b:
@@ -160,16 +185,23 @@ class Vocabulary:
             last[end[fits]] = piece[fits]
             came_from[end[fits]] = start[fits]
 
+        # Every word is read off from its end.
         steps = []
         word, at = np.flatnonzero(lengths), (begins + lengths)[lengths > 0]
         while len(word):
-            steps.append((word, last[at], came_from[at], at))
+            steps.append((word, at))
             at = came_from[at]
             on = at > begins[word]
             word, at = word[on], at[on]
-        word, piece, start, end = (np.concatenate(x[::-1]) for x in zip(*steps))
-        by_word = np.argsort(word, kind="stable")
-        word, piece, start, end = word[by_word], piece[by_word], start[by_word], end[by_word]
+        number = np.zeros(len(words), dtype=np.int64)
+        for word, _ in steps:
+            number[word] += 1
+        end = np.empty(number.sum(), dtype=np.int32)
+        place = np.cumsum(number)
+        for k, (word, at) in enumerate(steps, 1):
+            end[place[word] - k] = at
+        word = np.repeat(np.arange(len(words)), number)
+        piece, start = last[end], came_from[end]
         # Characters without a piece are spelt in bytes.
         width_of = np.where(piece == self.size, end - start, 1)
         spelt = np.repeat(piece == self.size, width_of)
@@ -180,15 +212,17 @@ class Vocabulary:
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The pieces of every whole text; none for a NULL or empty one."""
-        known: dict[bytes, int] = {}
-        places, counts = [], np.zeros(len(texts) + 1, dtype=np.int64)
+        counts = np.zeros(len(texts) + 1, dtype=np.int64)
+        words: list[bytes] = []
         for k, t in enumerate(texts):
             if t:
-                found = WORD.findall((" " + t.replace(MARK, " ")).encode())
-                places.append(np.array([known.setdefault(w, len(known)) for w in found], dtype=np.int64))
-                counts[k + 1] = len(found)
-        if not places:
+                words += WORD.findall((" " + t.replace(MARK, " ")).encode())
+            counts[k + 1] = len(words)
+        if not words:
             return pa.array([[] for _ in texts], pa.list_(pa.int32()))
+        known: dict[bytes, int] = {}
+        first = np.fromiter(map(known.setdefault, words, itertools.count()), dtype=np.int64, count=len(words))
+        place = (np.cumsum(first == np.arange(len(words))) - 1)[first]
         pieces, sizes, block, length = [], [], [], 0
         for w in known:
             block.append(w)
@@ -202,11 +236,10 @@ class Vocabulary:
             pieces.append(found[0]), sizes.append(found[1])
         pieces, sizes = np.concatenate(pieces), np.concatenate(sizes)
         starts = np.cumsum(sizes) - sizes
-        place = np.concatenate(places)
         ends = np.cumsum(sizes[place])
         offset = np.arange(ends[-1]) - np.repeat(ends - sizes[place], sizes[place])
         flat = pieces[np.repeat(starts[place], sizes[place]) + offset]
-        bounds = np.concatenate(([0], ends))[np.cumsum(counts)]
+        bounds = np.concatenate(([0], ends))[counts]
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
 
     def decode(self, pieces: np.ndarray) -> str:

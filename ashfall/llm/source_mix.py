@@ -87,6 +87,30 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), sha
             .select(*docs.columns, "source_size", "target", "taken"))
 
 
+def take_mix(docs: DataFrame, text: str = "text", n_chars: str = "n_chars", **options) -> DataFrame:
+    """``docs`` as the mix takes them, with the options of ``mix_sources``.
+
+    A document taken k times gives k rows; one taken in part gives a row with the
+    beginning of its text, white space kept, and its length in ``n_chars``.  A
+    document not taken gives none.  Documents need distinct ids; NULL and empty
+    texts have no words and are never taken.
+    """
+    words = docs.select("doc_id", "source", F.regexp_count(whole(text), F.lit(WORD)).cast("long").alias("size"))
+    taken = (mix_sources(words, **options).where(F.col("taken") > 0)
+             .select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken")))
+    times = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
+    rows = docs.join(taken, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), times)))
+    words_left = F.col("_taken") - (F.col("_time") - 1) * F.col("_size")
+    # Pieces of white space followed by a word.
+    pieces = F.split(F.col(text), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.when(words_left >= F.col("_size"), F.col(text)).otherwise(
+        F.array_join(F.slice(pieces, F.lit(1), words_left.cast("int")), ""))
+    out = rows.withColumn(text, cut)
+    if n_chars in docs.columns:
+        out = out.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
+    return out.select(*docs.columns)
+
+
 def source_mix_query(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document."""
     docs = read_documents(spark, folder).select(
