@@ -23,9 +23,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ashfall.llm.common import read_documents
@@ -34,7 +34,8 @@ MARK = "▁"  # how pieces write a blank
 GAP = b"\xff"  # not part of any UTF-8 text
 WORD = re.compile(rb"\x20*[^\x20]+|\x20+")
 # Distinct words are encoded in blocks of about this many bytes.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
+PART = 1 << 24
 NEVER = -1
 
 
@@ -212,17 +213,21 @@ class Vocabulary:
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The pieces of every whole text; none for a NULL or empty one."""
-        counts = np.zeros(len(texts) + 1, dtype=np.int64)
-        words: list[bytes] = []
+        known: dict[bytes, int] = {}
+        first, counts = [], np.zeros(len(texts) + 1, dtype=np.int64)
         for k, t in enumerate(texts):
+            counts[k + 1] = counts[k]
             if t:
-                words += WORD.findall((" " + t.replace(MARK, " ")).encode())
-            counts[k + 1] = len(words)
-        if not words:
+                found = WORD.findall((" " + t.replace(MARK, " ")).encode())
+                counts[k + 1] += len(found)
+                # The number of the word's first occurrence in the batch.
+                first.append(np.fromiter(map(known.setdefault, found, itertools.count(int(counts[k]))),
+                                         dtype=np.int32, count=len(found)))
+        if not known:
             return pa.array([[] for _ in texts], pa.list_(pa.int32()))
-        known: dict[bytes, int] = {}
-        first = np.fromiter(map(known.setdefault, words, itertools.count()), dtype=np.int64, count=len(words))
-        place = (np.cumsum(first == np.arange(len(words))) - 1)[first]
+        number = np.zeros(counts[-1], dtype=np.int32)
+        number[np.fromiter(known.values(), dtype=np.int32, count=len(known))] = np.arange(len(known), dtype=np.int32)
+        place = number[np.concatenate(first)]
         pieces, sizes, block, length = [], [], [], 0
         for w in known:
             block.append(w)
@@ -247,28 +252,47 @@ class Vocabulary:
         text = b"".join([self.decoded[i] for i in pieces.tolist()]).decode("utf-8", "replace")
         return text.removeprefix(" ")
 
+    def decode_all(self, encoded: pa.ListArray) -> pa.StringArray:
+        return pa.array([self.decode(x.values.to_numpy()) if x.is_valid else "" for x in encoded], pa.string())
+
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_texts(docs: DataFrame, model: str, text: str = "text", pieces: str = "pieces") -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, text: str = "text", pieces: str = "pieces",
+                 decoded: str | None = None) -> DataFrame:
     """``docs`` with an array of piece numbers in place of ``text``.
 
     ``model`` is the path of a SentencePiece byte-pair model on the driver.  A NULL
-    or empty text has no pieces.  An existing column ``pieces`` is replaced.
+    or empty text has no pieces.  ``decoded`` names an added column with the text
+    that the pieces stand for.  Existing columns of these names are replaced.
     """
     vocabulary = Vocabulary.load(model)
-    kept = [c for c in docs.columns if c not in (text, pieces)]
-    schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(pieces, T.ArrayType(T.IntegerType()))])
+    kept = [c for c in docs.columns if c not in (text, pieces, decoded)]
+    added = [T.StructField(pieces, T.ArrayType(T.IntegerType()))]
+    added += [T.StructField(decoded, T.StringType())] if decoded else []
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            columns = [rows.column(c) for c in kept]
-            encoded = vocabulary.encode(rows.column(text).to_pylist())
-            yield pa.RecordBatch.from_arrays([*columns, encoded], names=[*kept, pieces])
+            for part in parts_of(rows, text):
+                encoded = vocabulary.encode(part.column(text).to_pylist())
+                columns = [*map(part.column, kept), encoded]
+                if decoded:
+                    columns.append(vocabulary.decode_all(encoded))
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *(f.name for f in added)])
+
+    return docs.select(*kept, text).mapInArrow(encode, T.StructType([docs.schema[c] for c in kept] + added))
+
 
-    return docs.select(*kept, text).mapInArrow(encode, schema)
+def parts_of(rows: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``PART`` bytes of text each, which bounds the memory a task needs."""
+    sizes = pc.fill_null(pc.binary_length(rows.column(text)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // PART
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(rows)]
+    for a, b in zip(bounds, bounds[1:]):
+        if a < b:
+            yield rows.slice(a, b - a)
 
 
 def decode_texts(docs: DataFrame, model: str, pieces: str = "pieces", text: str = "text") -> DataFrame:
@@ -279,16 +303,13 @@ def decode_texts(docs: DataFrame, model: str, pieces: str = "pieces", text: str
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            found = rows.column(pieces)
-            texts = [vocabulary.decode(x.values.to_numpy()) if x.is_valid else "" for x in found]
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*kept, text])
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, vocabulary.decode_all(rows.column(pieces))], names=[*kept, text])
 
     return docs.select(*kept).mapInArrow(decode, schema)
 
 
 def sentence_pieces_query(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """The pieces of every document, and the text decoded from them."""
-    model = model or default_model()
     docs = read_documents(spark, folder).select("doc_id", "text")
-    encoded = encode_texts(docs, model).withColumn("n_pieces", F.size("pieces"))
-    return decode_texts(encoded, model)
+    return encode_texts(docs, model or default_model(), decoded="decoded")
