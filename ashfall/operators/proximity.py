@@ -105,6 +105,12 @@ def hot_keys(counts: DataFrame, count: str, max_rows: int) -> DataFrame:
             .withColumn("_split", F.ceil(F.col(count) / F.lit(max_rows)).cast("int")).drop(count))
 
 
+def row_part(columns: Sequence[str], parts: Column) -> Column:
+    """The part a row belongs to, from its contents alone, so a task that is run
+    again puts every row where it was before."""
+    return F.pmod(F.xxhash64(*columns), parts)
+
+
 def site_pairs(
     events: DataFrame,
     readings: DataFrame,
@@ -178,7 +184,7 @@ def site_pairs(
     days = (days.join(hot, hot_cond(list(renamed.values()), "_s_day"), "left")
             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_split"), F.lit(1)) - 1)))
             .drop(*hot_cols))
-    salt = F.pmod(F.xxhash64(*readings.columns, F.monotonically_increasing_id()), F.coalesce(F.col("_split"), F.lit(1)))
+    salt = row_part(readings.columns, F.coalesce(F.col("_split"), F.lit(1)))
     salted = (readings.join(hot, hot_cond(site_cols, reading_day), "left")
               .withColumn("_r_salt", salt.cast("int")).drop(*hot_cols))
     join_cond &= F.col("_r_salt") == F.col("_salt")
@@ -248,12 +254,26 @@ def band_pairs(
     days_after: int,
     state_keys: tuple[str, str],
     offset: str = "date_diff_fire_pollution",
+    max_rows_per_key: int = 100_000,
 ) -> DataFrame:
     """Every (event, reading) pair of equal state whose reading day lies in the date band,
-    at any distance: an equi-join on (state, day) after copying each event to its band days."""
+    at any distance: an equi-join on (state, day) after copying each event to its band days.
+
+    There are few such keys, so they grow with the data.  The readings of a key
+    with more than ``max_rows_per_key`` rows are spread over several parts, and
+    the events of that key are copied to each.
+    """
+    state, day = F.col(state_keys[1]), F.col(reading_day)
+    counts = readings.groupBy(state.alias("_h_state"), day.alias("_h_day")).agg(F.count(F.lit(1)).alias("_n"))
+    hot = F.broadcast(materialized(hot_keys(counts, "_n", max_rows_per_key)))
+    split = F.coalesce(F.col("_split"), F.lit(1))
+    parted = (readings.join(hot, (state == F.col("_h_state")) & (day == F.col("_h_day")), "left")
+              .withColumn("_r_part", row_part(readings.columns, split).cast("int")).drop(*hot.columns))
     ev = (
         events.withColumn(offset, F.explode(F.sequence(F.lit(-days_before), F.lit(days_after))))
         .withColumn("_l_day", F.date_add(F.col(event_day), F.col(offset)))
     )
-    cond = (F.col("_l_day") == F.col(reading_day)) & (F.col(state_keys[0]) == F.col(state_keys[1]))
-    return ev.join(readings, cond, "inner").drop("_l_day")
+    ev = (ev.join(hot, (F.col(state_keys[0]) == F.col("_h_state")) & (F.col("_l_day") == F.col("_h_day")), "left")
+          .withColumn("_l_part", F.explode(F.sequence(F.lit(0), split - 1))).drop(*hot.columns))
+    cond = ((F.col("_l_day") == day) & (F.col(state_keys[0]) == state) & (F.col("_l_part") == F.col("_r_part")))
+    return ev.join(parted, cond, "inner").drop("_l_day", "_l_part", "_r_part")

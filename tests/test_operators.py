@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ashfall.functions import distance_band, great_circle_miles, parse_iso_date, parse_short_date
 from ashfall.operators.components import connected_components
-from ashfall.operators.proximity import grid_pairs, near_points, site_pairs
+from ashfall.operators.proximity import band_pairs, grid_pairs, near_points, row_part, site_pairs
 from ashfall.operators.ranking import number_rows, top_one
 from ashfall.operators.running import max_before
 from ashfall.operators.stats import line_fit, pearson
@@ -195,3 +195,66 @@ def test_correlation_undefined_is_null(spark, rows):
     fit = line_fit("y", "x")
     r = df.agg(pearson("y", "x").alias("c"), fit["slope"].alias("s"), fit["r_squared"].alias("r2")).first()
     assert r.c is None and r.s is None and r.r2 is None
+
+
+def test_components_of_a_chain_in_mixed_order(spark):
+    edges = spark.createDataFrame([(1, 4), (4, 3), (3, 5), (5, 2)], "a long, b long")
+    nodes = spark.createDataFrame([(i,) for i in range(1, 6)], "id long")
+    found = connected_components(nodes, edges, "id", "a", "b")
+    assert {r["component"] for r in found.collect()} == {1}
+
+
+def test_components_of_many_sparse_graphs_match_union_find(spark):
+    rng = random.Random(5)
+    parent: dict[int, int] = {}
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    edges = []
+    for graph in range(120):
+        ids = rng.sample(range(1000 * graph, 1000 * (graph + 1)), 12)
+        parent.update({i: i for i in ids})
+        for _ in range(11):
+            a, b = rng.sample(ids, 2)
+            edges.append((a, b))
+            a, b = sorted((root(a), root(b)))
+            parent[b] = a
+    nodes = spark.createDataFrame([(i,) for i in parent], "id long")
+    found = connected_components(nodes, spark.createDataFrame(edges, "a long, b long"), "id", "a", "b")
+    assert {r["id"]: r["component"] for r in found.collect()} == {i: root(i) for i in parent}
+
+
+def test_row_part_follows_contents_not_order(spark):
+    rows = [(i, f"r{i}") for i in range(200)]
+    parts = []
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, "a long, b string").repartition(3)
+        parts.append({r["a"]: r["p"] for r in df.withColumn("p", row_part(["a", "b"], F.lit(7))).collect()})
+    assert parts[0] == parts[1] and len(set(parts[0].values())) == 7
+
+
+def test_band_pairs_split_a_dominant_state_and_day(spark):
+    day = dt.date(2014, 5, 10)
+    fires = spark.createDataFrame([(i, "California", day) for i in range(4)], "f long, fs string, start date")
+    readings = spark.createDataFrame(
+        [(i, "California", day) for i in range(90)] + [(90, "Arizona", day)], "r long, rs string, day date")
+
+    def pairs(most):
+        return band_pairs(fires, readings, event_day="start", reading_day="day", days_before=7, days_after=7,
+                          state_keys=("fs", "rs"), max_rows_per_key=most)
+    split = sorted((r["f"], r["r"]) for r in pairs(10).collect())
+    assert split == sorted((r["f"], r["r"]) for r in pairs(1000).collect()) == [
+        (f, r) for f in range(4) for r in range(90)]
+
+
+def test_running_maximum_with_sparse_ids(spark):
+    rng = random.Random(2)
+    rows = [(i * 10**9, rng.randint(0, 1000)) for i in range(500)]
+    found = {r["k"]: r["max_before"] for r in max_before(spark.createDataFrame(rows, "k long, v int"), "k", "v").collect()}
+    most = None
+    for k, v in rows:
+        assert found[k] == most
+        most = v if most is None else max(most, v)
