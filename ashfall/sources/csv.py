@@ -15,6 +15,14 @@ READ_OPTIONS = {**WRITE_OPTIONS, "nullValue": "\u0000", "multiLine": True, "mode
 
 BLANK_HEADER_NAME = "_c0"
 
+# What the pollution file's own headers call the readings' columns.
+SOURCE_HEADERS = {
+    "local_date": "Date Local", "site_state": "State", "site_county": "County",
+    "co_aqi": "CO AQI", "co_mean": "CO Mean", "so2_aqi": "SO2 AQI", "so2_mean": "SO2 Mean",
+    "o3_aqi": "O3 AQI", "o3_mean": "O3 Mean", "no2_aqi": "NO2 AQI", "no2_mean": "NO2 Mean",
+}
+PLAIN_NAMES = {header: name for name, header in SOURCE_HEADERS.items()}
+
 
 def write_source_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV part files with a header; a ``_c0`` column gets a blank header."""
@@ -24,8 +32,11 @@ def write_source_csv(df: DataFrame, path: str) -> str:
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
-    """Column names in the files' header, a blank first name read as ``_c0``."""
-    return spark.read.options(**READ_OPTIONS).csv(path).columns
+    """Column names in the files' header, a blank first name read as ``_c0``.
+
+    The source's headers for readings stand for the plain names.
+    """
+    return [PLAIN_NAMES.get(c, c) for c in spark.read.options(**READ_OPTIONS).csv(path).columns]
 
 
 def read_source_csv(spark: SparkSession, path: str, columns: tuple[tuple[str, T.DataType], ...]) -> DataFrame:

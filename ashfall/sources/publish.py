@@ -17,9 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ashfall.sources import fs
-
-CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"',
-               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+from ashfall.sources.csv import READ_OPTIONS, WRITE_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,7 @@ def write_dataframe(df: DataFrame, path: str, fmt: str = "parquet", single_file:
         df = df.coalesce(1)
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**WRITE_OPTIONS).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -46,7 +44,7 @@ def write_dataframe(df: DataFrame, path: str, fmt: str = "parquet", single_file:
 
 def read_output(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
     if fmt == "csv":
-        reader = spark.read.options(**CSV_OPTIONS)
+        reader = spark.read.options(**READ_OPTIONS)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.csv(path)

@@ -72,3 +72,36 @@ def test_run_from_source_csv_files(spark, sf_small):
     from_csv = _counts(run_mod.run_study(spark, fires_csv, readings_csv, f"{root}/out", input_format="csv"))
     from_parquet = _counts(run_mod.run_study(spark, *_paths(sf_small), f"{root}/out-parquet"))
     assert from_csv == from_parquet
+
+
+def test_a_repeated_run_becomes_current_again(spark, sf_small):
+    root = scratch_dir(spark, "again-test")
+    first = _counts(run_mod.run_study(spark, *_paths(sf_small), root))
+    outputs = current(spark, root)
+    run_mod.run_study(spark, *_paths(sf_small), root, StudyConfig(radius_miles=15.0))
+    assert current(spark, root) != outputs
+    assert _counts(run_mod.run_study(spark, *_paths(sf_small), root)) == first
+    assert current(spark, root) == outputs
+
+
+def test_csv_results_keep_empty_missing_and_broken_lines(spark):
+    from ashfall.sources.publish import read_output, write_dataframe
+
+    rows = [(1, ""), (2, None), (3, "two\nlines"), (4, 'a "quoted", name ')]
+    df = spark.createDataFrame(rows, "id long, name string")
+    path = write_dataframe(df, scratch_dir(spark, "csv-values"), "csv")
+    assert sorted(map(tuple, read_output(spark, path, "csv", df.schema).collect())) == rows
+
+
+def test_study_from_files_with_the_source_headers(spark, sf_small):
+    from ashfall.sources.csv import SOURCE_HEADERS, write_source_csv
+
+    root = scratch_dir(spark, "source-headers")
+    readings = spark.read.parquet(f"{sf_small}/readings.parquet")
+    readings = readings.toDF(*[SOURCE_HEADERS.get(c, c) for c in readings.columns])
+    found = run_mod.study_from_files(
+        spark, write_source_csv(spark.read.parquet(f"{sf_small}/fires.parquet"), f"{root}/fires.csv"),
+        write_source_csv(readings, f"{root}/readings.csv"), f"{root}/out").collect()
+    want = _counts(run_mod.run_study(spark, *_paths(sf_small), f"{root}/plain"))
+    assert {r.file: r.rows for r in found} == {f"{n}.csv": want[n] for n in ("all_data", "aggregated_data", "corr")}
+    assert "Date_Local,distance_miles" in found[0].header and "NO2 AQI" in found[0].header
