@@ -20,6 +20,7 @@ JOBS = {
     "distance_profile_by_state": pair_reports.distance_profile_by_state_job,
     "pairs_by_start_date": pair_reports.pairs_by_start_date_job,
     "month_profile": pair_reports.month_profile_job,
+    "pairs_by_site_month": pair_reports.pairs_by_site_month_job,
     "size_class_distance_profile": pair_reports.size_class_distance_profile_job,
     "county_exposure": pair_reports.county_exposure_job,
     "per_fire_exposure": pair_reports.per_fire_exposure_job,

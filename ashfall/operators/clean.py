@@ -110,7 +110,7 @@ def fire_rejections(fires: DataFrame) -> DataFrame:
         .when(F.col("start_date").isNull(), F.lit("start_date"))
         .when(F.col("DISCOVERY_DATE").isNotNull() & parse_iso_date("DISCOVERY_DATE").isNull(),
               F.lit("discovery_date"))
-        .when(~F.coalesce(F.col("STATE").rlike("^[A-Z]{2}$"), F.lit(False)), F.lit("state"))
+        .when(~F.coalesce(F.col("STATE").rlike(r"\A[A-Z]{2}\z"), F.lit(False)), F.lit("state"))
     )
     return fires.withColumn("reason", reason)
 

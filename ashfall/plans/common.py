@@ -3,23 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ashfall.config import StudyConfig
 from ashfall.session import shared_dir
 from ashfall.sources.tables import read_table
 
-# Reports give computed statistics to this many decimals.
-REPORT_DECIMALS = 6
-
 DEFAULT = StudyConfig()
 
 
-def rounded(df: DataFrame, *cols: str, decimals: int = REPORT_DECIMALS) -> DataFrame:
-    """Round the named computed double columns for reporting, keeping column order."""
-    return df.withColumns({c: F.round(F.col(c), decimals) for c in cols})
-
-
 def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 

@@ -11,7 +11,7 @@ from ashfall.operators.clean import clean_fires, fire_rejections
 from ashfall.operators.components import connected_components
 from ashfall.operators.proximity import near_points
 from ashfall.plans import result_sql as _sql
-from ashfall.plans.common import DEFAULT, output_root, rounded, tables
+from ashfall.plans.common import DEFAULT, output_root, tables
 from ashfall.sources.publish import replace_output
 
 
@@ -103,15 +103,15 @@ def fire_quarantine_job(spark, folder):
 
 
 def monthly_fire_counts_job(spark, folder):
-    return rounded(monthly_fire_counts(_clean(spark, folder)), "acres")
+    return monthly_fire_counts(_clean(spark, folder))
 
 
 def fire_duration_by_class_job(spark, folder):
-    return rounded(fire_duration_by_class(_clean(spark, folder)), "avg_days")
+    return fire_duration_by_class(_clean(spark, folder))
 
 
 def duplicate_fire_reports_job(spark, folder):
-    return rounded(duplicate_fire_reports(_clean(spark, folder)), "distance_miles")
+    return duplicate_fire_reports(_clean(spark, folder))
 
 
 def fire_complexes_job(spark, folder):
@@ -132,15 +132,15 @@ SELECT _c0, CASE
 FROM fires WHERE reason IS NOT NULL"""
 MONTHLY_FIRE_COUNTS_SQL = f"""WITH {_CLEAN}
 SELECT Fire_State, CAST(date_trunc('month', start_date) AS DATE) AS month, count(*) AS fires,
-  round(sum(FIRE_SIZE), 6) AS acres FROM clean WHERE start_date IS NOT NULL GROUP BY 1, 2"""
+  sum(FIRE_SIZE) AS acres FROM clean WHERE start_date IS NOT NULL GROUP BY 1, 2"""
 FIRE_DURATION_BY_CLASS_SQL = f"""WITH {_CLEAN}
 SELECT FIRE_SIZE_CLASS, count(*) AS fires, count(CONT_DATE - DISCOVERY_DATE) AS contained,
-  round(avg(CONT_DATE - DISCOVERY_DATE), 6) AS avg_days, CAST(max(CONT_DATE - DISCOVERY_DATE) AS INTEGER) AS max_days
+  avg(CONT_DATE - DISCOVERY_DATE) AS avg_days, CAST(max(CONT_DATE - DISCOVERY_DATE) AS INTEGER) AS max_days
 FROM clean GROUP BY 1"""
 DUPLICATE_FIRE_REPORTS_SQL = f"""WITH {_CLEAN},
 located AS (SELECT * FROM clean WHERE start_date IS NOT NULL AND LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL)
 SELECT a.Fire_ID, b.Fire_ID AS duplicate_of,
-  round({_sql.distance('a.LATITUDE', 'a.LONGITUDE', 'b.LATITUDE', 'b.LONGITUDE')}, 6) AS distance_miles
+  {_sql.distance('a.LATITUDE', 'a.LONGITUDE', 'b.LATITUDE', 'b.LONGITUDE')} AS distance_miles
 FROM located a JOIN located b ON a.start_date = b.start_date AND a.Fire_State = b.Fire_State
   AND a.FIRE_NAME IS NOT DISTINCT FROM b.FIRE_NAME AND a.Fire_ID > b.Fire_ID
 WHERE {_sql.distance('a.LATITUDE', 'a.LONGITUDE', 'b.LATITUDE', 'b.LONGITUDE')} <= 0.25"""

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ashfall.config import StudyConfig
-from ashfall.plans.common import DEFAULT, rounded, tables
+from ashfall.operators.materialize import materialized
+from ashfall.plans.common import DEFAULT, tables
 from ashfall.plans.pair_reports import FIRE_FACTS
 from ashfall.plans.study import exposure_pairs, window_means
 
@@ -59,11 +60,12 @@ def train(examples: DataFrame) -> PipelineModel:
 
 def post_fire_aqi_model(pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Every example fire with its split, actual after-mean and the model's prediction."""
-    examples = fire_examples(pairs, cfg)
+    # Every step of the fit reads the examples again, so they are stored first.
+    examples = materialized(fire_examples(pairs, cfg))
     scored = train(examples).transform(examples)
     return scored.select("Fire_ID", "split", F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"))
 
 
 def post_fire_aqi_model_job(spark, folder):
     fires, readings = tables(spark, folder, "fires", "readings")
-    return rounded(post_fire_aqi_model(exposure_pairs(fires, readings)), "actual", "predicted")
+    return post_fire_aqi_model(exposure_pairs(fires, readings))

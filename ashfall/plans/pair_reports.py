@@ -13,7 +13,7 @@ from ashfall.operators.ranking import top_one
 from ashfall.operators.stats import line_fit
 from ashfall.plans import result_sql as _sql
 from ashfall.operators.materialize import materialized
-from ashfall.plans.common import DEFAULT, rounded, tables
+from ashfall.plans.common import DEFAULT, tables
 from ashfall.plans.study import (
     CORR_NAMES,
     MEAN_NAMES,
@@ -196,10 +196,21 @@ def approx_no2_quantiles(pairs: DataFrame, cfg: StudyConfig = DEFAULT, accuracy:
             .select("distance_category", F.col("_q")[0].alias("no2_p50"), F.col("_q")[1].alias("no2_p90")))
 
 
-def approx_distinct_sites_per_fire(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of the distinct sites each fire pairs with."""
-    site = F.struct("Final_Latitude", "Final_Longitude")
-    return pairs.groupBy("Fire_ID").agg(F.approx_count_distinct(site, rsd).cast("double").alias("sites_estimate"))
+def approx_distinct_sites_per_fire(pairs: DataFrame) -> DataFrame:
+    """The number of distinct sites each fire pairs with.
+
+    A fire has a handful of sites, so counting its distinct (fire, site) rows is
+    exact and takes less memory than a sketch per fire.
+    """
+    sites = pairs.select("Fire_ID", "Final_Latitude", "Final_Longitude").distinct()
+    return sites.groupBy("Fire_ID").agg(F.count(F.lit(1)).cast("double").alias("sites_estimate"))
+
+
+def pairs_by_site_month(pairs: DataFrame) -> DataFrame:
+    """Pairs, distinct fires and mean NO2 AQI per monitoring site and month of fire start."""
+    return pairs.groupBy("Final_Latitude", "Final_Longitude", "FIRE_MONTH").agg(
+        F.count(F.lit(1)).alias("pairs"), F.countDistinct("Fire_ID").alias("fires"),
+        F.avg("no2_aqi").alias("avg_no2_aqi"))
 
 
 # Job functions.
@@ -210,23 +221,27 @@ def _pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offset_profile_job(spark, folder):
-    return rounded(offset_profile(_pairs(spark, folder)), *[f"avg_{p}_aqi" for p in AQI_MEANS])
+    return offset_profile(_pairs(spark, folder))
 
 
 def distance_offset_profile_job(spark, folder):
-    return rounded(distance_offset_profile(_pairs(spark, folder)), "avg_no2_aqi")
+    return distance_offset_profile(_pairs(spark, folder))
 
 
 def distance_profile_by_state_job(spark, folder):
-    return rounded(distance_profile_by_state(_pairs(spark, folder)), *[f"avg_{p}_aqi" for p in AQI_MEANS])
+    return distance_profile_by_state(_pairs(spark, folder))
+
+
+def pairs_by_site_month_job(spark, folder):
+    return pairs_by_site_month(_pairs(spark, folder))
 
 
 def month_profile_job(spark, folder):
-    return rounded(month_profile(_pairs(spark, folder)), *[f"avg_{p}_aqi" for p in AQI_MEANS])
+    return month_profile(_pairs(spark, folder))
 
 
 def size_class_distance_profile_job(spark, folder):
-    return rounded(size_class_distance_profile(_pairs(spark, folder)), *[f"avg_{p}_aqi" for p in AQI_MEANS])
+    return size_class_distance_profile(_pairs(spark, folder))
 
 
 def pairs_by_start_date_job(spark, folder):
@@ -234,27 +249,27 @@ def pairs_by_start_date_job(spark, folder):
 
 
 def county_exposure_job(spark, folder):
-    return rounded(county_exposure(_pairs(spark, folder)), "avg_no2_aqi")
+    return county_exposure(_pairs(spark, folder))
 
 
 def per_fire_exposure_job(spark, folder):
-    return rounded(per_fire_exposure(_pairs(spark, folder)), "min_distance", "avg_no2_aqi")
+    return per_fire_exposure(_pairs(spark, folder))
 
 
 def per_fire_before_after_job(spark, folder):
-    return rounded(per_fire_before_after(_pairs(spark, folder)), *MEAN_NAMES)
+    return per_fire_before_after(_pairs(spark, folder))
 
 
 def size_class_change_job(spark, folder):
-    return rounded(size_class_change(per_fire_before_after(_pairs(spark, folder))), "avg_no2_change", "avg_co_change")
+    return size_class_change(per_fire_before_after(_pairs(spark, folder)))
 
 
 def cause_change_job(spark, folder):
-    return rounded(cause_change(per_fire_before_after(_pairs(spark, folder))), "avg_no2_change", "avg_co_change")
+    return cause_change(per_fire_before_after(_pairs(spark, folder)))
 
 
 def top_fires_by_no2_change_job(spark, folder):
-    return rounded(top_fires_by_no2_change(per_fire_before_after(_pairs(spark, folder))), "change")
+    return top_fires_by_no2_change(per_fire_before_after(_pairs(spark, folder)))
 
 
 def readings_shared_by_fires_job(spark, folder):
@@ -262,7 +277,7 @@ def readings_shared_by_fires_job(spark, folder):
 
 
 def nearest_reading_per_fire_job(spark, folder):
-    return rounded(nearest_reading_per_fire(_pairs(spark, folder)), "distance_miles")
+    return nearest_reading_per_fire(_pairs(spark, folder))
 
 
 def fires_without_readings_job(spark, folder):
@@ -271,20 +286,19 @@ def fires_without_readings_job(spark, folder):
 
 
 def daily_peaks_per_fire_job(spark, folder):
-    return rounded(daily_peaks_per_fire(_pairs(spark, folder)), "distance_miles")
+    return daily_peaks_per_fire(_pairs(spark, folder))
 
 
 def size_correlations_per_fire_job(spark, folder):
-    return rounded(size_correlations_per_fire(materialized(_pairs(spark, folder))), *CORR_NAMES)
+    return size_correlations_per_fire(materialized(_pairs(spark, folder)))
 
 
 def size_correlations_by_state_job(spark, folder):
-    return rounded(size_correlations_by_state(before_after(materialized(_pairs(spark, folder)))), *CORR_NAMES)
+    return size_correlations_by_state(before_after(materialized(_pairs(spark, folder))))
 
 
 def size_change_regression_job(spark, folder):
-    return rounded(size_change_regression(per_fire_before_after(_pairs(spark, folder))),
-                   "slope", "intercept", "r_squared")
+    return size_change_regression(per_fire_before_after(_pairs(spark, folder)))
 
 
 def approx_no2_quantiles_job(spark, folder):
@@ -299,13 +313,13 @@ def approx_distinct_sites_per_fire_job(spark, folder):
 
 _BAND = ("CASE WHEN distance_miles < 10 THEN 'Under 10 miles' "
          "WHEN distance_miles BETWEEN 10 AND 50 THEN '10-50 miles' ELSE 'Over 50 miles' END")
-_AVGS = ", ".join(f"round(avg({p}_aqi), 6) AS avg_{p}_aqi" for p in AQI_MEANS)
+_AVGS = ", ".join(f"avg({p}_aqi) AS avg_{p}_aqi" for p in AQI_MEANS)
 
 OFFSET_PROFILE_SQL = _sql.with_pairs(
     f"SELECT date_diff_fire_pollution AS offset, count(*) AS pairs, {_AVGS} FROM pairs GROUP BY 1 ORDER BY 1")
 DISTANCE_OFFSET_PROFILE_SQL = _sql.with_pairs(
     f"SELECT {_BAND} AS distance_category, date_diff_fire_pollution AS offset, count(*) AS pairs, "
-    "round(avg(no2_aqi), 6) AS avg_no2_aqi FROM pairs GROUP BY 1, 2")
+    "avg(no2_aqi) AS avg_no2_aqi FROM pairs GROUP BY 1, 2")
 DISTANCE_PROFILE_BY_STATE_SQL = _sql.with_pairs(
     f"SELECT Fire_State, {_BAND} AS distance_category, {_AVGS} FROM pairs GROUP BY 1, 2")
 MONTH_PROFILE_SQL = _sql.with_pairs(
@@ -317,11 +331,11 @@ PAIRS_BY_START_DATE_SQL = _sql.with_pairs(
     "count(DISTINCT (Final_Latitude, Final_Longitude)) AS sites FROM pairs GROUP BY 1")
 COUNTY_EXPOSURE_SQL = _sql.with_pairs(
     "SELECT site_state, site_county, count(*) AS pairs, count(DISTINCT Fire_ID) AS fires, "
-    "round(avg(no2_aqi), 6) AS avg_no2_aqi FROM pairs GROUP BY 1, 2")
+    "avg(no2_aqi) AS avg_no2_aqi FROM pairs GROUP BY 1, 2")
 PER_FIRE_EXPOSURE_SQL = _sql.with_pairs(
     "SELECT Fire_ID, count(*) AS pairs, count(DISTINCT _c0) AS readings, "
-    "count(DISTINCT (Final_Latitude, Final_Longitude)) AS sites, round(min(distance_miles), 6) AS min_distance, "
-    "max(no2_aqi) AS max_no2_aqi, round(avg(no2_aqi), 6) AS avg_no2_aqi FROM pairs GROUP BY 1")
+    "count(DISTINCT (Final_Latitude, Final_Longitude)) AS sites, min(distance_miles) AS min_distance, "
+    "max(no2_aqi) AS max_no2_aqi, avg(no2_aqi) AS avg_no2_aqi FROM pairs GROUP BY 1")
 
 _FIRE_MEANS = ", ".join(
     f"avg(CASE WHEN date_diff_fire_pollution BETWEEN {lo} AND {hi} THEN {p.lower()}_aqi END) AS avg_{p}_{label}"
@@ -330,14 +344,14 @@ _PER_FIRE = (f"per_fire AS (SELECT Fire_ID, {', '.join(FIRE_FACTS)}, {_FIRE_MEAN
              f"GROUP BY Fire_ID, {', '.join(FIRE_FACTS)})")
 PER_FIRE_BEFORE_AFTER_SQL = _sql.with_pairs(
     f", {_PER_FIRE}\nSELECT Fire_ID, {', '.join(FIRE_FACTS)}, "
-    + ", ".join(f"round({n}, 6) AS {n}" for n in MEAN_NAMES) + " FROM per_fire")
+    + ", ".join(f"{n} AS {n}" for n in MEAN_NAMES) + " FROM per_fire")
 
 
 def _change_sql(key: str) -> str:
     return _sql.with_pairs(
         f", {_PER_FIRE}\nSELECT {key}, count(*) AS fires, "
-        "count(avg_NO2_post - avg_NO2_pre) AS no2_fires, round(avg(avg_NO2_post - avg_NO2_pre), 6) AS avg_no2_change, "
-        "count(avg_CO_post - avg_CO_pre) AS co_fires, round(avg(avg_CO_post - avg_CO_pre), 6) AS avg_co_change "
+        "count(avg_NO2_post - avg_NO2_pre) AS no2_fires, avg(avg_NO2_post - avg_NO2_pre) AS avg_no2_change, "
+        "count(avg_CO_post - avg_CO_pre) AS co_fires, avg(avg_CO_post - avg_CO_pre) AS avg_co_change "
         f"FROM per_fire GROUP BY 1")
 
 
@@ -345,21 +359,21 @@ SIZE_CLASS_CHANGE_SQL = _change_sql("FIRE_SIZE_CLASS")
 CAUSE_CHANGE_SQL = _change_sql("STAT_CAUSE_DESCR")
 TOP_FIRES_BY_NO2_CHANGE_SQL = _sql.with_pairs(
     f", {_PER_FIRE}\nSELECT CAST(row_number() OVER (ORDER BY avg_NO2_post - avg_NO2_pre DESC, Fire_ID) AS INTEGER) "
-    "AS rank, Fire_ID, start_date, FIRE_SIZE, round(avg_NO2_post - avg_NO2_pre, 6) AS change FROM per_fire "
+    "AS rank, Fire_ID, start_date, FIRE_SIZE, avg_NO2_post - avg_NO2_pre AS change FROM per_fire "
     "WHERE avg_NO2_pre IS NOT NULL AND avg_NO2_post IS NOT NULL "
     "ORDER BY avg_NO2_post - avg_NO2_pre DESC, Fire_ID LIMIT 10")
 READINGS_SHARED_BY_FIRES_SQL = _sql.with_pairs(
     "SELECT _c0, count(DISTINCT Fire_ID) AS fires, count(*) AS pairs FROM pairs GROUP BY 1 "
     "HAVING count(DISTINCT Fire_ID) >= 2")
 NEAREST_READING_PER_FIRE_SQL = _sql.with_pairs(
-    "SELECT Fire_ID, _c0, Date_Local, round(distance_miles, 6) AS distance_miles FROM (SELECT *, row_number() "
+    "SELECT Fire_ID, _c0, Date_Local, distance_miles AS distance_miles FROM (SELECT *, row_number() "
     "OVER (PARTITION BY Fire_ID ORDER BY distance_miles, _c0) AS rn FROM pairs) WHERE rn = 1")
 FIRES_WITHOUT_READINGS_SQL = _sql.with_pairs(
     "SELECT Fire_ID, Fire_State, start_date, FIRE_SIZE FROM (" + _sql.CLEAN_FIRES.replace("{table}", "fires")
     + f") WHERE {_sql.STUDY_FIRE_FILTER} AND {_sql.present('LATITUDE')} AND {_sql.present('LONGITUDE')} "
     "AND Fire_ID NOT IN (SELECT Fire_ID FROM pairs)")
 DAILY_PEAKS_PER_FIRE_SQL = _sql.with_pairs(
-    "SELECT Fire_ID, Date_Local, date_diff_fire_pollution, _c0, no2_aqi, round(distance_miles, 6) AS distance_miles "
+    "SELECT Fire_ID, Date_Local, date_diff_fire_pollution, _c0, no2_aqi, distance_miles AS distance_miles "
     "FROM (SELECT *, row_number() OVER (PARTITION BY Fire_ID, Date_Local ORDER BY no2_aqi DESC NULLS LAST, _c0) "
     "AS rn FROM pairs) WHERE rn = 1")
 
@@ -370,8 +384,8 @@ _ENRICHED = ", ".join(
 
 
 def _corr(y: str) -> str:
-    return (f"round(CASE WHEN regr_sxx({y}, FIRE_SIZE) * regr_syy({y}, FIRE_SIZE) > 0 THEN "
-            f"regr_sxy({y}, FIRE_SIZE) / sqrt(regr_sxx({y}, FIRE_SIZE) * regr_syy({y}, FIRE_SIZE)) END, 6)")
+    return (f"CASE WHEN regr_sxx({y}, FIRE_SIZE) * regr_syy({y}, FIRE_SIZE) > 0 THEN "
+            f"regr_sxy({y}, FIRE_SIZE) / sqrt(regr_sxx({y}, FIRE_SIZE) * regr_syy({y}, FIRE_SIZE)) END")
 
 
 _CORRS = ", ".join(
@@ -387,8 +401,13 @@ SIZE_CHANGE_REGRESSION_SQL = _sql.with_pairs(
     f", {_PER_FIRE}, used AS (SELECT avg_NO2_post - avg_NO2_pre AS y, FIRE_SIZE AS x FROM per_fire "
     "WHERE avg_NO2_pre IS NOT NULL AND avg_NO2_post IS NOT NULL)\n"
     "SELECT CAST(regr_count(y, x) AS BIGINT) AS fires, "
-    "round(CASE WHEN regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END, 6) AS slope, "
-    "round(CASE WHEN regr_sxx(y, x) > 0 THEN regr_avgy(y, x) - regr_sxy(y, x) / regr_sxx(y, x) * regr_avgx(y, x) END, 6)"
+    "CASE WHEN regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END AS slope, "
+    "CASE WHEN regr_sxx(y, x) > 0 THEN regr_avgy(y, x) - regr_sxy(y, x) / regr_sxx(y, x) * regr_avgx(y, x) END"
     " AS intercept, "
-    "round(CASE WHEN regr_sxx(y, x) * regr_syy(y, x) > 0 THEN pow(regr_sxy(y, x), 2) / (regr_sxx(y, x) * regr_syy(y, x))"
-    " END, 6) AS r_squared FROM used")
+    "CASE WHEN regr_sxx(y, x) * regr_syy(y, x) > 0 THEN pow(regr_sxy(y, x), 2) / (regr_sxx(y, x) * regr_syy(y, x))"
+    " END AS r_squared FROM used")
+
+PAIRS_BY_SITE_MONTH_SQL = _sql.with_pairs("""
+SELECT Final_Latitude, Final_Longitude, FIRE_MONTH, count(*) AS pairs, count(DISTINCT Fire_ID) AS fires,
+  avg(no2_aqi) AS avg_no2_aqi
+FROM pairs GROUP BY ALL""")

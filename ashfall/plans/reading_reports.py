@@ -12,7 +12,7 @@ from ashfall.operators.clean import clean_readings, reading_rejections
 from ashfall.operators.ranking import top_one
 from ashfall.operators.running import max_before
 from ashfall.plans import result_sql as _sql
-from ashfall.plans.common import DEFAULT, output_root, rounded, tables
+from ashfall.plans.common import DEFAULT, output_root, tables
 from ashfall.sources.publish import replace_output
 
 SITE = ("Final_Latitude", "Final_Longitude")
@@ -154,7 +154,7 @@ def duplicate_reading_report_job(spark, folder):
 
 
 def state_daily_aqi_job(spark, folder):
-    return rounded(state_daily_aqi(_readings(spark, folder)), "avg_co_aqi", "avg_no2_aqi", "avg_o3_aqi", "avg_so2_aqi")
+    return state_daily_aqi(_readings(spark, folder))
 
 
 def site_daily_peaks_job(spark, folder):
@@ -162,11 +162,11 @@ def site_daily_peaks_job(spark, folder):
 
 
 def site_rolling_mean_job(spark, folder):
-    return rounded(site_rolling_mean(_readings(spark, folder)), "avg_no2_7d")
+    return site_rolling_mean(_readings(spark, folder))
 
 
 def site_day_over_day_job(spark, folder):
-    return rounded(site_day_over_day(_readings(spark, folder)), "avg_no2", "prev_avg_no2", "change")
+    return site_day_over_day(_readings(spark, folder))
 
 
 def site_coverage_job(spark, folder):
@@ -200,7 +200,7 @@ DEDUP_READINGS_SQL = "SELECT DISTINCT * FROM readings"
 DUPLICATE_READING_REPORT_SQL = "SELECT _c0, count(*) AS copies FROM readings GROUP BY 1 HAVING count(*) >= 2"
 STATE_DAILY_AQI_SQL = f"""WITH {_DATED}
 SELECT site_state, Date_Local, count(*) AS readings, """ + ", ".join(
-    f"round(avg({_V.format(c=p + '_aqi')}), 6) AS avg_{p}_aqi" for p in ("co", "no2", "o3", "so2")) + """
+    f"avg({_V.format(c=p + '_aqi')}) AS avg_{p}_aqi" for p in ("co", "no2", "o3", "so2")) + """
 FROM dated GROUP BY 1, 2"""
 SITE_DAILY_PEAKS_SQL = f"""WITH {_DATED}
 SELECT Final_Latitude, Final_Longitude, Date_Local, count(*) AS readings,
@@ -209,7 +209,7 @@ FROM dated WHERE {_SITED} GROUP BY 1, 2, 3"""
 SITE_ROLLING_MEAN_SQL = f"""WITH {_DATED}, s AS (SELECT * FROM dated WHERE {_SITED}),
 days AS (SELECT DISTINCT Final_Latitude, Final_Longitude, Date_Local FROM s)
 SELECT d.Final_Latitude, d.Final_Longitude, d.Date_Local, count(*) AS readings_7d,
-  round(avg({_V.format(c='s.no2_aqi')}), 6) AS avg_no2_7d
+  avg({_V.format(c='s.no2_aqi')}) AS avg_no2_7d
 FROM days d JOIN s ON s.Final_Latitude = d.Final_Latitude AND s.Final_Longitude = d.Final_Longitude
   AND s.Date_Local BETWEEN d.Date_Local - 6 AND d.Date_Local
 GROUP BY 1, 2, 3"""
@@ -218,8 +218,8 @@ daily AS (SELECT Final_Latitude, Final_Longitude, Date_Local, avg({_V.format(c='
           FROM dated WHERE {_SITED} GROUP BY 1, 2, 3),
 lagged AS (SELECT *, lag(Date_Local) OVER w AS prev_date, lag(avg_no2) OVER w AS prev_avg_no2 FROM daily
            WINDOW w AS (PARTITION BY Final_Latitude, Final_Longitude ORDER BY Date_Local))
-SELECT Final_Latitude, Final_Longitude, Date_Local, round(avg_no2, 6) AS avg_no2, prev_date,
-  round(prev_avg_no2, 6) AS prev_avg_no2, round(avg_no2 - prev_avg_no2, 6) AS change FROM lagged"""
+SELECT Final_Latitude, Final_Longitude, Date_Local, avg_no2 AS avg_no2, prev_date,
+  prev_avg_no2 AS prev_avg_no2, avg_no2 - prev_avg_no2 AS change FROM lagged"""
 SITE_COVERAGE_SQL = f"""WITH s AS (SELECT *, {_DATE} AS d FROM readings WHERE {_SITED})
 SELECT Final_Latitude, Final_Longitude, count(*) AS readings, min(d) AS first_date, max(d) AS last_date,
   count(DISTINCT d) AS days, count(*) FILTER (WHERE d IS NULL) AS bad_dates,

@@ -5,8 +5,7 @@ Each statement is the plainest form of its report: a direct join, a real
 window, no rewrites.  The test suite runs them on DuckDB and compares the
 rows with the Spark jobs, so the Spark rewrites (grid joins, aggregate-and-
 join-back, distributed row numbering) are checked against an independent
-formulation.  Computed doubles are rounded to six decimals, as the jobs
-report them.
+formulation.
 """
 
 from __future__ import annotations
@@ -96,10 +95,6 @@ def with_pairs(body: str, period: bool = True) -> str:
     return f"WITH pairs AS ({pairs_sql(period)})\n{body}"
 
 
-def r6(col: str) -> str:
-    return f"round({col}, 6)"
-
-
 def select_pairs(extra: str = "", source: str = "pairs") -> str:
-    cols = ", ".join(r6(c) + " AS " + c if c == "distance_miles" else c for c in PAIR_COLS)
+    cols = ", ".join(c for c in PAIR_COLS)
     return f"SELECT {cols}{extra} FROM {source}"

@@ -23,7 +23,7 @@ from ashfall.operators.ranking import number_rows, top_one
 from ashfall.operators.stats import mean_where, pearson
 from ashfall.plans import result_sql as _sql
 from ashfall.operators.materialize import materialized
-from ashfall.plans.common import DEFAULT, output_root, rounded, tables
+from ashfall.plans.common import DEFAULT, output_root, tables
 from ashfall.sources import fs
 from ashfall.sources.publish import replace_output
 from ashfall.sources.tables import CLEAN_READING_NAMES, MEASURE_NAMES, PAIR_NAMES
@@ -172,7 +172,7 @@ def exposure_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     fires, readings = tables(spark, folder, "fires", "readings")
     stored = replace_output(spark, exposure_pairs(fires, readings), output_root(spark, "tables"), "exposure_pairs",
                             label=pairs_label(spark, folder))
-    return rounded(stored, "distance_miles")
+    return stored
 
 
 def exposure_pairs_all_dates_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +180,7 @@ def exposure_pairs_all_dates_job(spark: SparkSession, folder: str) -> DataFrame:
     fires, readings = tables(spark, folder, "fires", "readings")
     pairs = exposure_pairs(fires, readings, DEFAULT.without_period())
     stored = replace_output(spark, pairs, output_root(spark, "tables"), "exposure_pairs_all_dates")
-    return rounded(stored, "distance_miles")
+    return stored
 
 
 def study_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,32 +189,33 @@ def study_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distance_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rounded(distance_profile(study_pairs(spark, folder)), "avg_co_aqi", "avg_no2_aqi", "avg_o3_aqi", "avg_so2_aqi")
+    return distance_profile(study_pairs(spark, folder))
+
+
+def exported(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+    """``result``, stored as Parquet and also made the current CSV export ``name``."""
+    result = materialized(result)
+    replace_output(spark, result, output_root(spark, "tables"), name, fmt="csv")
+    return result
 
 
 def daily_peaks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily peaks, also exported as the CSV result ``all_data``."""
-    peaks = daily_peaks(study_pairs(spark, folder))
-    stored = replace_output(spark, peaks, output_root(spark, "tables"), "all_data", fmt="csv")
-    return rounded(stored, "distance_miles")
+    return exported(spark, daily_peaks(study_pairs(spark, folder)), "all_data")
 
 
 def ranked_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rounded(ranked_pairs(materialized(study_pairs(spark, folder))), "distance_miles")
+    return ranked_pairs(materialized(study_pairs(spark, folder)))
 
 
 def before_after_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs with before/after means, also exported as the CSV result ``aggregated_data``."""
-    enriched = before_after(materialized(study_pairs(spark, folder)))
-    stored = replace_output(spark, enriched, output_root(spark, "tables"), "aggregated_data", fmt="csv")
-    return rounded(stored, "distance_miles", *MEAN_NAMES)
+    return exported(spark, before_after(materialized(study_pairs(spark, folder))), "aggregated_data")
 
 
 def size_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Size correlations, also exported as the CSV result ``corr``."""
-    corr = size_correlations(before_after(materialized(study_pairs(spark, folder))))
-    stored = replace_output(spark, corr, output_root(spark, "tables"), "corr", fmt="csv")
-    return rounded(stored, *CORR_NAMES)
+    return exported(spark, size_correlations(before_after(materialized(study_pairs(spark, folder)))), "corr")
 
 
 # Result SQL (DuckDB) for the study's reports.
@@ -228,8 +229,8 @@ _BAND = ("CASE WHEN distance_miles < 10 THEN 'Under 10 miles' "
 
 DISTANCE_PROFILE_SQL = _sql.with_pairs(f"""
 SELECT {_BAND} AS distance_category,
-  round(avg(co_aqi), 6) AS avg_co_aqi, round(avg(no2_aqi), 6) AS avg_no2_aqi,
-  round(avg(o3_aqi), 6) AS avg_o3_aqi, round(avg(so2_aqi), 6) AS avg_so2_aqi
+  avg(co_aqi) AS avg_co_aqi, avg(no2_aqi) AS avg_no2_aqi,
+  avg(o3_aqi) AS avg_o3_aqi, avg(so2_aqi) AS avg_so2_aqi
 FROM pairs GROUP BY 1 ORDER BY 1""")
 
 _RANKED = """ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY start_date, Date_Local
@@ -239,11 +240,10 @@ DAILY_PEAKS_SQL = _sql.with_pairs(f", {_RANKED}\n" + _sql.select_pairs(", rn", "
 RANKED_PAIRS_SQL = _sql.with_pairs(f", {_RANKED}\n" + _sql.select_pairs(", rn", "ranked"))
 
 _MEANS = ",\n".join(
-    f"  round(avg(CASE WHEN date_diff_fire_pollution BETWEEN {lo} AND {hi} THEN {p.lower()}_aqi END) "
-    f"OVER (PARTITION BY start_date), 6) AS avg_{p}_{label}"
+    f"  avg(CASE WHEN date_diff_fire_pollution BETWEEN {lo} AND {hi} THEN {p.lower()}_aqi END) "
+    f"OVER (PARTITION BY start_date) AS avg_{p}_{label}"
     for label, lo, hi in (("pre", -7, -1), ("post", 1, 7)) for p in MEAN_ORDER)
-_KEEP = ", ".join(("round(distance_miles, 6) AS distance_miles" if c == "distance_miles" else c)
-                  for c in PAIR_NAMES if c not in MEASURE_NAMES)
+_KEEP = ", ".join(c for c in PAIR_NAMES if c not in MEASURE_NAMES)
 BEFORE_AFTER_SQL = _sql.with_pairs(f"SELECT {_KEEP},\n{_MEANS}\nFROM pairs")
 
 _ENRICHED = ",\n".join(
@@ -253,8 +253,8 @@ _ENRICHED = ",\n".join(
 
 
 def _corr_sql(y: str) -> str:
-    return (f"round(CASE WHEN regr_sxx({y}, FIRE_SIZE) * regr_syy({y}, FIRE_SIZE) > 0 THEN "
-            f"regr_sxy({y}, FIRE_SIZE) / sqrt(regr_sxx({y}, FIRE_SIZE) * regr_syy({y}, FIRE_SIZE)) END, 6)")
+    return (f"CASE WHEN regr_sxx({y}, FIRE_SIZE) * regr_syy({y}, FIRE_SIZE) > 0 THEN "
+            f"regr_sxy({y}, FIRE_SIZE) / sqrt(regr_sxx({y}, FIRE_SIZE) * regr_syy({y}, FIRE_SIZE)) END")
 
 
 CORR_SELECT = ",\n".join(
