@@ -5,13 +5,13 @@ hexadecimal strings.  Their values serve as labelled credentials for grammar
 inference: a prefix tree of the values' character classes is reduced to a
 probabilistic automaton by merging states of equal depth whose frequencies are
 statistically compatible (Ron, Singer and Tishby, "On the Learnability and Usage of
-Acyclic Probabilistic Finite Automata", 1995).  One automaton is built per kind, and
-one from ordinary strings as background.  Every long string outside the known
-matches is then scored: it is reported when a credential format is ``min_ratio``
-times more likely than the background to produce it.
+Acyclic Probabilistic Finite Automata", 1995).  One automaton is built per kind.
+Every long string outside the known matches is then scored: it is reported when a
+credential format is ``min_ratio`` times more likely to produce it than characters
+drawn one by one, as often as all texts hold them, are.
 
-Texts are read once.  Training uses bounded samples: ``sample`` values per kind and
-as many background strings, those with the lowest hash.
+Texts are read once.  Training uses at most ``sample`` values per kind, those with
+the lowest hash.
 """
 
 from __future__ import annotations
@@ -39,10 +39,11 @@ LONG_STRING = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 # Strings beyond this length are scored, but not used to learn from.
 TRAIN_LENGTH = 200
 
-CLASS_SIZES = {"0": 10, "h": 6, "l": 20, "H": 6, "U": 20}
-CLASSES = str.maketrans({**{c: "0" for c in "123456789"}, **{c: "h" for c in "abcdef"},
-                         **{c: "l" for c in "ghijklmnopqrstuvwxyz"}, **{c: "H" for c in "ABCDEF"},
-                         **{c: "U" for c in "GHIJKLMNOPQRSTUVWXYZ"}})
+_SORTS = {"0": "0123456789", "h": "abcdef", "l": "ghijklmnopqrstuvwxyz", "H": "ABCDEF", "U": "GHIJKLMNOPQRSTUVWXYZ"}
+CLASSES = str.maketrans({c: kind for kind, chars in _SORTS.items() for c in chars})
+SYMBOLS = "0hlHU+/_.=-"
+CLASS_SIZES = {kind: len(chars) for kind, chars in _SORTS.items()}
+_BYTE_CLASSES = bytes(ord(chr(b).translate(CLASSES)) if b < 128 else 0 for b in range(256))
 
 
 def known_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -65,18 +66,24 @@ def long_strings(text: str, spans: list[tuple[int, int, int, str]]) -> list[tupl
     return found
 
 
+def class_counts(text: str) -> list[int]:
+    """How often each of ``SYMBOLS`` stands in the text's character classes."""
+    classes = text.encode().translate(_BYTE_CLASSES)
+    return [classes.count(s.encode()) for s in SYMBOLS]
+
+
 def scan(text: Column) -> Column:
-    """Known spans with their values, and the long strings left to score."""
+    """Known spans with their values, the long strings left to score, and counts of characters."""
     @F.pandas_udf("kinds array<int>, starts array<int>, ends array<int>, values array<string>, "
-                  "at array<int>, strings array<string>")
+                  "at array<int>, strings array<string>, characters array<long>")
     def scanned(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
             spans = known_spans(t or "")
             rest = long_strings(t or "", spans)
             rows.append(([s[1] for s in spans], [s[0] for s in spans], [s[2] for s in spans], [s[3] for s in spans],
-                         [r[0] for r in rest], [r[1] for r in rest]))
-        return pd.DataFrame(rows, columns=["kinds", "starts", "ends", "values", "at", "strings"])
+                         [r[0] for r in rest], [r[1] for r in rest], class_counts(t or "")))
+        return pd.DataFrame(rows, columns=["kinds", "starts", "ends", "values", "at", "strings", "characters"])
     return scanned(text)
 
 
@@ -151,21 +158,21 @@ class Automaton:
                                  for s, n in counts[state].items()}
             waiting += children[state].values()
 
-    def score(self, value: str, missing: float = -math.inf) -> float:
-        """Log likelihood of ``value``.  A step never seen costs ``missing``, as does all that follows it."""
+    def score(self, value: str) -> float:
+        """Log likelihood of ``value``; minus infinity for one the automaton cannot produce."""
         state, total = 0, 0.0
-        symbols = value.translate(CLASSES)
-        for k, symbol in enumerate([*symbols, ""]):
+        for symbol in [*value.translate(CLASSES), ""]:
             step = self.steps.get(state, {}).get(symbol)
             if step is None:
-                return total + missing * (len(symbols) + 1 - k)
+                return -math.inf
             total += step[1]
             state = step[0]
         return total
 
 
-def infer_formats(scanned: DataFrame, doc_id: str, sample: int = 3000) -> tuple[list[Automaton], Automaton | None]:
-    """Automata of the known credentials, one per kind, and of ordinary strings."""
+def infer_formats(scanned: DataFrame, doc_id: str, sample: int = 3000) -> tuple[list[Automaton], dict[str, float]]:
+    """Automata of the known credentials, one per kind, and the log probability of
+    one character of each class over all texts."""
     def lowest(values: DataFrame) -> list[str]:
         value = F.col("s")
         return [r["s"] for r in values.where(F.length(value) <= TRAIN_LENGTH)
@@ -174,8 +181,9 @@ def infer_formats(scanned: DataFrame, doc_id: str, sample: int = 3000) -> tuple[
     labelled = scanned.select(F.col(doc_id).alias("id"), F.explode(F.arrays_zip("kinds", "values")).alias("v"))
     values = [lowest(labelled.where(F.col("v.kinds") == k).select("id", F.col("v.values").alias("s")))
               for k in range(len(KINDS))]
-    plain = lowest(scanned.select(F.col(doc_id).alias("id"), F.explode("strings").alias("s")))
-    return [Automaton(v) for v in values if v], Automaton(plain) if plain else None
+    sums = scanned.agg(*[F.coalesce(F.sum(F.get("characters", F.lit(k))), F.lit(0)) for k in range(len(SYMBOLS))]).first()
+    chances = {s: math.log((n + 1) / (sum(sums) + len(sums)) / CLASS_SIZES.get(s, 1)) for s, n in zip(SYMBOLS, sums)}
+    return [Automaton(v) for v in values if v], chances
 
 
 def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sample: int = 3000,
@@ -187,16 +195,14 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sa
     stay.  Without any known secret nothing more is inferred.
     """
     scanned = materialized(docs.select(F.col(doc_id), scan(F.col(text)).alias("s")).select(doc_id, "s.*"))
-    formats, background = infer_formats(scanned, doc_id, sample)
-    # Per character, what a string costs that the background cannot explain.
-    unseen = -math.log(100.0)
+    formats, chances = infer_formats(scanned, doc_id, sample)
     least = math.log(min_ratio)
 
     @F.pandas_udf("array<int>")
     def unusual(strings: pd.Series) -> pd.Series:
         def secret(s: str) -> bool:
             best = max((a.score(s) for a in formats), default=-math.inf)
-            return best > -math.inf and best - background.score(s, unseen) >= least
+            return best > -math.inf and best - sum(chances[c] for c in s.translate(CLASSES)) >= least
         return pd.Series([[k for k, s in enumerate(found) if secret(s)] for found in strings])
 
     known = F.transform(
