@@ -56,19 +56,17 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", doc_
                    docs_per_language: int = 1000, max_languages: int = 1000) -> dict[str, list[int]]:
     """The profile of every language in ``lang``.
 
-    Profiles are learnt from at most ``docs_per_language`` documents of each of
-    the ``max_languages`` most frequent languages, those with the lowest hash of
-    their id, so what the driver receives is bounded.  Rows without a language
-    are not used.
+    Profiles are learnt from about ``docs_per_language`` documents of each of the
+    ``max_languages`` most frequent languages, chosen by a hash of their id, so what
+    the driver receives is bounded.  Rows without a language are not used.
     """
     known = docs.where(F.col(lang).isNotNull())
-    frequent = (known.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(max_languages).select(lang))
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(doc_id), doc_id)
-    chosen = (known.select(doc_id, lang).join(F.broadcast(frequent), lang)
-              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= docs_per_language)
-              .select(F.col(doc_id).alias("_chosen")).distinct())
-    sample = known.join(F.broadcast(chosen), F.col(doc_id) == F.col("_chosen")).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text"))
+    frequent = (known.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
+                .orderBy(F.desc("_n"), "_lang").limit(max_languages))
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1 << 40)) / (1 << 40)
+    sample = (known.join(F.broadcast(frequent), F.col(lang) == F.col("_lang"))
+              .where(drawn * F.col("_n") < docs_per_language)
+              .select(F.col(lang).alias("lang"), F.col(text).alias("text")))
 
     def count(batches):
         for rows in batches:

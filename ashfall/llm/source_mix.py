@@ -49,7 +49,7 @@ def water_fill(sources: DataFrame, total: Column, size: str, weight: str, max_ep
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), share: float = 1.5,
-                max_epochs: float = 2.0, seed: int = 7, part_rows: int = 20_000,
+                max_epochs: float = 2.0, seed: int = 7, part_rows: int = 5_000,
                 doc_id: str = "doc_id", source: str = "source", size: str = "size") -> DataFrame:
     """Add ``source_size``, ``target`` and ``taken`` to ``docs``, which has a ``size`` column.
 
