@@ -107,19 +107,22 @@ def differing(ours: Column, theirs: Column, our_sketch: Column | None = None,
     """The differing digests of two versions, from sketches as large as it takes.
 
     ``ours`` and ``theirs`` are the versions' digests; sketches of the first size
-    may be passed along.  NULL if even the largest size fails, which takes more
-    than about 150,000 differing paragraphs.
+    may be passed along.  If even the largest size fails, which takes more than
+    about 150,000 differing paragraphs, the digests themselves are compared.
     """
+    def only(a: Column, b: Column, n: int) -> Column:
+        return F.transform(F.array_except(a, b), lambda d: F.struct(F.lit(n).alias("n"), d.alias("key")))
+
     first = peel(our_sketch if our_sketch is not None else sketch(ours),
                  their_sketch if their_sketch is not None else sketch(theirs), SIZES[0])
-    return F.coalesce(first, *[peel(sketch(ours, size), sketch(theirs, size), size) for size in SIZES[1:]])
+    return F.coalesce(first, *[peel(sketch(ours, size), sketch(theirs, size), size) for size in SIZES[1:]],
+                      F.concat(only(ours, theirs, 1), only(theirs, ours, -1)))
 
 
 def likeness(ours: Column, theirs: Column, our_sketch: Column | None = None,
              their_sketch: Column | None = None) -> Column:
     """The share of paragraphs two versions have in common, 0 to 1."""
-    apart = F.size(differing(ours, theirs, our_sketch, their_sketch))
-    return F.coalesce(1.0 - F.when(apart >= 0, apart) / (F.size(ours) + F.size(theirs)), F.lit(0.0))
+    return 1.0 - F.size(differing(ours, theirs, our_sketch, their_sketch)) / (F.size(ours) + F.size(theirs))
 
 
 def written(cells: Column) -> Column:

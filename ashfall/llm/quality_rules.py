@@ -25,6 +25,7 @@ from ashfall.operators.materialize import materialized
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+COUNTS = ("word_chars", "n_words", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 # Measure -> least distance between the median and a limit, so that groups of
 # nearly identical documents do not drop harmless deviations.
@@ -71,14 +72,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Adds word_chars, n_words, n_symbols, n_lines (lines with a word),
     n_dup_lines (those equal to an earlier line) and n_repeat_words.  A NULL
-    text counts as empty.
+    text counts as empty.  Columns of these names in ``docs`` are replaced.
     """
     t = whole(text)
     lines = F.filter(F.split(t, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
     by_word = let(F.transform(words(t), lambda w: F.xxhash64(w)),
                   lambda h: F.struct(F.size(h).alias("n"), repeated_words(h).alias("repeats")))
     by_line = let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct")))
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if c != text and c.lower() not in COUNTS]
     counted = docs.select(
         *kept,
         F.length(F.translate(t, WHITE, "")).cast("long").alias("word_chars"),
@@ -140,7 +141,7 @@ def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     limits of its language and source.  NULL languages and sources form groups
     of their own.  An empty table gives an empty result.
     """
-    measured = materialized(measure(docs, text))
+    measured = materialized(measure(docs.drop("base_failed", "kept"), text))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     sound = measured.where(~failed)
     limits = group_limits(sound, lang, source, min_rows)

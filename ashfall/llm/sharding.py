@@ -59,8 +59,10 @@ def assign_shards(docs: DataFrame, key: str, shards: int, part_rows: int = 100_0
     Slots are numbered within parts of about ``part_rows`` rows, dealt by a hash
     of the key, and shifted by the rows of the earlier parts, so no task sorts a
     whole shard.  Rows with equal or NULL keys share a shard and get slots of
-    their own.  ``docs`` should hold only the columns to keep per row.
+    their own.  ``docs`` should hold only the columns to keep per row; columns of the
+    three added names are replaced.
     """
+    docs = docs.drop("shard", "slot", "grown_shard")
     placed = materialized(docs.select(
         "*", shard_of(F.col(key), shards).alias("shard"), shard_of(F.col(key), shards + 1).alias("grown_shard")))
     parts = placed.count() // (part_rows * shards) + 1

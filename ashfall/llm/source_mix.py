@@ -58,8 +58,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), sha
     mix takes from a document, repetitions counted: whole multiples of its size
     except for one document per part, of which only the beginning is taken.  A
     source without words has target 0.  An empty table gives an empty result.
+    Columns of the three added names in ``docs`` are replaced.
     """
-    docs = materialized(docs)
+    docs = materialized(docs.drop("source_size", "target", "taken"))
     sizes = materialized(docs.groupBy(F.col(source).alias("_source")).agg(
         F.sum(size).cast("long").alias("source_size"), F.count(F.lit(1)).alias("_rows")))
     place = F.row_number().over(Window.orderBy(F.col("_source").asc_nulls_last())) - 1
@@ -78,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), sha
              .withColumn("_drawn", drawn)
              .withColumn("_part", F.pmod(F.xxhash64(F.lit(seed + 1), F.col(doc_id)), parts)))
     part = Window.partitionBy("_source", "_part")
-    until = F.sum(size).over(part.orderBy("_drawn", doc_id).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    until = F.sum(size).over(part.orderBy("_drawn", doc_id, size).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     quota = F.round(F.col("_rest") * F.sum(size).over(part))
     before = F.col("_until") - F.col(size)
     extra = F.least(F.greatest(F.col("_quota") - before, F.lit(0)), F.col(size))
@@ -92,20 +93,23 @@ def take_mix(docs: DataFrame, text: str = "text", n_chars: str = "n_chars", **op
 
     A document taken k times gives k rows; one taken in part gives a row with the
     beginning of its text, white space kept, and its length in ``n_chars``.  A
-    document not taken gives none.  Documents need distinct ids; NULL and empty
-    texts have no words and are never taken.
+    document not taken gives none.  Every row counts for itself, also where ids are
+    NULL or repeated; NULL and empty texts have no words and are never taken.
     """
-    words = docs.select("doc_id", "source", F.regexp_count(whole(text), F.lit(WORD)).cast("long").alias("size"))
-    taken = (mix_sources(words, **options).where(F.col("taken") > 0)
-             .select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken")))
-    times = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    rows = docs.join(taken, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), times)))
-    words_left = F.col("_taken") - (F.col("_time") - 1) * F.col("_size")
+    # The rows travel as one column, so their names cannot clash with the mix's own.
+    sized = docs.select(
+        F.xxhash64("doc_id", text).alias("key"), "source", F.struct(*docs.columns).alias("doc"),
+        F.regexp_count(whole(text), F.lit(WORD)).cast("long").alias("size"))
+    taken = mix_sources(sized, doc_id="key", **options).where(F.col("taken") > 0)
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    rows = taken.select("doc", "size", "taken", F.explode(F.sequence(F.lit(1), times)).alias("time"))
+    words_left = F.col("taken") - (F.col("time") - 1) * F.col("size")
+    original = F.col("doc")[text]
     # Pieces of white space followed by a word.
-    pieces = F.split(F.col(text), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.when(words_left >= F.col("_size"), F.col(text)).otherwise(
+    pieces = F.split(original, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.when(words_left >= F.col("size"), original).otherwise(
         F.array_join(F.slice(pieces, F.lit(1), words_left.cast("int")), ""))
-    out = rows.withColumn(text, cut)
+    out = rows.select("doc.*", cut.alias("_cut")).withColumn(text, F.col("_cut"))
     if n_chars in docs.columns:
         out = out.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
     return out.select(*docs.columns)

@@ -11,7 +11,9 @@ over to unlisted hosts.
 Mined rules are matched through an inverted index: a rule is filed under its
 rarest token, a url looks up its own tokens, and only rules found there are
 compared in full.  Urls are reduced to their distinct token sets first, so a busy
-host costs one lookup per distinct set.
+host costs one lookup per distinct set.  The verdicts of the sets that more than a
+thousandth of all urls share, fewer than a thousand, are sent to every task; the
+others are joined by their tokens.
 """
 
 from __future__ import annotations
@@ -119,10 +121,17 @@ def url_filters(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, s
     judged = materialized(judged)
     mined = materialized(mine_rules(judged.where(F.col("_listed").isNotNull()), "_tokens", "_listed",
                                     min_support, min_confidence))
-    unlisted = judged.where(F.col("_listed").isNull()).select("_tokens").distinct()
-    found = match_rules(unlisted, mined, "_tokens")
-    return (judged.join(found, "_tokens", "left")
-            .select(*kept, "host", "path", "rule", F.coalesce("_listed", "mined", F.lit(default)).alias("verdict")))
+    listed, unlisted = (judged.where(c) for c in (F.col("_listed").isNotNull(), F.col("_listed").isNull()))
+    sets = unlisted.groupBy("_tokens").agg(F.count(F.lit(1)).alias("_n"))
+    found = materialized(sets.join(match_rules(sets, mined, "_tokens"), "_tokens", "left")
+                         .select("_tokens", F.coalesce("mined", F.lit(default)).alias("verdict"),
+                                 (1000 * F.col("_n") > judged.count()).alias("_common")))
+    common = F.broadcast(found.where("_common").drop("_common"))
+    columns = [*kept, "host", "path", "rule"]
+    return (listed.select(*columns, F.col("_listed").alias("verdict"))
+            .unionByName(unlisted.join(common, "_tokens").select(*columns, "verdict"))
+            .unionByName(unlisted.join(common, "_tokens", "left_anti").join(found.where(~F.col("_common")), "_tokens")
+                         .select(*columns, "verdict")))
 
 
 def url_filters_query(spark: SparkSession, folder: str) -> DataFrame:
