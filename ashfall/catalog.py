@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from ashfall.plans import deliveries, fire_reports, io_reports, join_reports, model, pair_reports, reading_reports
-from ashfall.plans import run, study
+from ashfall.plans import comparisons, deliveries, fire_reports, io_reports, join_reports, model, pair_reports
+from ashfall.plans import reading_reports, run, study
 
 JOBS = {
     "exposure_pairs": study.exposure_pairs_job,
@@ -37,6 +37,10 @@ JOBS = {
     "size_change_regression": pair_reports.size_change_regression_job,
     "approx_no2_quantiles": pair_reports.approx_no2_quantiles_job,
     "approx_distinct_sites_per_fire": pair_reports.approx_distinct_sites_per_fire_job,
+    "placebo_study": comparisons.placebo_study_job,
+    "near_far_change": comparisons.near_far_change_job,
+    "restated_findings": comparisons.restated_findings_job,
+    "fire_complex_exposure": comparisons.fire_complex_exposure_job,
     "clean_fires": fire_reports.clean_fires_job,
     "fire_quarantine": fire_reports.fire_quarantine_job,
     "monthly_fire_counts": fire_reports.monthly_fire_counts_job,
