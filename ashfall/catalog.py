@@ -37,6 +37,7 @@ JOBS = {
     "size_change_regression": pair_reports.size_change_regression_job,
     "approx_no2_quantiles": pair_reports.approx_no2_quantiles_job,
     "approx_distinct_sites_per_fire": pair_reports.approx_distinct_sites_per_fire_job,
+    "pollution_episodes": comparisons.pollution_episodes_job,
     "placebo_study": comparisons.placebo_study_job,
     "near_far_change": comparisons.near_far_change_job,
     "restated_findings": comparisons.restated_findings_job,

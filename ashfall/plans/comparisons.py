@@ -4,6 +4,7 @@ placebo_study          moves all fire dates: does the change stand out at the tr
 near_far_change        sets the change near a fire against that in the rest of its state
 restated_findings      shows what later deliveries of both files do to each fire's result
 fire_complex_exposure  treats fires that burn together as one
+pollution_episodes     starts from stretches of unhealthy air and looks for fires
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ashfall.config import StudyConfig
-from ashfall.functions import distance_band, great_circle_miles
+from ashfall.functions import distance_band, great_circle_miles, parse_short_date, present
 from ashfall.operators.clean import clean_fires, clean_readings, study_fires, study_readings
 from ashfall.operators.materialize import materialized
-from ashfall.operators.proximity import band_pairs
+from ashfall.operators.proximity import band_pairs, distinct_sites, near_points
 from ashfall.plans import deliveries
 from ashfall.plans import result_sql as _sql
 from ashfall.plans.common import DEFAULT, tables
@@ -150,8 +151,43 @@ def fire_complex_exposure(pairs: DataFrame, fires: DataFrame, complexes: DataFra
                         *[(mean(p, "post") - mean(p, "pre")).alias(f"{p}_change") for p in POLLUTANTS])
 
 
+def pollution_episodes(fires: DataFrame, readings: DataFrame, unhealthy: float = 100.0,
+                       cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Unbroken runs of days with an AQI above ``unhealthy`` per site, with the fires near in place and time.
+
+    A fire counts when it starts within the radius, from ``days_before`` days before the
+    first day to the last.  Sites and fires of any state take part.
+    """
+    worst = F.greatest(*[_number(f"{p}_aqi") for p in POLLUTANTS])
+    by_day = (readings.where(present(SITE[0]) & present(SITE[1]))
+              .select(*SITE, parse_short_date("local_date").alias("day"), worst.alias("aqi"))
+              .where(F.col("day").isNotNull() & (F.col("aqi") > unhealthy))
+              .groupBy(*SITE, "day").agg(F.max("aqi").alias("aqi")))
+    # One row per site and calendar day; days in a row lie equally far from their row numbers.
+    place = F.row_number().over(Window.partitionBy(*SITE).orderBy("day"))
+    episodes = materialized(
+        by_day.withColumn("_run", F.date_sub("day", place)).groupBy(*SITE, "_run")
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+             F.count(F.lit(1)).cast("int").alias("days"), F.max("aqi").alias("peak_aqi")).drop("_run"))
+    started = clean_fires(fires, cfg).where(F.col("start_date").isNotNull()).select("LATITUDE", "LONGITUDE", "start_date")
+    near = near_points(started, distinct_sites(episodes, *SITE), left_point=("LATITUDE", "LONGITUDE"), right_point=SITE,
+                       radius=cfg.radius_miles, earth_radius=cfg.earth_radius_miles, cell_degrees=cfg.cell_degrees)
+    starts = near.groupBy(*SITE, "start_date").agg(
+        F.count(F.lit(1)).alias("fires"), F.min("distance_miles").alias("nearest_miles"))
+    days = F.sequence(F.date_sub("first_day", cfg.days_before), F.col("last_day"))
+    causes = (episodes.select(*SITE, "first_day", F.explode(days).alias("start_date"))
+              .join(starts, [*SITE, "start_date"]).groupBy(*SITE, "first_day")
+              .agg(F.sum("fires").alias("fires"), F.min("nearest_miles").alias("nearest_miles")))
+    return (episodes.join(causes, [*SITE, "first_day"], "left").fillna(0, ["fires"])
+            .select(*SITE, "first_day", "last_day", "days", "peak_aqi", "fires", "nearest_miles"))
+
+
 # Job functions.
 
+def pollution_episodes_job(spark, folder):
+    return pollution_episodes(*tables(spark, folder, "fires", "readings"))
+
+
 def placebo_study_job(spark, folder):
     return placebo_study(*tables(spark, folder, "fires", "readings"))
 
@@ -204,6 +240,20 @@ c AS ({' UNION ALL '.join(
     f"{_change_sql(p, where='d >= 20')} AS far_change FROM p GROUP BY Fire_ID HAVING min(d) < 20" for p in POLLUTANTS)})
 SELECT *, near_change - far_change AS net_change FROM c"""
 
+_ANY_MILES = _sql.distance("c.LATITUDE", "c.LONGITUDE", "e.Final_Latitude", "e.Final_Longitude")
+POLLUTION_EPISODES_SQL = f"""WITH c AS ({_sql.CLEAN_FIRES.replace('{table}', 'fires')}),
+d AS (SELECT Final_Latitude, Final_Longitude, Date_Local AS day, max(greatest(
+    {', '.join(f'CASE WHEN NOT isnan({p}_aqi) THEN {p}_aqi END' for p in POLLUTANTS)})) AS aqi
+  FROM ({_sql.PARSED_READINGS.replace('{table}', 'readings')})
+  WHERE {_sql.present('Final_Latitude')} AND {_sql.present('Final_Longitude')} AND Date_Local IS NOT NULL
+  GROUP BY ALL HAVING aqi > 100),
+n AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY Final_Latitude, Final_Longitude ORDER BY day) AS INTEGER) AS run
+  FROM d),
+e AS (SELECT Final_Latitude, Final_Longitude, min(day) AS first_day, max(day) AS last_day,
+  CAST(count(*) AS INTEGER) AS days, max(aqi) AS peak_aqi FROM n GROUP BY Final_Latitude, Final_Longitude, run)
+SELECT e.*, count(c.Fire_ID) AS fires, min(CASE WHEN c.Fire_ID IS NOT NULL THEN {_ANY_MILES} END) AS nearest_miles
+FROM e LEFT JOIN c ON c.start_date BETWEEN e.first_day - 7 AND e.last_day AND {_ANY_MILES} < 20 GROUP BY ALL"""
+
 _PAIR = "SELECT DISTINCT Fire_ID, _c0, date_diff_fire_pollution AS o, co_aqi, no2_aqi, o3_aqi, so2_aqi"
 
 

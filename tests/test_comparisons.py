@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 CASES = [
     (comparisons.placebo_study_job, comparisons.PLACEBO_STUDY_SQL),
     (comparisons.near_far_change_job, comparisons.NEAR_FAR_CHANGE_SQL),
+    (comparisons.pollution_episodes_job, comparisons.POLLUTION_EPISODES_SQL),
     (comparisons.restated_findings_job, comparisons.RESTATED_FINDINGS_SQL),
 ]
 
