@@ -17,6 +17,8 @@ Everything is built from DataFrame functions within one row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,22 +133,23 @@ def written(cells: Column) -> Column:
         F.lpad(F.hex(c["cell"]), 2, "0"), F.lpad(F.hex(c["n"]), 6, "0"), F.lpad(F.hex(c["key"]), 16, "0")))), "")
 
 
-def next_halves(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """For every document the following one by descending id, the first after the last.
+def next_halves(docs: DataFrame, row: str, order: Sequence[Column], text: str) -> DataFrame:
+    """For every document the following one in ``order``, the first after the last.
 
-    Returns ``_id``, ``_head`` (as many of the next text's first code points as half
-    of the document's own length) and ``_next`` (the next text's digests).
+    ``row`` identifies a document; equal rows count as one.  Returns ``_row``,
+    ``_head`` (as many of the next text's first code points as half of the document's
+    own length) and ``_next`` (the next text's digests).
     """
-    lengths = docs.select(F.col(doc_id).alias("id"), F.floor(F.length(text) / 2).cast("int").alias("half"))
-    placed = number_rows(lengths.groupBy("id").agg(F.max("half").alias("half")), [], [F.col("id").desc()], "place",
-                         max_groups=1)
+    lengths = docs.select(F.col(row).alias("this"), F.floor(F.length(text) / 2).cast("int").alias("half"))
+    placed = number_rows(lengths.distinct(), [], order, "place", max_groups=1)
     last = F.broadcast(placed.agg(F.max("place").alias("last")))
     ahead = placed.join(last, F.lit(True)).select(
-        F.col("id").alias("for_id"), "half", (F.pmod("place", "last") + 1).alias("next_place"))
-    wanted = placed.select(F.col("id").alias("next_id"), "place").join(ahead, F.col("place") == F.col("next_place"))
-    return docs.join(wanted, F.col(doc_id) == F.col("next_id")).select(
-        F.col("for_id").alias("_id"), F.left(F.col(text), F.col("half")).alias("_head"),
-        paragraph_digests(F.col(text)).alias("_next"))
+        F.col("this").alias("for_row"), "half", (F.pmod("place", "last") + 1).alias("next_place"))
+    wanted = placed.select(F.col("this").alias("next_row"), "place").join(ahead, F.col("place") == F.col("next_place"))
+    return (docs.join(wanted, F.col(row) == F.col("next_row"))
+            .select(F.col("for_row").alias("_row"), F.left(F.col(text), F.col("half")).alias("_head"),
+                    paragraph_digests(F.col(text)).alias("_next"))
+            .dropDuplicates(["_row"]))
 
 
 def paragraph_sketch_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,12 +157,17 @@ def paragraph_sketch_query(spark: SparkSession, folder: str) -> DataFrame:
 
     In the edited version the second half is replaced by the beginning of the next
     document.  ``near_edited`` and ``near_next`` say how much of the fingerprint
-    the edited version and the next document share.
+    the edited version and the next document share.  Documents follow each other by
+    descending id, those without an id last, and different texts under one id by
+    their hashes.  Repeated rows stay, each with the same result.
     """
-    docs = read_documents(spark, folder).select("doc_id", whole("text").alias("text"))
+    text = whole("text")
+    docs = read_documents(spark, folder).select(
+        "doc_id", text.alias("text"), F.struct("doc_id", F.xxhash64(text).alias("text")).alias("row"))
+    order = [F.col("this.doc_id").desc_nulls_last(), F.col("this.text")]
     n = F.length("text")
     kept = F.left(F.col("text"), (n - F.floor(n / 2)).cast("int"))
-    edited = (docs.join(next_halves(docs, "doc_id", "text"), F.col("doc_id") == F.col("_id"))
+    edited = (docs.join(next_halves(docs, "row", order, "text"), F.col("row") == F.col("_row"))
               .select("doc_id", n.cast("long").alias("n_chars"), F.concat(kept, "_head").alias("edited"),
                       paragraph_digests(F.col("text")).alias("own"), F.col("_next").alias("next"))
               .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "next",

@@ -212,6 +212,15 @@ def test_edited_versions(spark, rows, tmp_path):
         assert (found[i]["near_edited"] == 1) == (set(text.split("\n")) == set(edited.split("\n")))
 
 
+def test_every_row_gets_an_edited_version(spark, tmp_path):
+    texts = [(None, "a b"), (None, "c d e"), (5, "one\ntwo"), (5, "one\ntwo"), (5, "other"), (7, None), (7, None), (9, "last")]
+    spark.createDataFrame([(i, t, None, None, 0) for i, t in texts], SCHEMA).write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = paragraph_sketch.paragraph_sketch_query(spark, str(tmp_path)).collect()
+    assert Counter((r["doc_id"], r["n_chars"]) for r in found) == Counter((i, len(t or "")) for i, t in texts)
+    assert len(set(found)) == 6
+
+
 def test_pseudonyms(spark):
     texts = {
         "card 4111111111111111 and 4111 1111 1111 1111.": r"card (4\d{15}) and 4\d{3} \d{4} \d{4} \d{4}\.",
