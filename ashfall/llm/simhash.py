@@ -10,9 +10,12 @@ are dropped with all that lies below them.
 The trie is spread over tasks by its first 16 levels.  Two fingerprints that
 differ in at most three bits agree in at least one of their four 16-bit blocks, so
 each fingerprint is entered four times, turned so that another block comes first,
-and only nodes with equal first blocks need to be joined.  A block value that very
-many fingerprints share is divided further into tiles, each holding two parts of
-them.  Tasks return one link per fingerprint, never all pairs of a group.
+and only nodes with equal first blocks need to be joined.  Where very many
+fingerprints share a block value, the same is done once more with the other 48 bits,
+in four parts of 12, so in large tables the nodes lie 28 levels deep.  What is
+crowded even there, a mass of nearly equal fingerprints, is divided into tiles, each
+holding two parts of it.  Tasks return one link per fingerprint, never all pairs of a
+group.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from ashfall.operators.components import connected_components
 from ashfall.operators.materialize import materialized
 
 BLOCK = 16
+REST = 64 - BLOCK
 TURNS = 64 // BLOCK
 SEED = 42
 # Shingles turned into bits at a time, and node pairs descended at a time.
@@ -124,6 +128,43 @@ def trie_self_join(codes: np.ndarray, groups: np.ndarray, max_bits: int) -> np.n
     return labels
 
 
+def turned(code: Column, width: int, by: int) -> Column:
+    """``code`` with its last ``width`` bits moved ``by`` places to the left, in a circle."""
+    if not by:
+        return code
+    mask = -1 if width == 64 else (1 << width) - 1
+    low = code.bitwiseAND(F.lit(mask))
+    return (code.bitwiseAND(F.lit(~mask)).bitwiseOR(F.shiftleft(low, by).bitwiseAND(F.lit(mask)))
+            .bitwiseOR(F.shiftrightunsigned(low, width - by)))
+
+
+def enter(codes: DataFrame, node_rows: int) -> DataFrame:
+    """The codes at every trie node where they are to be joined: ``original``, the
+    turned ``code``, and ``turn``, ``inner`` and ``node``, which name the node.
+
+    A node holds the codes with one value of a block.  One with more than
+    ``node_rows`` codes is replaced by the nodes below it that also agree in one of
+    the four parts of the other bits.
+    """
+    turns = F.explode(F.array(*[
+        F.struct(F.lit(t).alias("turn"), turned(F.col("original"), 64, BLOCK * t).alias("code"))
+        for t in range(TURNS)]))
+    blocks = (codes.select("original", turns.alias("_e")).select("original", "_e.*")
+              .withColumn("block", F.shiftright("code", REST)))
+    # At most 4 x 65,536 block values.
+    full = (blocks.groupBy("turn", "block").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > node_rows)
+            .select("turn", "block", F.lit(True).alias("full")))
+    part = REST // TURNS
+    below = F.array(*[
+        F.struct(F.lit(t).alias("inner"), turned(F.col("code"), REST, part * t).alias("code"),
+                 F.shiftright(turned(F.col("code"), REST, part * t), REST - part).alias("node"))
+        for t in range(TURNS)])
+    itself = F.array(F.struct(F.lit(0).alias("inner"), F.col("code"), F.shiftleft("block", part).alias("node")))
+    return (blocks.join(F.broadcast(full), ["turn", "block"], "left")
+            .select("original", "turn", F.explode(F.when(F.col("full"), below).otherwise(itself)).alias("_e"))
+            .select("original", "turn", "_e.*"))
+
+
 def near_links(codes: DataFrame, code: str, max_bits: int = 3, tile_rows: int = 8192) -> DataFrame:
     """Links (u, v) that connect every two distinct codes within ``max_bits`` bits.
 
@@ -132,22 +173,16 @@ def near_links(codes: DataFrame, code: str, max_bits: int = 3, tile_rows: int =
     """
     if not 0 <= max_bits < TURNS:
         raise ValueError(f"max_bits must be below {TURNS}")
-    c = F.col(code)
-    turned = F.explode(F.array(*[
-        F.struct(F.lit(t).alias("turn"),
-                 (F.shiftleft(c, BLOCK * t).bitwiseOR(F.shiftrightunsigned(c, 64 - BLOCK * t)) if t else c).alias("code"))
-        for t in range(TURNS)]))
-    entered = codes.select(turned.alias("_e")).select("_e.turn", "_e.code").withColumn(
-        "block", F.shiftright("code", 64 - BLOCK))
-    # At most (rows / tile_rows) block values are this frequent.
-    hot = (entered.groupBy("turn", "block").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > tile_rows)
-           .select("turn", "block", F.ceil(2 * F.col("n") / tile_rows).alias("parts")))
+    entered = enter(codes.select(F.col(code).alias("original")), tile_rows)
+    node = ["turn", "inner", "node"]
+    crowded = (entered.groupBy(*node).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > tile_rows)
+               .select(*node, F.ceil(2 * F.col("n") / tile_rows).alias("parts")))
     parts = F.coalesce("parts", F.lit(1))
     part = F.pmod(F.xxhash64("code"), parts)
     tiles = F.explode(F.transform(F.sequence(F.lit(0), parts - 1),
                                   lambda other: F.least(part, other) * parts + F.greatest(part, other)))
-    tiled = (entered.join(F.broadcast(hot), ["turn", "block"], "left")
-             .select("turn", "block", "code", tiles.alias("tile")))
+    group = [*node, "tile"]
+    tiled = entered.join(crowded, node, "left").select("original", "code", *node, tiles.alias("tile"))
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
@@ -156,7 +191,7 @@ def near_links(codes: DataFrame, code: str, max_bits: int = 3, tile_rows: int =
             if sum(map(len, waiting)) < CHUNK:
                 continue
             rows = pd.concat(waiting)
-            key = rows[["turn", "block", "tile"]].to_numpy()
+            key = rows[group].to_numpy()
             last = int((key == key[-1]).all(axis=1).argmax())  # the last group may go on
             waiting = [rows.iloc[last:]]
             if last:
@@ -166,20 +201,15 @@ def near_links(codes: DataFrame, code: str, max_bits: int = 3, tile_rows: int =
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         own = rows["code"].to_numpy().view(np.uint64)
-        key = rows[["turn", "block", "tile"]].to_numpy()
+        key = rows[group].to_numpy()
         bounds = np.concatenate(([0], np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1, [len(rows)]))
-        # Within a block all codes have the same sign, so they are sorted as unsigned numbers too.
+        # Within a node all codes have the same sign, so they are sorted as unsigned numbers too.
         labels = trie_self_join(own, bounds, max_bits)
         linked = np.flatnonzero(labels != np.arange(len(own)))
-        back = (BLOCK * rows["turn"].to_numpy()[linked]).astype(np.uint64)
-
-        def turned_back(x: np.ndarray) -> np.ndarray:
-            return np.where(back > 0, (x >> back) | (x << ((np.uint64(64) - back) % np.uint64(64))), x).view(np.int64)
-
-        return pd.DataFrame({"u": turned_back(own[linked]), "v": turned_back(own[labels[linked]])})
+        original = rows["original"].to_numpy()
+        return pd.DataFrame({"u": original[linked], "v": original[labels[linked]]})
 
-    return (tiled.repartition("turn", "block", "tile").sortWithinPartitions("turn", "block", "tile", "code")
-            .mapInPandas(join, "u long, v long"))
+    return tiled.repartition(*group).sortWithinPartitions(*group, "code").mapInPandas(join, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3,

@@ -120,7 +120,7 @@ def test_source_mix(docs, rows, none):
     assert abs(sum(len(WORD.findall(r["text"])) for r in taken) - 1.5 * sum(sizes.values())) < 20
 
 
-@pytest.mark.parametrize("tile_rows", [8192, 64])
+@pytest.mark.parametrize("tile_rows", [8192, 64, 4])
 def test_near_links_match_all_pairs(spark, tile_rows):
     rng = random.Random(1)
     codes = {rng.getrandbits(64) for _ in range(300)}
