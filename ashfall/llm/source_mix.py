@@ -7,7 +7,9 @@ target is then taken as whole repetitions of all its documents plus a seeded
 sample for the fraction left over.
 
 The sample draws documents in a seeded random order until the words add up, so
-the words taken match the target.  A source is divided into parts of about
+the words taken match the target.  Every document in the mix is there whole: only a
+further repetition of one may end early, and where documents are not repeated, the
+last one drawn is chosen by its size to come nearest to the target.  A source is divided into parts of about
 ``part_rows`` documents by a hash of the document id and every part gives its
 own share, so no task holds a whole source.  Everything is a DataFrame
 function, and a rerun takes the same words.
@@ -55,9 +57,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), sha
 
     Sources in code-point order, NULL last, get the repeating ``weights``; the
     mix holds ``share`` times all words.  ``taken`` is the number of words the
-    mix takes from a document, repetitions counted: whole multiples of its size
-    except for one document per part, of which only the beginning is taken.  A
-    source without words has target 0.  An empty table gives an empty result.
+    mix takes from a document, repetitions counted: whole multiples of its size,
+    except that one document per part of a repeated source ends its last repetition
+    early.  A source without words has target 0.  An empty table gives an empty result.
     Columns of the three added names in ``docs`` are replaced.
     """
     docs = materialized(docs.drop("source_size", "target", "taken"))
@@ -79,11 +81,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), sha
              .withColumn("_drawn", drawn)
              .withColumn("_part", F.pmod(F.xxhash64(F.lit(seed + 1), F.col(doc_id)), parts)))
     part = Window.partitionBy("_source", "_part")
-    until = F.sum(size).over(part.orderBy("_drawn", doc_id, size).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    order = part.orderBy("_drawn", doc_id, size)
+    until = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     quota = F.round(F.col("_rest") * F.sum(size).over(part))
+    # Sizes are never negative, so the documents that fit are the first ones of a part.
+    fits = F.col("_until") <= F.col("_quota")
+    sums = F.struct(F.count(F.when(fits, 1)).over(part).alias("n"),
+                    (F.col("_quota") - F.coalesce(F.max(F.when(fits, F.col("_until"))).over(part), F.lit(0))).alias("missing"),
+                    (F.min(F.when(~fits, F.col("_until"))).over(part) - F.col("_quota")).alias("over"))
+    # One more document is taken, or the next one in exchange for one of the first.
+    gap = F.abs(F.col(size) - F.when(fits, F.col("_sums.over")).otherwise(F.col("_sums.missing")))
+    best = F.min(F.when(gap < F.col("_sums.missing"), F.struct(gap.alias("gap"), "_place"))).over(part)["_place"]
+    first = F.col("_place") <= F.col("_sums.n") + F.coalesce(F.col("_best") <= F.col("_sums.n"), F.lit(False)).cast("int")
+    chosen = first != F.coalesce(F.col("_place") == F.col("_best"), F.lit(False))
     before = F.col("_until") - F.col(size)
-    extra = F.least(F.greatest(F.col("_quota") - before, F.lit(0)), F.col(size))
-    return (dealt.withColumn("_until", until).withColumn("_quota", quota)
+    begun = F.least(F.greatest(F.col("_quota") - before, F.lit(0)), F.col(size))
+    extra = F.when(F.col("_whole") > 0, begun).when(chosen, F.col(size)).otherwise(0)
+    return (dealt.withColumn("_until", until).withColumn("_place", F.row_number().over(order))
+            .withColumn("_quota", quota).withColumn("_sums", sums).withColumn("_best", best)
             .withColumn("taken", (F.col("_whole") * F.col(size) + extra).cast("long"))
             .select(*docs.columns, "source_size", "target", "taken"))
 
@@ -91,10 +106,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), sha
 def take_mix(docs: DataFrame, text: str = "text", n_chars: str = "n_chars", **options) -> DataFrame:
     """``docs`` as the mix takes them, with the options of ``mix_sources``.
 
-    A document taken k times gives k rows; one taken in part gives a row with the
-    beginning of its text, white space kept, and its length in ``n_chars``.  A
-    document not taken gives none.  Every row counts for itself, also where ids are
-    NULL or repeated; NULL and empty texts have no words and are never taken.
+    A document taken k times gives k rows, the first with its whole text; a last
+    repetition that ends early has the beginning of the text, white space kept, and
+    its length in ``n_chars``.  A document not taken gives none.  Every row counts
+    for itself, also where ids are NULL or repeated; NULL and empty texts have no
+    words and are never taken.
     """
     # The rows travel as one column, so their names cannot clash with the mix's own.
     sized = docs.select(
