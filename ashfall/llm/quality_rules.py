@@ -28,12 +28,13 @@ WINDOW = 5
 COUNTS = ("word_chars", "n_words", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 # Measure -> least distance between the median and a limit, so that groups of
-# nearly identical documents do not drop harmless deviations.
+# nearly identical documents do not drop harmless deviations.  That of repeated
+# words is below the base rule's 20%, or the group's own limit would never count.
 MEASURES: Mapping[str, float] = {
     "chars_per_word": 3.0,
     "symbols_per_char": 0.1,
     "repeated_lines": 0.3,
-    "repeated_words": 0.2,
+    "repeated_words": 0.1,
 }
 
 

@@ -87,6 +87,16 @@ def test_quality_limits_follow_the_group(spark):
         not r["base_failed"] for i, r in found.items() if i != 999)
 
 
+def test_quality_limit_on_repeated_words_follows_the_group(spark):
+    rng = random.Random(12)
+    ordinary = [(i, some_text(rng, "en", 100).replace("\n", ""), "en", "a", 0) for i in range(300)]
+    words = ordinary[0][1].split()
+    stray = (999, " ".join(words[:92] + words[:8]), "en", "a", 0)
+    found = by_id(quality_rules.quality_rules(spark.createDataFrame([*ordinary, stray], SCHEMA)))
+    assert found[999]["n_repeat_words"] == 16 and not found[999]["base_failed"] and not found[999]["kept"]
+    assert all(r["kept"] for i, r in found.items() if i != 999)
+
+
 def test_source_mix(docs, rows, none):
     sized = docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD.pattern)).cast("long").alias("size"))
     sized = sized.fillna(0, ["size"])
