@@ -6,8 +6,9 @@ inference: a prefix tree of the values' character classes is reduced to a
 probabilistic automaton by merging states of equal depth whose frequencies are
 statistically compatible (Ron, Singer and Tishby, "On the Learnability and Usage of
 Acyclic Probabilistic Finite Automata", 1995).  One automaton is built per kind.
-Every long string outside the known matches is then scored: it is reported when a
-credential format is ``min_ratio`` times more likely to produce it than characters
+Every long string outside the known matches is then scored, whole and in the parts
+that ``=``, ``/`` and ``.`` make of it: the best parts are reported when a credential
+format is ``min_ratio`` times more likely to produce it than characters
 drawn one by one, as often as all texts hold them, are.
 
 Texts are read once.  Training uses at most ``sample`` values per kind, those with
@@ -36,6 +37,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG_STRING = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+LEAST_LENGTH = 12
+SEPARATORS = "=/."
 # Strings beyond this length are scored, but not used to learn from.
 TRAIN_LENGTH = 200
 
@@ -158,16 +161,36 @@ class Automaton:
                                  for s, n in counts[state].items()}
             waiting += children[state].values()
 
-    def score(self, value: str) -> float:
-        """Log likelihood of ``value``; minus infinity for one the automaton cannot produce."""
-        state, total = 0, 0.0
-        for symbol in [*value.translate(CLASSES), ""]:
-            step = self.steps.get(state, {}).get(symbol)
-            if step is None:
-                return -math.inf
-            total += step[1]
-            state = step[0]
-        return total
+    def parts(self, value: str, chances: dict[str, float], least: float) -> list[tuple[float, int, int]]:
+        """(log ratio, start, end) of the parts of ``value`` that are at least ``least`` likelier here than by ``chances``.
+
+        A part starts at the beginning or after a separator, and ends before one, at
+        the end or before the punctuation that ends the string.
+        """
+        classes, found = value.translate(CLASSES), []
+        breaks = [i for i, c in enumerate(value) if c in SEPARATORS]
+        ends = {*breaks, len(value), len(value.rstrip("+/_.=-"))}
+        for start in (0, *(i + 1 for i in breaks)):
+            state, ratio = 0, 0.0
+            for at in range(start, len(value) + 1):
+                steps = self.steps.get(state, {})
+                if at in ends and at - start >= LEAST_LENGTH and "" in steps and ratio + steps[""][1] >= least:
+                    found.append((ratio + steps[""][1], start, at))
+                step = steps.get(classes[at]) if at < len(value) else None
+                if step is None:
+                    break
+                state, ratio = step[0], ratio + step[1] - chances[classes[at]]
+        return found
+
+
+def likely_parts(value: str, formats: list[Automaton], chances: dict[str, float], least: float) -> list[tuple[int, int]]:
+    """(start, end) of the parts that look like credentials, the best of those that overlap, in order."""
+    chosen: list[tuple[int, int]] = []
+    for _, start, end in sorted((p for a in formats for p in a.parts(value, chances, least)),
+                                key=lambda p: (-p[0], p[1], p[2])):
+        if all(end <= s or e <= start for s, e in chosen):
+            chosen.append((start, end))
+    return sorted(chosen)
 
 
 def infer_formats(scanned: DataFrame, doc_id: str, sample: int = 3000) -> tuple[list[Automaton], dict[str, float]]:
@@ -198,21 +221,19 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sa
     formats, chances = infer_formats(scanned, doc_id, sample)
     least = math.log(min_ratio)
 
-    @F.pandas_udf("array<int>")
-    def unusual(strings: pd.Series) -> pd.Series:
-        def secret(s: str) -> bool:
-            best = max((a.score(s) for a in formats), default=-math.inf)
-            return best > -math.inf and best - sum(chances[c] for c in s.translate(CLASSES)) >= least
-        return pd.Series([[k for k, s in enumerate(found) if secret(s)] for found in strings])
+    @F.pandas_udf("array<struct<start:int,end:int>>")
+    def unusual(places: pd.Series, strings: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": int(at) + start, "end": int(at) + end} for at, s in zip(row, found)
+                           for start, end in likely_parts(s, formats, chances, least)]
+                          for row, found in zip(places, strings)], dtype=object)
 
     known = F.transform(
         F.arrays_zip("kinds", "starts", "ends"),
         lambda x: F.struct(x["starts"].alias("start"), x["kinds"].alias("kind"), x["ends"].alias("end")))
-    inferred = F.transform("_more", lambda k: F.struct(
-        F.get("at", k).alias("start"), F.lit(len(KINDS)).alias("kind"),
-        (F.get("at", k) + F.length(F.get("strings", k))).alias("end")))
+    inferred = F.transform("_more", lambda x: F.struct(
+        x["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), x["end"].alias("end")))
     names = F.array(*[F.lit(k) for k in (*KINDS, INFERRED)])
-    return scanned.withColumn("_more", unusual("strings")).select(doc_id, F.transform(
+    return scanned.withColumn("_more", unusual("at", "strings")).select(doc_id, F.transform(
         F.sort_array(F.concat(known, inferred)),
         lambda x: F.struct(F.get(names, x["kind"]).alias("kind"), x["start"].alias("start"), x["end"].alias("end")),
     ).alias("found"))

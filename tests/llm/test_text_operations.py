@@ -301,6 +301,22 @@ def test_secrets(spark, none):
     assert secret_scan.find_secrets(none).count() == 0
 
 
+def test_secrets_inside_longer_strings(spark):
+    # The keys are made up for the test.
+    rng = random.Random(10)
+
+    def key():
+        return "zq_" + "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZ0123456789", k=30))
+    texts = [f"{some_text(rng)} api_key = '{key()}' {some_text(rng)}" for _ in range(300)]
+    forms = ["client_auth={}", "see http://a.example.org/x?key={}&y=1", "it is {}.", "path/{}/end"]
+    hidden = [(form, key()) for form in forms for _ in range(10)]
+    data = list(enumerate([*texts, *(form.format(k) for form, k in hidden)]))
+    found = by_id(secret_scan.find_secrets(spark.createDataFrame(data, "doc_id long, text string")))
+    exact = [[(x["start"], x["end"]) for x in found[300 + i]["found"]] == [(form.index("{"), form.index("{") + len(k))]
+             for i, (form, k) in enumerate(hidden)]
+    assert sum(exact) >= 36
+
+
 def test_pieces_match_the_library(spark, docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
