@@ -21,6 +21,7 @@ from ashfall.llm.common import read_documents
 PROFILE = 300
 UNKNOWN = "und"
 CHAR_BITS = 20
+SHORT = 20
 
 
 @cache
@@ -52,6 +53,18 @@ def ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return grams[np.lexsort((grams, -counts))[:PROFILE]]
 
 
+def labelled_sample(docs: DataFrame, text: str, lang: str, doc_id: str, docs_per_language: int,
+                    max_languages: int) -> DataFrame:
+    """``lang`` and ``text`` of about so many documents of each of the most frequent languages."""
+    known = docs.where(F.col(lang).isNotNull())
+    frequent = (known.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
+                .orderBy(F.desc("_n"), "_lang").limit(max_languages))
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1 << 40)) / (1 << 40)
+    return (known.join(F.broadcast(frequent), F.col(lang) == F.col("_lang"))
+            .where(drawn * F.col("_n") < docs_per_language)
+            .select(F.col(lang).alias("lang"), F.col(text).alias("text")))
+
+
 def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
                    docs_per_language: int = 1000, max_languages: int = 1000) -> dict[str, list[int]]:
     """The profile of every language in ``lang``.
@@ -60,13 +73,7 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", doc_
     ``max_languages`` most frequent languages, chosen by a hash of their id, so what
     the driver receives is bounded.  Rows without a language are not used.
     """
-    known = docs.where(F.col(lang).isNotNull())
-    frequent = (known.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
-                .orderBy(F.desc("_n"), "_lang").limit(max_languages))
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1 << 40)) / (1 << 40)
-    sample = (known.join(F.broadcast(frequent), F.col(lang) == F.col("_lang"))
-              .where(drawn * F.col("_n") < docs_per_language)
-              .select(F.col(lang).alias("lang"), F.col(text).alias("text")))
+    sample = labelled_sample(docs, text, lang, doc_id, docs_per_language, max_languages)
 
     def count(batches):
         for rows in batches:
@@ -118,6 +125,19 @@ def identify(text: Column, profiles: dict[str, list[int]]) -> Column:
     return nearest(text)
 
 
+def least_score(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text", lang: str = "lang",
+                doc_id: str = "doc_id", docs_per_language: int = 1000, max_languages: int = 1000) -> float:
+    """The score below which a text is in none of the languages of ``profiles``.
+
+    Short texts score lower than long ones, so it is half of what 99% of the first
+    ``SHORT`` characters of labelled documents reach.  0 without labelled documents.
+    """
+    sample = labelled_sample(docs, text, lang, doc_id, docs_per_language, max_languages)
+    found = sample.select(identify(F.left("text", F.lit(SHORT)), profiles).alias("found")).where(F.col("found.lang") != UNKNOWN)
+    (low,) = found.agg(F.percentile_approx("found.score", 0.01)).first()
+    return (low or 0.0) / 2
+
+
 def language_id_query(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document.
 

@@ -54,6 +54,14 @@ def test_stages(spark, rows):
     assert encoded.count() == docs.count() and "pieces" in encoded.columns
 
 
+def test_texts_in_other_languages_are_left_out(spark, rows):
+    other = [(900, "Быстрая лиса прыгает через ленивую собаку", None, "a", 41), (901, "今天天气很好我们去公园散步", None, "a", 13)]
+    short = [(902, "the house", None, "a", 9), (903, "nicht über wasser", None, "a", 17)]
+    docs = spark.createDataFrame([*rows, *other, *short], SCHEMA)
+    kept = {r["doc_id"] for r in corpus_pipeline.recognised_language(spark, docs, "").collect()}
+    assert {902, 903} <= kept and not {900, 901} & kept
+
+
 def test_pipeline_runs_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(os.path.join(tmp_path, "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
