@@ -1,7 +1,7 @@
 """Document fingerprints that tell which paragraphs two versions differ in.
 
 A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011)
-of the document's distinct paragraphs, its lines: every paragraph's digest is added
+of the document's distinct paragraphs, its lines and parts of long ones: every paragraph's digest is added
 to three cells, and a cell keeps the number of digests in it and their exclusive-or.
 Subtracting two sketches cancels what the versions share.  What is left is peeled:
 a cell that holds a single digest gives it away, taking it out of its other cells
@@ -19,15 +19,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ashfall.llm.common import let, read_documents, whole
-from ashfall.operators.ranking import number_rows
+from ashfall.operators.materialize import materialized
 
-SIZES = (48, 768, 12_288, 196_608)
+# A paragraph ends with its line, or after a sentence if the next one begins with A to E.  The text
+# itself decides where it is cut, so an edit leaves all other paragraphs as they are.
+PARAGRAPH_END = r"\n|(?<=[.!?])\x20(?=[A-E])"
+SIZES = (96, 768, 12_288, 196_608)
 CHECK_BITS = 24
 PEELINGS = 40
+BATCH = 32
 CELLS = "array<struct<cell:int,n:int,key:bigint>>"
 
 
@@ -41,8 +45,8 @@ def _single(cell: Column) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct lines of a text; an empty text has one empty line."""
-    return F.array_distinct(F.transform(F.split(text, "\n"), lambda p: _digest(F.xxhash64(p))))
+    """Digests of the distinct paragraphs of a text; an empty text has one empty paragraph."""
+    return F.array_distinct(F.transform(F.split(text, PARAGRAPH_END), lambda p: _digest(F.xxhash64(p))))
 
 
 def _entries(digests: Column, size: int, sign: Column | int = 1) -> Column:
@@ -55,20 +59,29 @@ def _entries(digests: Column, size: int, sign: Column | int = 1) -> Column:
 
 
 def _combined(entries: Column) -> Column:
-    """One entry per cell, without the cells that cancel out."""
-    start = F.struct(F.array().cast(CELLS).alias("done"),
+    """One entry per cell, without the cells that cancel out.
+
+    Finished cells are put aside in batches: adding each to one array would copy all before it.
+    """
+    start = F.struct(F.array().cast(f"array<{CELLS}>").alias("done"), F.array().cast(CELLS).alias("batch"),
                      F.lit(None).cast("struct<cell:int,n:int,key:bigint>").alias("open"))
 
     def add(state: Column, e: Column) -> Column:
-        last = state["open"]
+        last, batch = state["open"], state["batch"]
         joined = F.struct(e["cell"].alias("cell"), (last["n"] + e["n"]).alias("n"),
                           last["key"].bitwiseXOR(e["key"]).alias("key"))
-        same = F.coalesce(last["cell"] == e["cell"], F.lit(False))
-        return F.struct(F.when(same, state["done"]).otherwise(F.concat(state["done"], F.array(last))).alias("done"),
-                        F.when(same, joined).otherwise(e).alias("open"))
+        gone = last.isNull() | ((last["n"] == 0) & (last["key"] == 0))
+
+        def state_of(done: Column, batch: Column, open_: Column) -> Column:
+            return F.struct(done.alias("done"), batch.alias("batch"), open_.alias("open"))
+
+        return (F.when(last["cell"] == e["cell"], state_of(state["done"], batch, joined))
+                .when(gone, state_of(state["done"], batch, e))
+                .when(F.size(batch) >= BATCH, state_of(F.concat(state["done"], F.array(batch)), F.array(last), e))
+                .otherwise(state_of(state["done"], F.concat(batch, F.array(last)), e)))
 
-    merged = F.aggregate(F.sort_array(entries), start, add, lambda s: F.concat(s["done"], F.array(s["open"])))
-    return F.filter(merged, lambda c: (c["n"] != 0) | (c["key"] != 0))
+    return F.aggregate(F.sort_array(entries), start, add, lambda s: F.concat(
+        F.flatten(s["done"]), s["batch"], F.filter(F.array(s["open"]), lambda c: (c["n"] != 0) | (c["key"] != 0))))
 
 
 def sketch(digests: Column, size: int = SIZES[0]) -> Column:
@@ -133,23 +146,42 @@ def written(cells: Column) -> Column:
         F.lpad(F.hex(c["cell"]), 2, "0"), F.lpad(F.hex(c["n"]), 6, "0"), F.lpad(F.hex(c["key"]), 16, "0")))), "")
 
 
-def next_halves(docs: DataFrame, row: str, order: Sequence[Column], text: str) -> DataFrame:
-    """For every document the following one in ``order``, the first after the last.
+def with_next(docs: DataFrame, order: Sequence[Column], values: Sequence[str], parts: int | None = None) -> DataFrame:
+    """``docs`` with ``next``, the ``values`` of the row before it in ``order``, and of the last row for the first.
 
-    ``row`` identifies a document; equal rows count as one.  Returns ``_row``,
-    ``_head`` (as many of the next text's first code points as half of the document's
-    own length) and ``_next`` (the next text's digests).
+    Equal rows in ``order`` count as one.  The rows are divided into ranges of about
+    equal size, so that a row's neighbour lies in its own range; only the last row of
+    each range is also sent to the following one.
     """
-    lengths = docs.select(F.col(row).alias("this"), F.floor(F.length(text) / 2).cast("int").alias("half"))
-    placed = number_rows(lengths.distinct(), [], order, "place", max_groups=1)
-    last = F.broadcast(placed.agg(F.max("place").alias("last")))
-    ahead = placed.join(last, F.lit(True)).select(
-        F.col("this").alias("for_row"), "half", (F.pmod("place", "last") + 1).alias("next_place"))
-    wanted = placed.select(F.col("this").alias("next_row"), "place").join(ahead, F.col("place") == F.col("next_place"))
-    return (docs.join(wanted, F.col(row) == F.col("next_row"))
-            .select(F.col("for_row").alias("_row"), F.left(F.col(text), F.col("half")).alias("_head"),
-                    paragraph_digests(F.col(text)).alias("_next"))
-            .dropDuplicates(["_row"]))
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = (docs.select(key.alias("key")).repartitionByRange(parts, "key").groupBy(F.spark_partition_id())
+              .agg(F.max("key").alias("last")).agg(F.sort_array(F.collect_list("last")).alias("lasts")))
+    ranges = F.broadcast(materialized(ranges, "ranges"))
+    halvings = F.sequence(F.lit(1), F.lit(parts.bit_length()))
+
+    def narrowed(found: Column, _: Column) -> Column:
+        middle = F.floor((found["low"] + found["high"]) / 2).cast("int")
+        above = F.get(F.col("lasts"), middle) < F.col("key")
+        return F.when(found["low"] >= found["high"], found).otherwise(F.struct(
+            F.when(above, middle + 1).otherwise(found["low"]).alias("low"),
+            F.when(above, found["high"]).otherwise(middle).alias("high")))
+
+    whole_range = F.struct(F.lit(0).alias("low"), (F.size("lasts") - 1).alias("high"))
+    row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    placed = docs.select(row, key.alias("key")).join(ranges, F.lit(True)).select(
+        "row", "key", F.aggregate(halvings, whole_range, narrowed, lambda found: found["low"]).alias("range"),
+        F.get("lasts", F.col("range")).alias("last"), F.size("lasts").alias("ranges"))
+    own = placed.select("row", "key", "range", F.lit(True).alias("own"))
+    sent = placed.where(F.col("key") == F.col("last")).select(
+        "row", "key", F.pmod(F.col("range") + 1, "ranges").alias("range"), F.lit(False).alias("own"))
+    ordered = Window.partitionBy("range").orderBy("own", "key")
+    wanted = F.struct(*[F.col("row")[v].alias(v) for v in values]).alias("of")
+    before = F.lag(F.struct("own", "key", wanted)).over(ordered)
+    first = ~F.col("before.own") | (F.col("before.key") != F.col("key"))
+    return (own.unionByName(sent).withColumn("before", before)
+            .withColumn("next", F.last(F.when(first, F.col("before.of")), ignorenulls=True).over(ordered))
+            .where("own").select("row.*", "next"))
 
 
 def paragraph_sketch_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,17 +193,16 @@ def paragraph_sketch_query(spark: SparkSession, folder: str) -> DataFrame:
     descending id, those without an id last, and different texts under one id by
     their hashes.  Repeated rows stay, each with the same result.
     """
-    text = whole("text")
-    docs = read_documents(spark, folder).select(
-        "doc_id", text.alias("text"), F.struct("doc_id", F.xxhash64(text).alias("text")).alias("row"))
-    order = [F.col("this.doc_id").desc_nulls_last(), F.col("this.text")]
+    docs = read_documents(spark, folder).select("doc_id", whole("text").alias("text"))
+    docs = docs.withColumn("own", paragraph_digests(F.col("text")))
+    followed = with_next(docs, [F.col("doc_id"), F.bitwise_not(F.xxhash64("text"))], ["text", "own"])
     n = F.length("text")
-    kept = F.left(F.col("text"), (n - F.floor(n / 2)).cast("int"))
-    edited = (docs.join(next_halves(docs, "row", order, "text"), F.col("row") == F.col("_row"))
-              .select("doc_id", n.cast("long").alias("n_chars"), F.concat(kept, "_head").alias("edited"),
-                      paragraph_digests(F.col("text")).alias("own"), F.col("_next").alias("next"))
-              .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "next",
-                      paragraph_digests(F.col("edited")).alias("other")))
+    half = F.floor(n / 2).cast("int")
+    edited = followed.select(
+        "doc_id", n.cast("long").alias("n_chars"), "own", F.col("next.own").alias("next"),
+        F.concat(F.left(F.col("text"), n - half), F.left(F.col("next.text"), half)).alias("edited"))
+    edited = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "next",
+                           paragraph_digests(F.col("edited")).alias("other"))
     sketched = edited.withColumn("own_cells", sketch(F.col("own"))).withColumn("other_cells", sketch(F.col("other")))
     return sketched.select(
         "doc_id", "n_chars", "edited_sha256", written(F.col("own_cells")).alias("fingerprint"),
