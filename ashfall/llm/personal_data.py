@@ -15,6 +15,8 @@ can undo the permutation.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,7 +184,16 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str | Non
             .drop("_found", "_new"))
 
 
-def personal_data_query(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret key of the session's pseudonyms, from the setting ``spark.ashfall.pseudonymKey``.
+
+    Whoever knows the key can undo the pseudonyms.  Without the setting a random key is
+    drawn, so nobody can, and those of separate runs do not match.
+    """
+    return spark.conf.get("spark.ashfall.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def personal_data_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with its personal data replaced, and how many values were."""
     docs = read_documents(spark, folder).select("doc_id", "text")
-    return pseudonymize(docs, key, count="n_private")
+    return pseudonymize(docs, pseudonym_key(spark), count="n_private")

@@ -6,10 +6,9 @@ the others by weight, until every source fits (water-filling).  A source's
 target is then taken as whole repetitions of all its documents plus a seeded
 sample for the fraction left over.
 
-The sample draws documents in a seeded random order until the words add up, so
-the words taken match the target.  Every document in the mix is there whole: only a
-further repetition of one may end early, and where documents are not repeated, the
-last one drawn is chosen by its size to come nearest to the target.  A source is divided into parts of about
+The sample draws documents in a seeded random order until the words add up, and the
+last one drawn is chosen by its size to come nearest to the target.  Every document in
+the mix is there whole, repetitions too.  A source is divided into parts of about
 ``part_rows`` documents by a hash of the document id and every part gives its
 own share, so no task holds a whole source.  Everything is a DataFrame
 function, and a rerun takes the same words.
@@ -57,9 +56,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), sha
 
     Sources in code-point order, NULL last, get the repeating ``weights``; the
     mix holds ``share`` times all words.  ``taken`` is the number of words the
-    mix takes from a document, repetitions counted: whole multiples of its size,
-    except that one document per part of a repeated source ends its last repetition
-    early.  A source without words has target 0.  An empty table gives an empty result.
+    mix takes from a document, repetitions counted: a whole multiple of its size.  A source without words has target 0.  An empty table gives an empty result.
     Columns of the three added names in ``docs`` are replaced.
     """
     docs = materialized(docs.drop("source_size", "target", "taken"))
@@ -94,22 +91,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), sha
     best = F.min(F.when(gap < F.col("_sums.missing"), F.struct(gap.alias("gap"), "_place"))).over(part)["_place"]
     first = F.col("_place") <= F.col("_sums.n") + F.coalesce(F.col("_best") <= F.col("_sums.n"), F.lit(False)).cast("int")
     chosen = first != F.coalesce(F.col("_place") == F.col("_best"), F.lit(False))
-    before = F.col("_until") - F.col(size)
-    begun = F.least(F.greatest(F.col("_quota") - before, F.lit(0)), F.col(size))
-    extra = F.when(F.col("_whole") > 0, begun).when(chosen, F.col(size)).otherwise(0)
+    extra = F.when(chosen, F.col(size)).otherwise(0)
     return (dealt.withColumn("_until", until).withColumn("_place", F.row_number().over(order))
             .withColumn("_quota", quota).withColumn("_sums", sums).withColumn("_best", best)
             .withColumn("taken", (F.col("_whole") * F.col(size) + extra).cast("long"))
             .select(*docs.columns, "source_size", "target", "taken"))
 
 
-def take_mix(docs: DataFrame, text: str = "text", n_chars: str = "n_chars", **options) -> DataFrame:
+def take_mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` as the mix takes them, with the options of ``mix_sources``.
 
-    A document taken k times gives k rows, the first with its whole text; a last
-    repetition that ends early has the beginning of the text, white space kept, and
-    its length in ``n_chars``.  A document not taken gives none.  Every row counts
-    for itself, also where ids are NULL or repeated; NULL and empty texts have no
+    A document taken k times gives k equal rows, one not taken gives none.  Every row
+    counts for itself, also where ids are NULL or repeated; NULL and empty texts have no
     words and are never taken.
     """
     # The rows travel as one column, so their names cannot clash with the mix's own.
@@ -117,18 +110,8 @@ def take_mix(docs: DataFrame, text: str = "text", n_chars: str = "n_chars", **op
         F.xxhash64("doc_id", text).alias("key"), "source", F.struct(*docs.columns).alias("doc"),
         F.regexp_count(whole(text), F.lit(WORD)).cast("long").alias("size"))
     taken = mix_sources(sized, doc_id="key", **options).where(F.col("taken") > 0)
-    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    rows = taken.select("doc", "size", "taken", F.explode(F.sequence(F.lit(1), times)).alias("time"))
-    words_left = F.col("taken") - (F.col("time") - 1) * F.col("size")
-    original = F.col("doc")[text]
-    # Pieces of white space followed by a word.
-    pieces = F.split(original, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.when(words_left >= F.col("size"), original).otherwise(
-        F.array_join(F.slice(pieces, F.lit(1), words_left.cast("int")), ""))
-    out = rows.select("doc.*", cut.alias("_cut")).withColumn(text, F.col("_cut"))
-    if n_chars in docs.columns:
-        out = out.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
-    return out.select(*docs.columns)
+    times = F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))
+    return taken.select("doc", F.explode(times)).select("doc.*")
 
 
 def source_mix_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_stages(spark, rows):
     assert len(seen["PII"]) == len(first)
     words = sum(len(t.split()) for _, t in seen["PII"])
     mixed = sum(len(t.split()) for _, t in seen["mixing sources to target weights"])
-    assert abs(mixed - 1.5 * words) <= 3
+    assert abs(mixed - 1.5 * words) <= max(len(t.split()) for _, t in seen["PII"])
     encoded = corpus_pipeline.encoded(spark, docs, "")
     assert encoded.count() == docs.count() and "pieces" in encoded.columns
 

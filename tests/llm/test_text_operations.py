@@ -120,17 +120,17 @@ def test_source_mix(docs, rows, none):
     for s in names:
         own = [r for r in found if r["source"] == s]
         assert all(abs(r["target"] - target[s]) < 1e-6 and r["source_size"] == sizes[s] for r in own)
-        assert abs(sum(r["taken"] for r in own) - target[s]) < 20
-        assert all(0 <= r["taken"] <= 2 * r["size"] for r in own)
-        assert target[s] >= sizes[s] or all(r["taken"] in (0, r["size"]) for r in own)
+        # Whole documents cannot come nearer than half of the longest one.
+        assert abs(sum(r["taken"] for r in own) - target[s]) < 20 + max(r["size"] for r in own) / 2
+        assert all(r["taken"] in (0, r["size"], 2 * r["size"]) for r in own)
     assert any(target[s] < sizes[s] for s in names)
     assert sorted(found) == sorted(source_mix.mix_sources(sized, part_rows=20).collect())
     assert source_mix.mix_sources(none.withColumn("size", F.lit(1))).count() == 0
     taken = source_mix.take_mix(docs).select("doc_id", "text").collect()
     texts = {i: t for i, t, *_ in rows}
-    assert all(texts[r["doc_id"]].startswith(r["text"]) for r in taken)
-    assert {r["doc_id"] for r in taken} == {r["doc_id"] for r in taken if r["text"] == texts[r["doc_id"]]}
-    assert abs(sum(len(WORD.findall(r["text"])) for r in taken) - 1.5 * sum(sizes.values())) < 20
+    assert all(texts[r["doc_id"]] == r["text"] for r in taken)
+    longest = max(len(WORD.findall(t or "")) for t in texts.values())
+    assert abs(sum(len(WORD.findall(r["text"])) for r in taken) - 1.5 * sum(sizes.values())) < 20 + longest / 2
 
 
 @pytest.mark.parametrize("tile_rows", [8192, 64, 4])
