@@ -4,9 +4,9 @@ A host rule (verdict, host, path) fits a url when its host is the rule's host or
 a subdomain of it and its path starts with the rule's; the longest fitting rule
 decides.  Urls that no rule fits are judged by association rules: FP-growth finds
 the token combinations of labelled urls that come with one verdict, and
-combinations with enough support and confidence become rules.  The query labels
-urls with the host rules themselves, so the mined rules carry those decisions
-over to unlisted hosts.
+combinations with enough support and confidence become rules.  The host rules label
+the urls of listed hosts, those that no path rule fits as allowed, so the mined rules
+carry those decisions over to unlisted hosts.
 
 Mined rules are matched through an inverted index: a rule is filed under its
 rarest token, a url looks up its own tokens, and only rules found there are
@@ -18,7 +18,9 @@ others are joined by their tokens.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,22 +68,49 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.sort_array(F.array_distinct(F.concat(labels, steps)))
 
 
+def under_listed_host(host: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
+    return reduce(operator.or_, [(host == rule_host) | F.endswith(host, F.lit(f".{rule_host}"))
+                                 for _, rule_host, _ in rules], F.lit(False))
+
+
+def inseparable(labelled: DataFrame, tokens: str, min_support: float) -> list[list[str]]:
+    """Groups of tokens that only ever occur together, among those in ``min_support`` of the urls.
+
+    Tokens occur in the same urls if they are equally frequent and the hashes of their
+    urls add up to the same sum.  There are at most as many tokens as a url has, on
+    average, divided by ``min_support``.
+    """
+    url = F.xxhash64(tokens).cast("decimal(20,0)").alias("url")
+    marks = labelled.select(F.explode(tokens).alias("token"), url).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("url").alias("urls"))
+    groups = (marks.where(F.col("n") >= min_support * labelled.count()).groupBy("n", "urls")
+              .agg(F.sort_array(F.collect_list("token")).alias("group")).where(F.size("group") > 1))
+    return [r["group"] for r in groups.collect()]
+
+
 def mine_rules(labelled: DataFrame, tokens: str = "tokens", verdict: str = "verdict",
                min_support: float = 0.002, min_confidence: float = 0.9) -> DataFrame:
     """Rules (tokens -> verdict) with their support and confidence.
 
     Only combinations found in at least ``min_support`` of the labelled urls and
     agreeing with the verdict in at least ``min_confidence`` of them are kept.
-    No labelled urls give no rules.
+    Tokens that only occur together are mined as one, or the steps of a long path
+    would give a rule for each of their subsets.  No labelled urls give no rules.
     """
     said = F.concat(F.lit("verdict "), F.col(verdict))
-    baskets = labelled.select(F.array_append(F.col(tokens), said).alias("items"))
+    groups = inseparable(labelled, tokens, min_support)
+    others = F.array(*[F.lit(t) for group in groups for t in group[1:]]).cast("array<string>")
+    baskets = labelled.select(F.array_append(F.array_except(tokens, others), said).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     outcome = F.col("consequent")[0]
+    complete = F.array_sort("antecedent")
+    if groups:
+        members = F.create_map(*[x for g in groups for x in (F.lit(g[0]), F.array(*map(F.lit, g)))])
+        complete = F.array_sort(F.flatten(F.transform("antecedent", lambda t: F.coalesce(members[t], F.array(t)))))
     return (model.associationRules
             .where(F.startswith(outcome, F.lit("verdict "))
                    & ~F.exists("antecedent", lambda x: F.startswith(x, F.lit("verdict "))))
-            .select(F.sort_array("antecedent").alias("antecedent"),
+            .select(complete.alias("antecedent"),
                     F.substring(outcome, 9, 100).alias("mined"), "confidence", "support"))
 
 
@@ -114,20 +143,22 @@ def url_filters(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, s
     names = ("host", "path", "rule", "verdict")
     kept = [c for c in pages.columns if c.lower() not in names]
     host, path = url_parts(F.col(url))
-    split = pages.select(*kept, host.alias("host"), path.alias("path"))
+    # The rows travel as one column, so their names cannot clash with those used here.
+    split = pages.select(F.struct(*kept or [F.lit(0)]).alias("page"), host.alias("host"), path.alias("path"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     judged = split.select("*", rule.alias("rule"), verdict.alias("_listed"),
                           url_tokens(F.col("host"), F.col("path")).alias("_tokens"))
     judged = materialized(judged)
-    mined = materialized(mine_rules(judged.where(F.col("_listed").isNotNull()), "_tokens", "_listed",
-                                    min_support, min_confidence))
+    label = F.coalesce("_listed", F.when(under_listed_host(F.col("host"), rules), F.lit("allow")))
+    labelled = judged.select("_tokens", label.alias("label")).where(F.col("label").isNotNull())
+    mined = materialized(mine_rules(labelled, "_tokens", "label", min_support, min_confidence))
     listed, unlisted = (judged.where(c) for c in (F.col("_listed").isNotNull(), F.col("_listed").isNull()))
     sets = unlisted.groupBy("_tokens").agg(F.count(F.lit(1)).alias("_n"))
     found = materialized(sets.join(match_rules(sets, mined, "_tokens"), "_tokens", "left")
                          .select("_tokens", F.coalesce("mined", F.lit(default)).alias("verdict"),
                                  (1000 * F.col("_n") > judged.count()).alias("_common")))
     common = F.broadcast(found.where("_common").drop("_common"))
-    columns = [*kept, "host", "path", "rule"]
+    columns = [*[F.col("page")[c].alias(c) for c in kept], "host", "path", "rule"]
     return (listed.select(*columns, F.col("_listed").alias("verdict"))
             .unionByName(unlisted.join(common, "_tokens").select(*columns, "verdict"))
             .unionByName(unlisted.join(common, "_tokens", "left_anti").join(found.where(~F.col("_common")), "_tokens")
