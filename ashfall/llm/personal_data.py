@@ -29,12 +29,17 @@ FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}(?![A-Za-z0-9])"
 IPV4 = r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])"
 PHONE = r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?!\w)"
+# Numbers with a country code in any grouping, and the usual forms within the United States, France, Spain and Germany.
+# A row of further numbers before or after speaks for a table.
+WORLD_PHONE = (r"(?:(?<![\w+])\+[1-9](?:[ ./()-]{0,2}[0-9]){7,14}|(?<![\w.+/-])(?<![0-9] )(?:"
+               r"[2-9][0-9]{2} [0-9]{3} [0-9]{4}|0[1-9](?:[ .-]?[0-9]{2}){4}|[6-9][0-9]{2}(?:[ .-][0-9]{3}){2}|"
+               r"0[1-9][0-9]{1,3}(?: |/|-| / )[0-9]{3,4} ?[0-9]{2} ?[0-9]{0,2}))(?![\w/-]|[ .]?[0-9])")
 SSN = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 CARD = (r"(?<!\w)(?:[0-9]{13,19}|[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
         r"(?!\w)")
 DATE = (r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})"
         r"(?![\w/-]|\.[0-9])")
-ANY = "|".join((EMAIL, PHONE, IPV4, SSN, DATE, CARD))
+ANY = "|".join((EMAIL, PHONE, WORLD_PHONE, IPV4, SSN, DATE, CARD))
 
 
 def keyed_number(key: str, *parts: Column) -> Column:
@@ -108,6 +113,17 @@ def _phone(match: Column, key: str) -> Column:
     return refill(match, padded(permute(F.right(digits_of(match), F.lit(10)).cast("long"), half, half, key, "phone"), 10))
 
 
+def _world_phone(match: Column, key: str) -> Column:
+    """The last eight digits are permuted, so a number keeps its pseudonym with and without its country code.
+
+    North American numbers are treated like those of the form above.
+    """
+    half = F.expr("10000L")
+    american = match.rlike(r"^(?:\+1|[2-9][0-9]{2} [0-9]{3} [0-9]{4}$)")
+    return F.when(american & (F.length(digits_of(match)) >= 10), _phone(match, key)).otherwise(refill(
+        match, padded(permute(F.right(digits_of(match), F.lit(8)).cast("long"), half, half, key, "world phone"), 8)))
+
+
 def _ssn(match: Column, key: str) -> Column:
     """Valid numbers have area 001-899 without 666, group 01-99 and serial 0001-9999."""
     area, group, serial = (F.split(match, "-")[i].cast("long") for i in range(3))
@@ -159,7 +175,8 @@ def pseudonym(match: Column, key: str) -> Column:
         return match.rlike(f"^(?:{pattern})$")
     return F.coalesce(
         F.when(match.contains("@"), _email(match, key))
-        .when(whole(PHONE), _phone(match, key)).when(whole(IPV4), _ipv4(match, key))
+        .when(whole(PHONE), _phone(match, key)).when(whole(WORLD_PHONE), _world_phone(match, key))
+        .when(whole(IPV4), _ipv4(match, key))
         .when(whole(SSN), _ssn(match, key)).when(whole(DATE), _date(match, key))
         .otherwise(_card(match, key)), match)
 
