@@ -35,7 +35,7 @@ GAP = b"\xff"  # not part of any UTF-8 text
 WORD = re.compile(rb"\x20*[^\x20]+|\x20+")
 # Distinct words are encoded in blocks of about this many bytes.
 BLOCK = 1 << 19
-PART = 1 << 24
+PART = 1 << 22
 NEVER = -1
 
 
@@ -285,10 +285,10 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", pieces: str =
     return docs.select(*kept, text).mapInArrow(encode, T.StructType([docs.schema[c] for c in kept] + added))
 
 
-def parts_of(rows: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``PART`` bytes of text each, which bounds the memory a task needs."""
+def parts_of(rows: pa.RecordBatch, text: str, size: int = PART) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``size`` bytes of text each, which bounds the memory a task needs."""
     sizes = pc.fill_null(pc.binary_length(rows.column(text)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // PART
+    part = np.cumsum(sizes, dtype=np.int64) // size
     bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(rows)]
     for a, b in zip(bounds, bounds[1:]):
         if a < b:
