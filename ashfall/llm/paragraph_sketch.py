@@ -1,7 +1,7 @@
 """Document fingerprints that tell which paragraphs two versions differ in.
 
 A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011)
-of the document's distinct paragraphs, its lines and parts of long ones: every paragraph's digest is added
+of the document's distinct paragraphs, its lines: every paragraph's digest is added
 to three cells, and a cell keeps the number of digests in it and their exclusive-or.
 Subtracting two sketches cancels what the versions share.  What is left is peeled:
 a cell that holds a single digest gives it away, taking it out of its other cells
@@ -25,13 +25,9 @@ from pyspark.sql import functions as F
 from ashfall.llm.common import let, read_documents, whole
 from ashfall.operators.materialize import materialized
 
-# A paragraph ends with its line, or after a sentence if the next one begins with A to E.  The text
-# itself decides where it is cut, so an edit leaves all other paragraphs as they are.
-PARAGRAPH_END = r"\n|(?<=[.!?])\x20(?=[A-E])"
-SIZES = (96, 768, 12_288, 196_608)
+SIZES = (48, 768, 12_288, 196_608)
 CHECK_BITS = 24
 PEELINGS = 40
-BATCH = 32
 CELLS = "array<struct<cell:int,n:int,key:bigint>>"
 
 
@@ -45,8 +41,8 @@ def _single(cell: Column) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct paragraphs of a text; an empty text has one empty paragraph."""
-    return F.array_distinct(F.transform(F.split(text, PARAGRAPH_END), lambda p: _digest(F.xxhash64(p))))
+    """Digests of the distinct lines of a text; an empty text has one empty line."""
+    return F.array_distinct(F.transform(F.split(text, "\n"), lambda p: _digest(F.xxhash64(p))))
 
 
 def _entries(digests: Column, size: int, sign: Column | int = 1) -> Column:
@@ -59,29 +55,20 @@ def _entries(digests: Column, size: int, sign: Column | int = 1) -> Column:
 
 
 def _combined(entries: Column) -> Column:
-    """One entry per cell, without the cells that cancel out.
-
-    Finished cells are put aside in batches: adding each to one array would copy all before it.
-    """
-    start = F.struct(F.array().cast(f"array<{CELLS}>").alias("done"), F.array().cast(CELLS).alias("batch"),
+    """One entry per cell, without the cells that cancel out."""
+    start = F.struct(F.array().cast(CELLS).alias("done"),
                      F.lit(None).cast("struct<cell:int,n:int,key:bigint>").alias("open"))
 
     def add(state: Column, e: Column) -> Column:
-        last, batch = state["open"], state["batch"]
+        last = state["open"]
         joined = F.struct(e["cell"].alias("cell"), (last["n"] + e["n"]).alias("n"),
                           last["key"].bitwiseXOR(e["key"]).alias("key"))
-        gone = last.isNull() | ((last["n"] == 0) & (last["key"] == 0))
-
-        def state_of(done: Column, batch: Column, open_: Column) -> Column:
-            return F.struct(done.alias("done"), batch.alias("batch"), open_.alias("open"))
-
-        return (F.when(last["cell"] == e["cell"], state_of(state["done"], batch, joined))
-                .when(gone, state_of(state["done"], batch, e))
-                .when(F.size(batch) >= BATCH, state_of(F.concat(state["done"], F.array(batch)), F.array(last), e))
-                .otherwise(state_of(state["done"], F.concat(batch, F.array(last)), e)))
+        same = F.coalesce(last["cell"] == e["cell"], F.lit(False))
+        return F.struct(F.when(same, state["done"]).otherwise(F.concat(state["done"], F.array(last))).alias("done"),
+                        F.when(same, joined).otherwise(e).alias("open"))
 
-    return F.aggregate(F.sort_array(entries), start, add, lambda s: F.concat(
-        F.flatten(s["done"]), s["batch"], F.filter(F.array(s["open"]), lambda c: (c["n"] != 0) | (c["key"] != 0))))
+    merged = F.aggregate(F.sort_array(entries), start, add, lambda s: F.concat(s["done"], F.array(s["open"])))
+    return F.filter(merged, lambda c: (c["n"] != 0) | (c["key"] != 0))
 
 
 def sketch(digests: Column, size: int = SIZES[0]) -> Column:
@@ -176,8 +163,7 @@ def with_next(docs: DataFrame, order: Sequence[Column], values: Sequence[str], p
     sent = placed.where(F.col("key") == F.col("last")).select(
         "row", "key", F.pmod(F.col("range") + 1, "ranges").alias("range"), F.lit(False).alias("own"))
     ordered = Window.partitionBy("range").orderBy("own", "key")
-    wanted = F.struct(*[F.col("row")[v].alias(v) for v in values]).alias("of")
-    before = F.lag(F.struct("own", "key", wanted)).over(ordered)
+    before = F.lag(F.struct("own", "key", F.struct(*[F.col("row")[v].alias(v) for v in values]).alias("of"))).over(ordered)
     first = ~F.col("before.own") | (F.col("before.key") != F.col("key"))
     return (own.unionByName(sent).withColumn("before", before)
             .withColumn("next", F.last(F.when(first, F.col("before.of")), ignorenulls=True).over(ordered))
