@@ -36,6 +36,8 @@ from ashfall.operators.materialize import materialized
 # How byte-level vocabularies cut a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
+# Bytes of text aligned at once, which bounds the memory a task needs.
+BLOCK = 1 << 21
 # At most so many of the most frequent token pairs are sent to every executor.
 BROADCAST_PAIRS = 1 << 20
 
@@ -141,7 +143,7 @@ def block_links(docs: DataFrame, vocabulary: str, model: str, text: str) -> Data
         second = sentencepiece.SentencePieceProcessor(model_proto=proto)
         of_a, of_b = pa.array(a_texts, pa.binary()), pa.array(b_texts, pa.binary())
         for rows in batches:
-            for part in parts_of(rows, text):
+            for part in parts_of(rows, text, BLOCK):
                 plain = pc.fill_null(part.column(text).cast(pa.string()), "")
                 texts = plain.to_pylist()
                 a = [first.encode_ordinary(" " + t) if t else [] for t in texts]
