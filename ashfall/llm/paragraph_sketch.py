@@ -1,8 +1,9 @@
 """Document fingerprints that tell which paragraphs two versions differ in.
 
 A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011)
-of the document's distinct paragraphs, its lines: every paragraph's digest is added
-to three cells, and a cell keeps the number of digests in it and their exclusive-or.
+of the document's distinct paragraphs, which are its lines and parts of long ones.
+Every paragraph's digest is added to three cells, and a cell keeps the number of
+digests in it and their exclusive-or.
 Subtracting two sketches cancels what the versions share.  What is left is peeled:
 a cell that holds a single digest gives it away, taking it out of its other cells
 frees more of them, and so on until all differing digests are recovered.  When too
@@ -25,9 +26,13 @@ from pyspark.sql import functions as F
 from ashfall.llm.common import let, read_documents, whole
 from ashfall.operators.materialize import materialized
 
-SIZES = (48, 768, 12_288, 196_608)
+# A paragraph ends with its line, or after a sentence if the next one begins with A to E.  The text
+# itself decides where it is cut, so an edit leaves all other paragraphs as they are.
+PARAGRAPH_END = r"\n|(?<=[.!?])\x20(?=[A-E])"
+SIZES = (96, 768, 12_288, 196_608)
 CHECK_BITS = 24
 PEELINGS = 40
+RANGES_PER_TASK = 4
 CELLS = "array<struct<cell:int,n:int,key:bigint>>"
 
 
@@ -41,8 +46,8 @@ def _single(cell: Column) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct lines of a text; an empty text has one empty line."""
-    return F.array_distinct(F.transform(F.split(text, "\n"), lambda p: _digest(F.xxhash64(p))))
+    """Digests of the distinct paragraphs of a text; an empty text has one empty paragraph."""
+    return F.array_distinct(F.transform(F.split(text, PARAGRAPH_END), lambda p: _digest(F.xxhash64(p))))
 
 
 def _entries(digests: Column, size: int, sign: Column | int = 1) -> Column:
@@ -55,20 +60,25 @@ def _entries(digests: Column, size: int, sign: Column | int = 1) -> Column:
 
 
 def _combined(entries: Column) -> Column:
-    """One entry per cell, without the cells that cancel out."""
-    start = F.struct(F.array().cast(CELLS).alias("done"),
-                     F.lit(None).cast("struct<cell:int,n:int,key:bigint>").alias("open"))
+    """One entry per cell, without the cells that cancel out.
 
-    def add(state: Column, e: Column) -> Column:
-        last = state["open"]
-        joined = F.struct(e["cell"].alias("cell"), (last["n"] + e["n"]).alias("n"),
-                          last["key"].bitwiseXOR(e["key"]).alias("key"))
-        same = F.coalesce(last["cell"] == e["cell"], F.lit(False))
-        return F.struct(F.when(same, state["done"]).otherwise(F.concat(state["done"], F.array(last))).alias("done"),
-                        F.when(same, joined).otherwise(e).alias("open"))
+    Sorted entries of one cell lie side by side, so each cell is summed from its own
+    slice and the work stays in proportion to the entries.
+    """
+    def first(ordered: Column, e: Column, i: Column) -> Column:
+        return (i == 0) | (F.get(ordered, i - 1)["cell"] != e["cell"])
+
+    def summed(group: Column) -> Column:
+        return F.when(F.size(group) == 1, group[0]).otherwise(F.struct(
+            group[0]["cell"].alias("cell"), F.aggregate(group, F.lit(0), lambda n, e: n + e["n"]).alias("n"),
+            F.aggregate(group, F.lit(0).cast("long"), lambda k, e: k.bitwiseXOR(e["key"])).alias("key")))
+
+    def cells(ordered: Column) -> Column:
+        starts = F.array_compact(F.transform(ordered, lambda e, i: F.when(first(ordered, e, i), i)))
+        return let(starts, lambda at: F.transform(at, lambda start, j: let(F.slice(
+            ordered, start + 1, F.coalesce(F.get(at, j + 1), F.size(ordered)) - start), summed)))
 
-    merged = F.aggregate(F.sort_array(entries), start, add, lambda s: F.concat(s["done"], F.array(s["open"])))
-    return F.filter(merged, lambda c: (c["n"] != 0) | (c["key"] != 0))
+    return F.filter(let(F.sort_array(entries), cells), lambda c: (c["n"] != 0) | (c["key"] != 0))
 
 
 def sketch(digests: Column, size: int = SIZES[0]) -> Column:
@@ -87,7 +97,7 @@ def peel(ours: Column, theirs: Column, size: int) -> Column:
     peeling gets stuck.
     """
     start = F.struct(_combined(F.concat(ours, _negative(theirs))).alias("cells"),
-                     F.array().cast("array<struct<n:int,key:bigint>>").alias("found"))
+                     F.array().cast("array<struct<n:int,key:bigint>>").alias("found"), F.lit(False).alias("stuck"))
 
     def step(state: Column, _: Column) -> Column:
         singles = F.array_distinct(F.transform(
@@ -96,9 +106,8 @@ def peel(ours: Column, theirs: Column, size: int) -> Column:
         def without(found: Column) -> Column:
             taken = F.flatten(F.transform(found, lambda f: _entries(F.array(f["key"]), size, -f["n"])))
             return F.struct(_combined(F.concat(state["cells"], taken)).alias("cells"),
-                            F.concat(state["found"], found).alias("found"))
-        return F.when(F.size(state["cells"]) == 0, state).otherwise(
-            let(singles, lambda found: F.when(F.size(found) == 0, state).otherwise(without(found))))
+                            F.concat(state["found"], found).alias("found"), (F.size(found) == 0).alias("stuck"))
+        return F.when(state["stuck"] | (F.size(state["cells"]) == 0), state).otherwise(let(singles, without))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, step,
                        lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
@@ -129,8 +138,8 @@ def likeness(ours: Column, theirs: Column, our_sketch: Column | None = None,
 
 def written(cells: Column) -> Column:
     """A sketch as text: cell, count and key of every non-empty cell in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.lower(F.concat(
-        F.lpad(F.hex(c["cell"]), 2, "0"), F.lpad(F.hex(c["n"]), 6, "0"), F.lpad(F.hex(c["key"]), 16, "0")))), "")
+    return F.lower(F.array_join(F.transform(cells, lambda c: F.concat(
+        F.lpad(F.hex(c["cell"]), 2, "0"), F.lpad(F.hex(c["n"]), 6, "0"), F.lpad(F.hex(c["key"]), 16, "0"))), ""))
 
 
 def with_next(docs: DataFrame, order: Sequence[Column], values: Sequence[str], parts: int | None = None) -> DataFrame:
@@ -138,14 +147,16 @@ def with_next(docs: DataFrame, order: Sequence[Column], values: Sequence[str], p
 
     Equal rows in ``order`` count as one.  The rows are divided into ranges of about
     equal size, so that a row's neighbour lies in its own range; only the last row of
-    each range is also sent to the following one.
+    each range is also sent to the following one.  Every task gets about ``RANGES_PER_TASK``
+    ranges, so that their work evens out.
     """
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = (docs.select(key.alias("key")).repartitionByRange(parts, "key").groupBy(F.spark_partition_id())
+    most = parts * RANGES_PER_TASK
+    ranges = (docs.select(key.alias("key")).repartitionByRange(most, "key").groupBy(F.spark_partition_id())
               .agg(F.max("key").alias("last")).agg(F.sort_array(F.collect_list("last")).alias("lasts")))
     ranges = F.broadcast(materialized(ranges, "ranges"))
-    halvings = F.sequence(F.lit(1), F.lit(parts.bit_length()))
+    halvings = F.sequence(F.lit(1), F.lit(most.bit_length()))
 
     def narrowed(found: Column, _: Column) -> Column:
         middle = F.floor((found["low"] + found["high"]) / 2).cast("int")
@@ -165,7 +176,9 @@ def with_next(docs: DataFrame, order: Sequence[Column], values: Sequence[str], p
     ordered = Window.partitionBy("range").orderBy("own", "key")
     before = F.lag(F.struct("own", "key", F.struct(*[F.col("row")[v].alias(v) for v in values]).alias("of"))).over(ordered)
     first = ~F.col("before.own") | (F.col("before.key") != F.col("key"))
-    return (own.unionByName(sent).withColumn("before", before)
+    # With a given number of parts adaptive execution does not merge them: what follows takes
+    # far longer than the size of the texts suggests.
+    return (own.unionByName(sent).repartition(parts, "range").withColumn("before", before)
             .withColumn("next", F.last(F.when(first, F.col("before.of")), ignorenulls=True).over(ordered))
             .where("own").select("row.*", "next"))
 

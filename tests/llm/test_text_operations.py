@@ -213,6 +213,9 @@ def test_paragraph_sketches(spark):
             map(tuple, r["d"]))
 
 
+END = re.compile("\n|(?<=[.!?]) (?=[A-E])")
+
+
 def test_edited_versions(spark, rows, tmp_path):
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     found = by_id(paragraph_sketch.paragraph_sketch_query(spark, str(tmp_path)))
@@ -222,8 +225,8 @@ def test_edited_versions(spark, rows, tmp_path):
         half = len(text) // 2
         edited = text[:len(text) - half] + following[:half]
         assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-        assert (found[i]["near_edited"] == 1) == (set(text.split("\n")) == set(edited.split("\n")))
-        assert (found[i]["near_edited"] > 0) == bool(set(text.split("\n")) & set(edited.split("\n")))
+        assert (found[i]["near_edited"] == 1) == (set(END.split(text)) == set(END.split(edited)))
+        assert (found[i]["near_edited"] > 0) == bool(set(END.split(text)) & set(END.split(edited)))
 
 
 def test_every_row_gets_an_edited_version(spark, tmp_path):
