@@ -19,7 +19,9 @@ from ashfall.plans.study import (
     MEAN_NAMES,
     before_after,
     exposure_pairs,
+    exposure_sums,
     size_correlation_columns,
+    summed_means,
     window_means,
 )
 
@@ -35,21 +37,21 @@ def _aqi_means(*pollutants: str) -> list:
     return [F.avg(f"{p}_aqi").alias(f"avg_{p}_aqi") for p in pollutants]
 
 
-def offset_profile(pairs: DataFrame) -> DataFrame:
+def offset_profile(sums: DataFrame) -> DataFrame:
     """Pairs and mean AQI per day offset from fire start, sorted by offset."""
-    return (pairs.groupBy(F.col("date_diff_fire_pollution").alias("offset"))
-            .agg(F.count(F.lit(1)).alias("pairs"), *_aqi_means(*AQI_MEANS)).orderBy("offset"))
+    return (sums.groupBy(F.col("date_diff_fire_pollution").alias("offset"))
+            .agg(F.sum("pairs").alias("pairs"), *summed_means(*AQI_MEANS)).orderBy("offset"))
 
 
-def distance_offset_profile(pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def distance_offset_profile(sums: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Pairs and mean NO2 AQI per distance band and day offset."""
-    return (pairs.groupBy(_band(cfg), F.col("date_diff_fire_pollution").alias("offset"))
-            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("no2_aqi").alias("avg_no2_aqi")))
+    return (sums.groupBy(_band(cfg), F.col("date_diff_fire_pollution").alias("offset"))
+            .agg(F.sum("pairs").alias("pairs"), *summed_means("no2")))
 
 
-def distance_profile_by_state(pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def distance_profile_by_state(sums: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The distance profile per fire state."""
-    return pairs.groupBy("Fire_State", _band(cfg)).agg(*_aqi_means(*AQI_MEANS))
+    return sums.groupBy("Fire_State", _band(cfg)).agg(*summed_means(*AQI_MEANS))
 
 
 def month_profile(pairs: DataFrame) -> DataFrame:
@@ -58,10 +60,10 @@ def month_profile(pairs: DataFrame) -> DataFrame:
                                             *_aqi_means(*AQI_MEANS)).orderBy("FIRE_MONTH"))
 
 
-def size_class_distance_profile(pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def size_class_distance_profile(sums: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Pairs and mean AQI per fire size class and distance band: whether larger
     fires raise air quality indices further away."""
-    return pairs.groupBy("FIRE_SIZE_CLASS", _band(cfg)).agg(F.count(F.lit(1)).alias("pairs"), *_aqi_means(*AQI_MEANS))
+    return sums.groupBy("FIRE_SIZE_CLASS", _band(cfg)).agg(F.sum("pairs").alias("pairs"), *summed_means(*AQI_MEANS))
 
 
 def pairs_by_start_date(pairs: DataFrame) -> DataFrame:
@@ -220,16 +222,20 @@ def _pairs(spark: SparkSession, folder: str) -> DataFrame:
     return exposure_pairs(fires, readings)
 
 
+def _sums(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure_sums(*tables(spark, folder, "fires", "readings"))
+
+
 def offset_profile_job(spark, folder):
-    return offset_profile(_pairs(spark, folder))
+    return offset_profile(_sums(spark, folder))
 
 
 def distance_offset_profile_job(spark, folder):
-    return distance_offset_profile(_pairs(spark, folder))
+    return distance_offset_profile(_sums(spark, folder))
 
 
 def distance_profile_by_state_job(spark, folder):
-    return distance_profile_by_state(_pairs(spark, folder))
+    return distance_profile_by_state(_sums(spark, folder))
 
 
 def pairs_by_site_month_job(spark, folder):
@@ -241,7 +247,7 @@ def month_profile_job(spark, folder):
 
 
 def size_class_distance_profile_job(spark, folder):
-    return size_class_distance_profile(_pairs(spark, folder))
+    return size_class_distance_profile(_sums(spark, folder))
 
 
 def pairs_by_start_date_job(spark, folder):

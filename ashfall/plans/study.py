@@ -90,6 +90,25 @@ def exposure_pairs_from_store(fires: DataFrame, stored_readings: DataFrame, cfg:
     return pair_columns(match_pairs(f, r, cfg))
 
 
+def exposure_sums(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The pairs of ``exposure_pairs`` added up per fire, site and day.
+
+    Readings are summed per site and day before fires join them, so means over pairs
+    need no row per pair.  ``pairs`` is the number of pairs, ``<pollutant>_sum`` and
+    ``<pollutant>_n`` are the sum and number of their AQI values.
+    """
+    aqi = [agg(f"{p}_aqi").alias(f"{p}_{name}") for p in CORR_ORDER for name, agg in (("sum", F.sum), ("n", F.count))]
+    by_day = (study_readings(clean_readings(readings, cfg), cfg)
+              .groupBy("Final_Latitude", "Final_Longitude", "site_state", "Date_Local")
+              .agg(F.count(F.lit(1)).alias("pairs"), *aqi))
+    return match_pairs(study_fires(clean_fires(fires, cfg), cfg), materialized(by_day, "site-days"), cfg)
+
+
+def summed_means(*pollutants: str) -> list:
+    """Mean AQI over pairs, from the columns of ``exposure_sums``."""
+    return [F.try_divide(F.sum(f"{p}_sum"), F.sum(f"{p}_n")).alias(f"avg_{p}_aqi") for p in pollutants]
+
+
 def distance_profile(pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Mean AQI of each pollutant per distance band, sorted by band label."""
     band = distance_band("distance_miles", cfg.near_edge, cfg.far_edge).alias("distance_category")
@@ -189,7 +208,9 @@ def study_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distance_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return distance_profile(study_pairs(spark, folder))
+    sums = exposure_sums(*tables(spark, folder, "fires", "readings"))
+    band = distance_band("distance_miles", DEFAULT.near_edge, DEFAULT.far_edge).alias("distance_category")
+    return sums.groupBy(band).agg(*summed_means(*CORR_ORDER)).orderBy("distance_category")
 
 
 def exported(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:

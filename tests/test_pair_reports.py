@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ashfall.plans import pair_reports as pr
+from ashfall.plans import study
 from tests.oracle import assert_same
 
 CASES = [
@@ -74,3 +75,12 @@ def test_distinct_sites_estimate(spark, sf_mid):
     assert joined
     for r in joined:
         assert abs(r.sites_estimate - r.n) <= max(1, 0.05 * r.n)
+
+
+def test_sums_per_site_and_day_stand_for_all_pairs(spark, sf_small):
+    fires, readings = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("fires", "readings"))
+    key = ["Fire_ID", "date_diff_fire_pollution"]
+    pairs = study.exposure_pairs(fires, readings).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("no2_aqi"), F.count("co_aqi"))
+    sums = study.exposure_sums(fires, readings).groupBy(*key).agg(F.sum("pairs"), F.sum("no2_sum"), F.sum("co_n"))
+    assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, pairs.collect()))
