@@ -84,6 +84,17 @@ def test_a_repeated_run_becomes_current_again(spark, sf_small):
     assert current(spark, root) == outputs
 
 
+def test_csv_results_are_compressed(spark):
+    from ashfall.sources import fs
+    from ashfall.sources.publish import read_output, write_dataframe
+
+    df = spark.range(1000).selectExpr("id % 3 AS fire", "'the same words in every row' AS text")
+    path = write_dataframe(df, scratch_dir(spark, "csv-size"), "csv")
+    parts = [n for n in fs.list_names(spark, path) if n.startswith("part-")]
+    assert parts and all(n.endswith(".csv.gz") for n in parts)
+    assert read_output(spark, path, "csv", df.schema).count() == 1000
+
+
 def test_csv_results_keep_empty_missing_and_broken_lines(spark):
     from ashfall.sources.publish import read_output, write_dataframe
 
