@@ -12,14 +12,13 @@ from ashfall.operators.clean import clean_fires, study_fires
 from ashfall.operators.ranking import top_one
 from ashfall.operators.stats import line_fit
 from ashfall.plans import result_sql as _sql
-from ashfall.operators.materialize import materialized
 from ashfall.plans.common import DEFAULT, tables
 from ashfall.plans.study import (
     CORR_NAMES,
     MEAN_NAMES,
-    before_after,
     exposure_pairs,
     exposure_sums,
+    fires_with_means,
     size_correlation_columns,
     summed_means,
     window_means,
@@ -164,19 +163,14 @@ def daily_peaks_per_fire(pairs: DataFrame) -> DataFrame:
     return top_one(pairs.select(*cols), ["Fire_ID", "Date_Local"], [("no2_aqi", True), ("_c0", False)]).select(*cols)
 
 
-def size_correlations_per_fire(pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def size_correlations_per_fire(fires: DataFrame) -> DataFrame:
     """The size correlations with each fire counted once, with its start date's means."""
-    means = window_means(pairs, ["start_date"], cfg)
-    days = cfg.start_days()
-    if days is not None and days <= 100_000:
-        means = F.broadcast(means)
-    fires = pairs.select("Fire_ID", "FIRE_SIZE", "start_date").distinct()
-    return fires.join(means, "start_date").agg(*size_correlation_columns())
+    return fires.agg(*size_correlation_columns())
 
 
-def size_correlations_by_state(enriched: DataFrame) -> DataFrame:
-    """The size correlations over each fire state's enriched pairs."""
-    return enriched.groupBy("Fire_State").agg(*size_correlation_columns())
+def size_correlations_by_state(fires: DataFrame) -> DataFrame:
+    """The size correlations per fire state, each fire counted once per pair."""
+    return fires.groupBy("Fire_State").agg(*size_correlation_columns("pairs"))
 
 
 def size_change_regression(per_fire: DataFrame) -> DataFrame:
@@ -226,6 +220,10 @@ def _sums(spark: SparkSession, folder: str) -> DataFrame:
     return exposure_sums(*tables(spark, folder, "fires", "readings"))
 
 
+def _fires_with_means(spark: SparkSession, folder: str) -> DataFrame:
+    return fires_with_means(*tables(spark, folder, "fires", "readings"))
+
+
 def offset_profile_job(spark, folder):
     return offset_profile(_sums(spark, folder))
 
@@ -296,11 +294,11 @@ def daily_peaks_per_fire_job(spark, folder):
 
 
 def size_correlations_per_fire_job(spark, folder):
-    return size_correlations_per_fire(materialized(_pairs(spark, folder)))
+    return size_correlations_per_fire(_fires_with_means(spark, folder))
 
 
 def size_correlations_by_state_job(spark, folder):
-    return size_correlations_by_state(before_after(materialized(_pairs(spark, folder))))
+    return size_correlations_by_state(_fires_with_means(spark, folder))
 
 
 def size_change_regression_job(spark, folder):

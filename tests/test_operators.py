@@ -124,6 +124,21 @@ def test_hot_site_day_is_split_without_changing_pairs(spark):
     assert split == whole and len(whole) == 5 * 401
 
 
+def test_busy_cells_are_shared_between_tasks_and_nothing_is_broadcast_whole(spark):
+    start = dt.date(2014, 5, 10)
+    readings = [(k % 90, "S", start + dt.timedelta(days=k % 20), 36.0, -120.0) for k in range(400)]
+    events = [(i, "S", start, 36.0 + i / 100, -120.0) for i in range(5)] + [(9, "S", None, 36.0, -120.0)]
+    ev = spark.createDataFrame(events, "e long, es string, ed date, elat double, elon double")
+    rd = spark.createDataFrame(readings, "r long, rs string, rd date, rlat double, rlon double")
+    kw = dict(event_point=("elat", "elon"), site_point=("rlat", "rlon"), event_day="ed", reading_day="rd",
+              days_before=7, days_after=7, radius=20.0, earth_radius=3958.8, states=("es", "rs"))
+    split = grid_pairs(ev, rd, max_rows_per_key=50, **kw)
+    assert "SortMergeJoin" in split._jdf.queryExecution().executedPlan().toString()
+    got = sorted((x.e, x.r, x.date_diff_fire_pollution) for x in split.collect())
+    assert got == sorted((e, r, (d - start).days) for e, _, ed, _, _ in events if ed for r, _, d, _, _ in readings
+                         if (d - start).days <= 7)
+
+
 def test_number_rows_equals_row_number_with_a_hot_group(spark):
     rng = random.Random(5)
     rows = [("hot" if i % 10 < 7 else f"g{i % 13}", rng.choice([None, float(rng.randint(0, 30))]), i)
@@ -136,6 +151,25 @@ def test_number_rows_equals_row_number_with_a_hot_group(spark):
     assert got == want
 
 
+def test_top_one_sorts_only_the_best_rows_of_few_groups(spark):
+    rows = [(i % 3, None if i % 3 == 2 else float("nan") if i == 30 else float(i % 7), i) for i in range(60)]
+    df = spark.createDataFrame(rows, "g int, v double, i long")
+    order = [("v", True), ("i", False)]
+    want = sorted((r.g, r.i) for r in top_one(df, ["g"], order).collect())
+    few = top_one(df, ["g"], order, max_groups=3)
+    assert sorted((r.g, r.i) for r in few.collect()) == want == [(0, 30), (1, 13), (2, 2)]
+    assert "LeftSemi" in few._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_weighted_correlation_counts_rows_repeatedly(spark):
+    rows = [(1.0, 2.0, 3, 5.0), (2.0, 1.0, 1, 5.0), (4.0, 7.5, 2, 5.0), (None, 3.0, 4, 5.0), (3.0, None, 2, 5.0)]
+    df = spark.createDataFrame(rows, "x double, y double, w int, same double")
+    copies = df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("w"))))
+    want = copies.agg(pearson("y", "x").alias("r")).first().r
+    got = df.agg(pearson("y", "x", "w").alias("r"), pearson("same", "x", "w").alias("none")).first()
+    assert abs(got.r - want) < 1e-12 and got.none is None
+
+
 def test_top_one_matches_first_row(spark):
     rows = [(g, v, i) for i, (g, v) in enumerate([("a", 3.0), ("a", None), ("a", 3.0), ("b", None), ("b", None),
                                                    ("c", float("nan")), ("c", 100.0)])]
