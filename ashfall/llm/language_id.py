@@ -22,6 +22,8 @@ PROFILE = 300
 UNKNOWN = "und"
 CHAR_BITS = 20
 SHORT = 20
+# Texts whose n-grams are counted at once, which bounds a task's memory.
+TOGETHER = 500
 
 
 @cache
@@ -53,37 +55,34 @@ def ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return grams[np.lexsort((grams, -counts))[:PROFILE]]
 
 
-def labelled_sample(docs: DataFrame, text: str, lang: str, doc_id: str, docs_per_language: int,
-                    max_languages: int) -> DataFrame:
-    """``lang`` and ``text`` of about so many documents of each of the most frequent languages."""
+def labelled(docs: DataFrame, text: str, lang: str, max_languages: int) -> DataFrame:
+    """``lang`` and ``text`` of every document in one of the most frequent languages."""
     known = docs.where(F.col(lang).isNotNull())
     frequent = (known.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
                 .orderBy(F.desc("_n"), "_lang").limit(max_languages))
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1 << 40)) / (1 << 40)
     return (known.join(F.broadcast(frequent), F.col(lang) == F.col("_lang"))
-            .where(drawn * F.col("_n") < docs_per_language)
             .select(F.col(lang).alias("lang"), F.col(text).alias("text")))
 
 
-def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-                   docs_per_language: int = 1000, max_languages: int = 1000) -> dict[str, list[int]]:
+def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
+                   max_languages: int = 1000) -> dict[str, list[int]]:
     """The profile of every language in ``lang``.
 
-    Profiles are learnt from about ``docs_per_language`` documents of each of the
-    ``max_languages`` most frequent languages, chosen by a hash of their id, so what
-    the driver receives is bounded.  Rows without a language are not used.
+    Profiles are learnt from all documents of the ``max_languages`` most frequent
+    languages; the driver receives only the finished profiles.  Rows without a
+    language are not used.
     """
-    sample = labelled_sample(docs, text, lang, doc_id, docs_per_language, max_languages)
 
     def count(batches):
         for rows in batches:
             for name, texts in rows.groupby("lang")["text"]:
-                found = [ngram_counts(t) for t in texts]
-                grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
-                totals = np.bincount(place, np.concatenate([c for _, c in found]), len(grams))
-                yield pd.DataFrame({"lang": name, "gram": grams, "n": totals.astype(np.int64)})
+                for first in range(0, len(texts), TOGETHER):
+                    found = [ngram_counts(t) for t in texts.iloc[first:first + TOGETHER]]
+                    grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+                    totals = np.bincount(place, np.concatenate([c for _, c in found]), len(grams))
+                    yield pd.DataFrame({"lang": name, "gram": grams, "n": totals.astype(np.int64)})
 
-    totals = sample.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    totals = labelled(docs, text, lang, max_languages).mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = totals.withColumn("rank", rank).where(F.col("rank") <= PROFILE).orderBy("lang", "rank").collect()
     profiles: dict[str, list[int]] = {}
@@ -126,14 +125,14 @@ def identify(text: Column, profiles: dict[str, list[int]]) -> Column:
 
 
 def least_score(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text", lang: str = "lang",
-                doc_id: str = "doc_id", docs_per_language: int = 1000, max_languages: int = 1000) -> float:
+                max_languages: int = 1000) -> float:
     """The score below which a text is in none of the languages of ``profiles``.
 
     Short texts score lower than long ones, so it is half of what 99% of the first
-    ``SHORT`` characters of labelled documents reach.  0 without labelled documents.
+    ``SHORT`` characters of all labelled documents reach.  0 without labelled documents.
     """
-    sample = labelled_sample(docs, text, lang, doc_id, docs_per_language, max_languages)
-    found = sample.select(identify(F.left("text", F.lit(SHORT)), profiles).alias("found")).where(F.col("found.lang") != UNKNOWN)
+    starts = labelled(docs.withColumn(text, F.left(text, F.lit(SHORT))), text, lang, max_languages)
+    found = starts.select(identify(F.col("text"), profiles).alias("found")).where(F.col("found.lang") != UNKNOWN)
     (low,) = found.agg(F.percentile_approx("found.score", 0.01)).first()
     return (low or 0.0) / 2
 

@@ -267,6 +267,14 @@ def test_permutation_is_one_to_one(spark, low, high):
     assert sorted(found) == list(range(low * high)) and found != sorted(found)
 
 
+def test_languages_are_learnt_from_every_labelled_text(spark):
+    rare = [chr(0x4E00 + i) for i in range(20)]  # each in one text only, made up for the test
+    texts = [(i, rare[i // 150] if i % 150 == 0 else "a", "zh") for i in range(3000)]
+    df = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    profile = language_id.learn_profiles(df)["zh"]
+    assert {ord(c) | (1 << 60) for c in rare} <= set(profile)
+
+
 def test_languages_of_held_out_texts(spark, none):
     rng = random.Random(6)
     data = [(i, some_text(rng, lang, 40), lang, None, 0) for i in range(150) for lang in ("en", "de")]
