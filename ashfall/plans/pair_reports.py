@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ashfall.config import StudyConfig
 from ashfall.functions import distance_band, present
-from ashfall.operators.clean import clean_fires, study_fires
+from ashfall.operators.clean import clean_fires, clean_readings, study_fires, study_readings
+from ashfall.operators.materialize import materialized
 from ashfall.operators.ranking import top_one
 from ashfall.operators.stats import line_fit
 from ashfall.plans import result_sql as _sql
@@ -19,12 +20,14 @@ from ashfall.plans.study import (
     exposure_pairs,
     exposure_sums,
     fires_with_means,
+    match_pairs,
     size_correlation_columns,
     summed_means,
     window_means,
 )
 
 AQI_MEANS = ("co", "no2", "o3", "so2")
+SITE = ("Final_Latitude", "Final_Longitude")
 FIRE_FACTS = ("start_date", "Fire_State", "FIRE_SIZE", "FIRE_SIZE_CLASS", "STAT_CAUSE_DESCR")
 
 
@@ -82,15 +85,29 @@ def county_exposure(pairs: DataFrame) -> DataFrame:
         F.avg("no2_aqi").alias("avg_no2_aqi"))
 
 
-def per_fire_exposure(pairs: DataFrame) -> DataFrame:
-    """Per fire: pairs, distinct readings and sites, nearest distance, NO2 peak and mean."""
-    return pairs.groupBy("Fire_ID").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.countDistinct("_c0").alias("readings"),
-        F.countDistinct("Final_Latitude", "Final_Longitude").alias("sites"),
+def _distinct_fires(fires: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Id, place and start of each study fire once, with the number of its reports as ``reports``."""
+    return (study_fires(clean_fires(fires, cfg), cfg).groupBy("Fire_ID", "Fire_State", "start_date", "LATITUDE", "LONGITUDE")
+            .agg(F.count(F.lit(1)).alias("reports")))
+
+
+def per_fire_exposure(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per fire: pairs, distinct readings and sites, nearest distance, NO2 peak and mean.
+
+    Readings are summed per site and day before fires join them; copies of a
+    reading share both, so distinct readings add up.
+    """
+    by_day = study_readings(clean_readings(readings, cfg), cfg).groupBy(*SITE, "site_state", "Date_Local").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("_c0").alias("readings"), F.max("no2_aqi").alias("no2_max"),
+        F.sum("no2_aqi").alias("no2_sum"), F.count("no2_aqi").alias("no2_n"))
+    near = match_pairs(_distinct_fires(fires, cfg), materialized(by_day, "site-days"), cfg)
+    return near.groupBy("Fire_ID").agg(
+        F.sum(F.col("rows") * F.col("reports")).alias("pairs"),
+        F.sum("readings").alias("readings"),
+        F.countDistinct(*SITE).alias("sites"),
         F.min("distance_miles").alias("min_distance"),
-        F.max("no2_aqi").alias("max_no2_aqi"),
-        F.avg("no2_aqi").alias("avg_no2_aqi"),
+        F.max("no2_max").alias("max_no2_aqi"),
+        F.try_divide(F.sum("no2_sum"), F.sum("no2_n")).alias("avg_no2_aqi"),
     )
 
 
@@ -257,7 +274,7 @@ def county_exposure_job(spark, folder):
 
 
 def per_fire_exposure_job(spark, folder):
-    return per_fire_exposure(_pairs(spark, folder))
+    return per_fire_exposure(*tables(spark, folder, "fires", "readings"))
 
 
 def per_fire_before_after_job(spark, folder):

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from ashfall.plans import study
+from ashfall.plans import pair_reports, study
 from ashfall.sources.tables import FIRES_SCHEMA, READINGS_SCHEMA
 
 # Made-up fire reports: (id, state, latitude, start, year, size).
@@ -39,7 +39,7 @@ READINGS = [
 
 
 @pytest.fixture(scope="module")
-def pairs(spark):
+def inputs(spark):
     import datetime as dt
 
     fires = spark.createDataFrame(
@@ -50,8 +50,12 @@ def pairs(spark):
         vals = {p: (None if p == missing else aqi) for p in ("co", "so2", "o3", "no2")}
         rows.append((i, d, vals["co"], 0.1, vals["so2"], 0.1, vals["o3"], 0.1, vals["no2"], 0.1, lat,
                      None if lat is None else -120.0, st, "C"))
-    readings = spark.createDataFrame(rows, READINGS_SCHEMA)
-    return study.exposure_pairs(fires, readings).cache()
+    return fires, spark.createDataFrame(rows, READINGS_SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def pairs(inputs):
+    return study.exposure_pairs(*inputs).cache()
 
 
 def test_pairs(pairs):
@@ -93,3 +97,12 @@ def test_size_correlations(pairs):
 def test_ranked_pairs_puts_null_last(pairs):
     ranks = {(r.Fire_ID, r._c0): r.rn for r in study.ranked_pairs(pairs).collect()}
     assert ranks[(1, 4)] == 3 and ranks[(1, 3)] == 1 and ranks[(2, 3)] == 2
+
+
+def test_per_fire_exposure_counts_copies_as_pairs_but_not_as_readings(inputs):
+    fires, readings = inputs
+    got = {r.Fire_ID: r for r in pair_reports.per_fire_exposure(fires, readings.union(readings)).collect()}
+    assert sorted(got) == [1, 2, 3, 4]
+    one = got[1]
+    assert (one.pairs, one.readings, one.sites, one.max_no2_aqi) == (8, 4, 2, 99.0)
+    assert one.min_distance == pytest.approx(6.9094, abs=1e-4) and one.avg_no2_aqi == pytest.approx(139 / 3)
