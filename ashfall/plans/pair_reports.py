@@ -154,10 +154,19 @@ def top_fires_by_no2_change(per_fire: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "Fire_ID", "start_date", "FIRE_SIZE", "change")
 
 
-def readings_shared_by_fires(pairs: DataFrame) -> DataFrame:
-    """Readings paired with two or more distinct fires."""
-    return (pairs.groupBy("_c0").agg(F.countDistinct("Fire_ID").alias("fires"), F.count(F.lit(1)).alias("pairs"))
-            .where(F.col("fires") >= 2))
+def readings_shared_by_fires(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Readings paired with two or more distinct fires.
+
+    All readings of a site and day pair with the same fires, so fires are counted
+    per site and day and the readings look their number up.
+    """
+    site_day = [*SITE, "site_state", "Date_Local"]
+    distinct = materialized(study_readings(clean_readings(readings, cfg), cfg).groupBy("_c0", *site_day)
+                            .agg(F.count(F.lit(1)).alias("copies")), "readings")
+    near = match_pairs(_distinct_fires(fires, cfg), distinct.select(*site_day).distinct(), cfg)
+    found = near.groupBy(*site_day).agg(F.count(F.lit(1)).alias("fires"), F.sum("reports").alias("reports"))
+    return (distinct.join(found.where(F.col("fires") >= 2), site_day)
+            .select("_c0", "fires", (F.col("copies") * F.col("reports")).alias("pairs")))
 
 
 def nearest_reading_per_fire(pairs: DataFrame) -> DataFrame:
@@ -294,7 +303,7 @@ def top_fires_by_no2_change_job(spark, folder):
 
 
 def readings_shared_by_fires_job(spark, folder):
-    return readings_shared_by_fires(_pairs(spark, folder))
+    return readings_shared_by_fires(*tables(spark, folder, "fires", "readings"))
 
 
 def nearest_reading_per_fire_job(spark, folder):

@@ -106,3 +106,9 @@ def test_per_fire_exposure_counts_copies_as_pairs_but_not_as_readings(inputs):
     one = got[1]
     assert (one.pairs, one.readings, one.sites, one.max_no2_aqi) == (8, 4, 2, 99.0)
     assert one.min_distance == pytest.approx(6.9094, abs=1e-4) and one.avg_no2_aqi == pytest.approx(139 / 3)
+
+
+def test_shared_readings_count_their_copies(inputs):
+    fires, readings = inputs
+    got = sorted(map(tuple, pair_reports.readings_shared_by_fires(fires, readings.union(readings)).collect()))
+    assert got == [(1, 2, 4), (2, 2, 4), (3, 2, 4)]
