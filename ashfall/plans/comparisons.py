@@ -99,23 +99,62 @@ def near_far_change(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DE
             .withColumn("net_change", F.col("near_change") - F.col("far_change")))
 
 
-def restated_findings(before: DataFrame, after: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Per fire: its pairs and changes in two versions of the pair table, repeats counted once."""
-    versions = {"before": before, "after": after}
-    names = ["date_diff_fire_pollution", *[f"{p}_aqi" for p in POLLUTANTS]]
-    both = None
-    for version, pairs in versions.items():
-        one = pairs.select("Fire_ID", "_c0", *[
-            (F.col(c) if v == version else F.lit(None).cast(pairs.schema[c].dataType)).alias(f"{c}_{v}")
-            for v in versions for c in names])
-        both = one if both is None else both.unionByName(one)
-    pairs = both.groupBy("Fire_ID", "_c0").agg(*[F.max(f"{c}_{v}").alias(f"{c}_{v}") for v in versions for c in names])
-    old, new = (F.col(f"date_diff_fire_pollution_{v}") for v in versions)
-    return pairs.groupBy("Fire_ID").agg(
-        F.count(old).alias("pairs_before"), F.count(new).alias("pairs_after"),
-        F.count_if(old.isNull()).alias("added"), F.count_if(new.isNull()).alias("removed"),
-        *[_change(_number(f"{p}_aqi_{v}"), F.col(f"date_diff_fire_pollution_{v}"), cfg).alias(f"{p}_change_{v}")
-          for p in POLLUTANTS for v in versions])
+def _versions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, its columns in the two tables ending in ``_before`` and ``_after``.
+
+    Repeats count once, and what a table lacks is NULL.
+    """
+    names = [c for c in before.columns if c != key]
+    both = before.select(key, *[F.col(c).alias(f"{c}_before") for c in names]).unionByName(
+        after.select(key, *[F.col(c).alias(f"{c}_after") for c in names]), allowMissingColumns=True)
+    return both.groupBy(key).agg(*[F.max(c).alias(c) for c in both.columns if c != key])
+
+
+def restated_findings(fires: tuple[DataFrame, DataFrame], readings: tuple[DataFrame, DataFrame],
+                      cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per fire: its pairs and changes in two versions (before, after) of both tables, repeats counted once.
+
+    Readings with the same site and day in both versions pair with the same fires, so
+    they are summed before fires join them.  Each side carries its place and date in
+    the other version along, which tells whether a pair exists there too.
+    """
+    fire, site = ("Fire_State", "start_date", "LATITUDE", "LONGITUDE"), ("site_state", "Date_Local", *SITE)
+    values = [f"{p}_aqi" for p in POLLUTANTS]
+    f = materialized(_versions(*[study_fires(clean_fires(x, cfg), cfg).select("Fire_ID", *fire) for x in fires],
+                               "Fire_ID"), "fires")
+    r = _versions(*[study_readings(clean_readings(x, cfg), cfg).select("_c0", *site, *values) for x in readings], "_c0")
+    places = [f"{c}_{v}" for c in site for v in ("before", "after")]
+    sums = materialized(r.groupBy(*places).agg(F.count(F.lit(1)).alias("pairs"), *[
+        agg(_number(f"{p}_aqi_{v}")).alias(f"{p}_{name}_{v}") for v in ("before", "after") for p in POLLUTANTS
+        for name, agg in (("sum", F.sum), ("n", F.count))]), "site-days")
+
+    def per_fire(version: str, other: str) -> DataFrame:
+        here = {f"{c}_{version}": c for c in (*fire, *site)}
+        measured = [f"{p}_{name}_{version}" for p in POLLUTANTS for name in ("sum", "n")]
+        near = match_pairs(
+            f.withColumnsRenamed(here),
+            sums.where(F.col(f"Date_Local_{version}").isNotNull())
+            .select("pairs", *places, *measured).withColumnsRenamed(here), cfg)
+        there = [F.col(f"{c}_{other}") for c in ("LATITUDE", "LONGITUDE", *SITE)]
+        apart = F.datediff(f"Date_Local_{other}", f"start_date_{other}")
+        lasting = ((F.col(f"Fire_State_{other}") == F.col(f"site_state_{other}"))
+                   & apart.between(-cfg.days_before, cfg.days_after)
+                   & (great_circle_miles(*there, cfg.earth_radius_miles) < cfg.radius_miles))
+
+        def mean(p: str, span: tuple[int, int]) -> Column:
+            inside = F.col("date_diff_fire_pollution").between(*span)
+            return F.try_divide(*[F.sum(F.when(inside, F.col(f"{p}_{name}_{version}"))) for name in ("sum", "n")])
+
+        return near.groupBy("Fire_ID").agg(
+            F.sum("pairs").alias(f"pairs_{version}"), F.sum(F.when(lasting, F.col("pairs"))).alias(f"lasting_{version}"),
+            *[(mean(p, cfg.post_span) - mean(p, cfg.pre_span)).alias(f"{p}_change_{version}") for p in POLLUTANTS])
+
+    found = (per_fire("before", "after").join(per_fire("after", "before"), "Fire_ID", "full")
+             .fillna(0, [f"{c}_{v}" for c in ("pairs", "lasting") for v in ("before", "after")]))
+    return found.select("Fire_ID", "pairs_before", "pairs_after",
+                        (F.col("pairs_after") - F.col("lasting_after")).alias("added"),
+                        (F.col("pairs_before") - F.col("lasting_before")).alias("removed"),
+                        *[f"{p}_change_{v}" for p in POLLUTANTS for v in ("before", "after")])
 
 
 def fire_complex_exposure(pairs: DataFrame, fires: DataFrame, complexes: DataFrame,
@@ -199,8 +238,8 @@ def near_far_change_job(spark, folder):
 def restated_findings_job(spark, folder):
     fires, fire_delivery, readings, reading_delivery = tables(
         spark, folder, "fires", "fire_updates", "readings", "reading_updates")
-    return restated_findings(exposure_pairs(fires, readings),
-                             deliveries.refresh_pairs(fires, fire_delivery, readings, reading_delivery))
+    return restated_findings((fires, deliveries.upsert_fires(fires, fire_delivery)),
+                             (readings, deliveries.upsert_readings(readings, reading_delivery)))
 
 
 def fire_complex_exposure_job(spark, folder):
