@@ -150,6 +150,16 @@ def summed_means(*pollutants: str) -> list:
     return [F.try_divide(F.sum(f"{p}_sum"), F.sum(f"{p}_n")).alias(f"avg_{p}_aqi") for p in pollutants]
 
 
+def peak_readings(readings: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The clean reading with the highest NO2 of each site and day; ties go to the lowest reading id.
+
+    All readings of a site and day pair with the same fires, so no other can be a
+    peak of the pairs.
+    """
+    return top_one(study_readings(clean_readings(readings, cfg), cfg),
+                   ("Final_Latitude", "Final_Longitude", "site_state", "Date_Local"), (PEAK_ORDER[0], PEAK_ORDER[2]))
+
+
 def distance_profile(pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Mean AQI of each pollutant per distance band, sorted by band label."""
     band = distance_band("distance_miles", cfg.near_edge, cfg.far_edge).alias("distance_category")
@@ -268,7 +278,9 @@ def exported(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
 
 def daily_peaks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily peaks, also exported as the CSV result ``all_data``."""
-    return exported(spark, daily_peaks(study_pairs(spark, folder)), "all_data")
+    fires, readings = tables(spark, folder, "fires", "readings")
+    peaks = materialized(peak_readings(readings), "site-peaks")
+    return exported(spark, daily_peaks(pair_columns(match_pairs(study_fires(clean_fires(fires)), peaks))), "all_data")
 
 
 def ranked_pairs_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from ashfall.operators import proximity
-from ashfall.plans import comparisons
+from ashfall.plans import comparisons, study
 from ashfall.sources.tables import FIRES_SCHEMA, READINGS_SCHEMA
 
 COPIES = 40
@@ -29,6 +29,7 @@ def folder(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job,want", [
     (comparisons.restated_findings_job, {"pairs_before": COPIES, "pairs_after": COPIES, "added": 0, "removed": 0}),
+    (study.daily_peaks_job, {"_c0": COPIES - 1, "no2_aqi": COPIES - 1.0, "rn": 1}),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_readings_of_a_site_and_day_join_fires_once(spark, folder, monkeypatch, job, want):
     joined, join = [], proximity.parted_join
