@@ -12,7 +12,7 @@ from ashfall.config import StudyConfig
 from ashfall.functions import present
 from ashfall.operators.clean import clean_fires
 from ashfall.operators.materialize import materialized
-from ashfall.operators.proximity import distinct_sites, near_points
+from ashfall.operators.proximity import near_points
 from ashfall.plans.common import DEFAULT, tables
 from ashfall.plans.reading_reports import SITE, dated, site_day_over_day, sited
 
@@ -88,14 +88,6 @@ def matched_control_days(panel: DataFrame) -> DataFrame:
                           *[(F.col(m) - F.col("control")[m]).alias(f"{p}_change") for p, m in zip(POLLUTANTS, MEANS)])
 
 
-def neighbours(sites: DataFrame, miles: float = NEIGHBOUR_MILES, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Pairs of different sites less than ``miles`` apart, each once; the second site's columns end in ``_2``."""
-    others = sites.select(*[F.col(c).alias(f"{c}_2") for c in SITE])
-    once = F.struct(*SITE) < F.struct(*others.columns)
-    return near_points(sites, others, left_point=SITE, right_point=tuple(others.columns), radius=miles,
-                       earth_radius=cfg.earth_radius_miles, condition=once)
-
-
 def spatial_autocorrelation(readings: DataFrame, miles: float = NEIGHBOUR_MILES, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Moran's I of each day's mean AQIs, with equal weights for all neighbouring sites.
 
@@ -107,9 +99,12 @@ def spatial_autocorrelation(readings: DataFrame, miles: float = NEIGHBOUR_MILES,
     centred = days.join(daily, "calendar_day").select(
         "calendar_day", *SITE, *[(F.col(m) - F.col(f"mean_{m}")).alias(m) for m in MEANS])
     centred = materialized(centred, "site-days")
-    second = centred.select("calendar_day", *[F.col(c).alias(f"{c}_2") for c in (*SITE, *MEANS)])
-    linked = (neighbours(distinct_sites(days, *SITE), miles, cfg).select(*SITE, *[f"{c}_2" for c in SITE])
-              .join(centred, [*SITE]).join(second, ["calendar_day", *[f"{c}_2" for c in SITE]]))
+    second = centred.toDF(*[f"{c}_2" for c in centred.columns])
+    others = tuple(f"{c}_2" for c in SITE)
+    # The days take part in the search for neighbours, so site-days are shuffled and not their pairs.
+    linked = near_points(centred, second, left_point=SITE, right_point=others, radius=miles,
+                         earth_radius=cfg.earth_radius_miles, keys=[("calendar_day", "calendar_day_2")],
+                         condition=F.struct(*SITE) < F.struct(*others))
 
     def by_pollutant(df: DataFrame, *measures: tuple[str, str]) -> DataFrame:
         """One row per day and pollutant, each measure from the column named after the pollutant's."""

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from ashfall.operators import proximity
-from ashfall.plans import comparisons, study
+from ashfall.plans import comparisons, site_days, study
 from ashfall.sources.tables import FIRES_SCHEMA, READINGS_SCHEMA
 
 COPIES = 40
@@ -43,3 +43,19 @@ def test_readings_of_a_site_and_day_join_fires_once(spark, folder, monkeypatch,
     (row,) = job(spark, folder).collect()
     assert {name: row[name] for name in want} == want
     assert joined and max(joined) == 1
+
+
+def test_sites_without_a_day_in_common_are_not_paired(spark, monkeypatch):
+    found, near = [], site_days.near_points
+
+    def counted(*args, **kwargs):
+        pairs = near(*args, **kwargs)
+        found.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(site_days, "near_points", counted)
+    rows = [("5/1/14", 1.0, 1.0, 1.0, 1.0, 36.0, -120.0), ("5/2/14", 2.0, 2.0, 2.0, 2.0, 36.1, -120.0)]
+    readings = spark.createDataFrame(rows, "local_date string, co_aqi double, no2_aqi double, o3_aqi double, "
+                                           "so2_aqi double, Final_Latitude double, Final_Longitude double")
+    assert {r.links for r in site_days.spatial_autocorrelation(readings).collect()} == {0}
+    assert found == [0]
