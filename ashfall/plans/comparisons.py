@@ -23,7 +23,7 @@ from ashfall.plans import deliveries
 from ashfall.plans import result_sql as _sql
 from ashfall.plans.common import DEFAULT, tables
 from ashfall.plans.fire_reports import fire_complexes
-from ashfall.plans.study import exposure_pairs, match_pairs
+from ashfall.plans.study import match_pairs, summed_means
 
 POLLUTANTS = ("co", "no2", "o3", "so2")
 SHIFTS = (-60, -45, -30, -15, 0, 15, 30, 45, 60)
@@ -157,30 +157,39 @@ def restated_findings(fires: tuple[DataFrame, DataFrame], readings: tuple[DataFr
                         *[f"{p}_change_{v}" for p in POLLUTANTS for v in ("before", "after")])
 
 
-def fire_complex_exposure(pairs: DataFrame, fires: DataFrame, complexes: DataFrame,
+def fire_complex_exposure(fires: DataFrame, readings: DataFrame, complexes: DataFrame,
                           cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Distance profile and before/after change per complex of fires, each reading once.
 
-    ``fires`` are cleaned reports and ``complexes`` the result of ``fire_complexes``.  A
-    reading counts at its smallest distance to any fire of the complex, and its offset
-    from the earliest start.
+    ``complexes`` is the result of ``fire_complexes``.  A reading counts at its smallest
+    distance to any fire of the complex, and its offset from the earliest start.  Both
+    are the same for all readings of a site and day, so these are summed before fires
+    join them.
     """
-    starts = complexes.join(fires.select("Fire_ID", "start_date"), "Fire_ID").groupBy("complex_id").agg(
+    clean = clean_fires(fires, cfg)
+    members = complexes.select("Fire_ID", "complex_id")
+    starts = members.join(clean.select("Fire_ID", "start_date"), "Fire_ID").groupBy("complex_id").agg(
         F.min("start_date").alias("start_date"))
+    site_day = [*SITE, "site_state", "Date_Local"]
     values = [f"{p}_aqi" for p in POLLUTANTS]
-    readings = (pairs.select("Fire_ID", "_c0", "Date_Local", "distance_miles", *values)
-                .join(complexes.select("Fire_ID", "complex_id"), "Fire_ID").groupBy("complex_id", "_c0")
-                .agg(F.min("distance_miles").alias("distance_miles"),
-                     *[F.max(c).alias(c) for c in ("Date_Local", *values)])
-                .join(starts, "complex_id"))
+    sums = [f"{p}_{name}" for p in POLLUTANTS for name in ("sum", "n")]
+    by_day = (study_readings(clean_readings(readings, cfg), cfg).groupBy("_c0", *site_day)
+              .agg(*[F.max(c).alias(c) for c in values]).groupBy(*site_day)
+              .agg(F.count(F.lit(1)).alias("readings"), *[
+                  agg(_number(f"{p}_aqi")).alias(f"{p}_{name}") for p in POLLUTANTS
+                  for name, agg in (("sum", F.sum), ("n", F.count))]))
+    burning = (study_fires(clean, cfg).select("Fire_ID", "Fire_State", "start_date", "LATITUDE", "LONGITUDE")
+               .join(members, "Fire_ID"))
+    near = (match_pairs(burning, materialized(by_day, "site-days"), cfg).groupBy("complex_id", *site_day)
+            .agg(F.min("distance_miles").alias("distance_miles"), *[F.max(c).alias(c) for c in ("readings", *sums)])
+            .join(starts, "complex_id"))
     offset = F.datediff("Date_Local", "start_date")
     spans = {"pre": cfg.pre_span, "post": cfg.post_span}
-    inside = [agg(F.when(offset.between(*span), _number(f"{p}_aqi"))).alias(f"{p}_{name}_{kind}")
-              for p in POLLUTANTS for name, span in spans.items() for kind, agg in (("sum", F.sum), ("n", F.count))]
-    bands = readings.groupBy(
+    inside = [F.sum(F.when(offset.between(*span), F.col(f"{p}_{kind}"))).alias(f"{p}_{name}_{kind}")
+              for p in POLLUTANTS for name, span in spans.items() for kind in ("sum", "n")]
+    bands = near.groupBy(
         "complex_id", distance_band("distance_miles", cfg.near_edge, cfg.far_edge).alias("distance_category"),
-        "start_date").agg(F.count(F.lit(1)).alias("readings"),
-                          *[F.avg(_number(c)).alias(f"avg_{c}") for c in values], *inside)
+        "start_date").agg(F.sum("readings").alias("readings"), *summed_means(*POLLUTANTS), *inside)
     whole = Window.partitionBy("complex_id")  # at most one row per distance band
 
     def mean(p: str, name: str) -> Column:
@@ -244,8 +253,7 @@ def restated_findings_job(spark, folder):
 
 def fire_complex_exposure_job(spark, folder):
     fires, readings = tables(spark, folder, "fires", "readings")
-    clean = clean_fires(fires)
-    return fire_complex_exposure(exposure_pairs(fires, readings), clean, materialized(fire_complexes(clean)))
+    return fire_complex_exposure(fires, readings, materialized(fire_complexes(clean_fires(fires))))
 
 
 # Result SQL (DuckDB).

@@ -29,6 +29,7 @@ def folder(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job,want", [
     (comparisons.restated_findings_job, {"pairs_before": COPIES, "pairs_after": COPIES, "added": 0, "removed": 0}),
+    (comparisons.fire_complex_exposure_job, {"readings": COPIES, "avg_no2_aqi": (COPIES - 1) / 2}),
     (study.daily_peaks_job, {"_c0": COPIES - 1, "no2_aqi": COPIES - 1.0, "rn": 1}),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_readings_of_a_site_and_day_join_fires_once(spark, folder, monkeypatch, job, want):
