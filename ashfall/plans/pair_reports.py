@@ -21,6 +21,7 @@ from ashfall.plans.study import (
     exposure_sums,
     fires_with_means,
     match_pairs,
+    peak_readings,
     size_correlation_columns,
     summed_means,
     window_means,
@@ -183,10 +184,13 @@ def fires_without_readings(fires: DataFrame, pairs: DataFrame, cfg: StudyConfig
             .select("Fire_ID", "Fire_State", "start_date", "FIRE_SIZE"))
 
 
-def daily_peaks_per_fire(pairs: DataFrame) -> DataFrame:
+def daily_peaks_per_fire(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The highest-NO2 pair of each fire and reading date; ties go to the lowest reading id."""
     cols = ["Fire_ID", "Date_Local", "date_diff_fire_pollution", "_c0", "no2_aqi", "distance_miles"]
-    return top_one(pairs.select(*cols), ["Fire_ID", "Date_Local"], [("no2_aqi", True), ("_c0", False)]).select(*cols)
+    peaks = materialized(peak_readings(readings, cfg).select("_c0", *SITE, "site_state", "Date_Local", "no2_aqi"),
+                         "site-peaks")
+    pairs = match_pairs(_distinct_fires(fires, cfg), peaks, cfg).select(*cols)
+    return top_one(pairs, ["Fire_ID", "Date_Local"], [("no2_aqi", True), ("_c0", False)]).select(*cols)
 
 
 def size_correlations_per_fire(fires: DataFrame) -> DataFrame:
@@ -316,7 +320,7 @@ def fires_without_readings_job(spark, folder):
 
 
 def daily_peaks_per_fire_job(spark, folder):
-    return daily_peaks_per_fire(_pairs(spark, folder))
+    return daily_peaks_per_fire(*tables(spark, folder, "fires", "readings"))
 
 
 def size_correlations_per_fire_job(spark, folder):

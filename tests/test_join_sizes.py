@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from ashfall.operators import proximity
-from ashfall.plans import comparisons, site_days, study
+from ashfall.plans import comparisons, pair_reports, site_days, study
 from ashfall.sources.tables import FIRES_SCHEMA, READINGS_SCHEMA
 
 COPIES = 40
@@ -31,6 +31,7 @@ def folder(spark, tmp_path_factory):
     (comparisons.restated_findings_job, {"pairs_before": COPIES, "pairs_after": COPIES, "added": 0, "removed": 0}),
     (comparisons.fire_complex_exposure_job, {"readings": COPIES, "avg_no2_aqi": (COPIES - 1) / 2}),
     (study.daily_peaks_job, {"_c0": COPIES - 1, "no2_aqi": COPIES - 1.0, "rn": 1}),
+    (pair_reports.daily_peaks_per_fire_job, {"_c0": COPIES - 1, "date_diff_fire_pollution": 2}),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_readings_of_a_site_and_day_join_fires_once(spark, folder, monkeypatch, job, want):
     joined, join = [], proximity.parted_join
