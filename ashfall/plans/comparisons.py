@@ -10,6 +10,7 @@ pollution_episodes     starts from stretches of unhealthy air and looks for fire
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,10 +36,22 @@ def _number(value: Column | str) -> Column:
     return F.when(~F.isnan(value), F.col(value) if isinstance(value, str) else value)
 
 
-def _change(value: Column, offset: Column, cfg: StudyConfig) -> Column:
-    """Mean of ``value`` after the start minus the mean before it."""
-    before, after = (F.avg(F.when(offset.between(*span), value)) for span in (cfg.pre_span, cfg.post_span))
-    return after - before
+def _start_sums(readings: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Clean readings added up per site and start date (``_start``) that they can pair with.
+
+    ``pairs`` is their number, ``<pollutant>_<before or after>_sum`` and ``_n`` the sum and
+    number of their AQI values before and after that date.
+    """
+    offset = F.explode(F.sequence(F.lit(-cfg.days_before), F.lit(cfg.days_after)))
+    spans = {"before": cfg.pre_span, "after": cfg.post_span}
+    by_day = readings.groupBy(*SITE, "site_state", "Date_Local").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        *[agg(_number(f"{p}_aqi")).alias(f"{p}_{name}") for p in POLLUTANTS for name, agg in (("sum", F.sum), ("n", F.count))])
+    return (by_day.withColumn("_offset", offset)
+            .groupBy(*SITE, "site_state", F.date_sub("Date_Local", F.col("_offset")).alias("_start"))
+            .agg(F.sum("pairs").alias("pairs"),
+                 *[F.sum(F.when(F.col("_offset").between(*span), F.col(f"{p}_{name}"))).alias(f"{p}_{when}_{name}")
+                   for p in POLLUTANTS for when, span in spans.items() for name in ("sum", "n")]))
 
 
 def placebo_study(fires: DataFrame, readings: DataFrame, shifts: Sequence[int] = SHIFTS,
@@ -46,17 +59,23 @@ def placebo_study(fires: DataFrame, readings: DataFrame, shifts: Sequence[int] =
     """Pairs, fires and mean change per fire with all start dates moved by each of ``shifts`` days.
 
     The fires are those of the study, chosen by their true dates.  A shift without
-    pairs has counts of 0.
+    pairs has counts of 0.  Readings are summed per site and start date before fires
+    join them; no row per pair is built.
     """
     shift = F.explode(F.array(*[F.lit(s) for s in shifts])).alias("shift_days")
     moved = (study_fires(clean_fires(fires, cfg), cfg)
              .select("Fire_ID", "Fire_State", "LATITUDE", "LONGITUDE", "start_date", shift)
              .withColumn("start_date", F.date_add("start_date", F.col("shift_days"))))
-    measured = study_readings(clean_readings(readings, cfg), cfg, window=False).select(
-        "_c0", "site_state", "Date_Local", *SITE, *[f"{p}_aqi" for p in POLLUTANTS])
-    per_fire = match_pairs(moved, measured, cfg).groupBy("shift_days", "Fire_ID").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        *[_change(_number(f"{p}_aqi"), F.col("date_diff_fire_pollution"), cfg).alias(p) for p in POLLUTANTS])
+    sums = _start_sums(study_readings(clean_readings(readings, cfg), cfg, window=False), cfg)
+    starts = materialized(moved.select(F.col("start_date").alias("_start")).distinct(), "starts")
+    near = match_pairs(moved, materialized(sums.join(starts, "_start", "left_semi"), "site-starts"),
+                       replace(cfg, days_before=0, days_after=0), reading_day="_start")
+
+    def mean(p: str, when: str) -> Column:
+        return F.try_divide(F.sum(f"{p}_{when}_sum"), F.sum(f"{p}_{when}_n"))
+
+    per_fire = near.groupBy("shift_days", "Fire_ID").agg(
+        F.sum("pairs").alias("pairs"), *[(mean(p, "after") - mean(p, "before")).alias(p) for p in POLLUTANTS])
     found = per_fire.groupBy("shift_days").agg(
         F.sum("pairs").alias("pairs"), F.count(F.lit(1)).alias("fires"),
         *[F.avg(p).alias(f"avg_{p}_change") for p in POLLUTANTS])
@@ -71,15 +90,7 @@ def near_far_change(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DE
     and possible start date before fires join them; no row per reading is built.
     """
     f = study_fires(clean_fires(fires, cfg), cfg).select("Fire_ID", "Fire_State", "start_date", "LATITUDE", "LONGITUDE")
-    offset = F.explode(F.sequence(F.lit(-cfg.days_before), F.lit(cfg.days_after)))
-    spans = {"before": cfg.pre_span, "after": cfg.post_span}
-    parts = [(p, when) for p in POLLUTANTS for when in spans]
-    by_day = study_readings(clean_readings(readings, cfg), cfg).groupBy(*SITE, "site_state", "Date_Local").agg(
-        *[agg(_number(f"{p}_aqi")).alias(f"{p}_{name}") for p in POLLUTANTS for name, agg in (("sum", F.sum), ("n", F.count))])
-    sums = (by_day.withColumn("_offset", offset)
-            .groupBy(*SITE, "site_state", F.date_sub("Date_Local", F.col("_offset")).alias("_start"))
-            .agg(*[F.sum(F.when(F.col("_offset").between(*spans[when]), F.col(f"{p}_{name}"))).alias(f"{p}_{when}_{name}")
-                   for p, when in parts for name in ("sum", "n")]))
+    sums = _start_sums(study_readings(clean_readings(readings, cfg), cfg), cfg).drop("pairs")
     joined = band_pairs(f, sums, event_day="start_date", reading_day="_start", days_before=0, days_after=0,
                         state_keys=("Fire_State", "site_state"))
     miles = great_circle_miles("LATITUDE", "LONGITUDE", *SITE, cfg.earth_radius_miles)

@@ -47,6 +47,20 @@ def test_readings_of_a_site_and_day_join_fires_once(spark, folder, monkeypatch,
     assert joined and max(joined) == 1
 
 
+def test_placebo_study_joins_each_site_once_per_start(spark, monkeypatch, folder):
+    joined, join = [], proximity.parted_join
+
+    def counted(*args, **kwargs):
+        found = join(*args, **kwargs)
+        joined.append(found.count())
+        return found
+
+    monkeypatch.setattr(proximity, "parted_join", counted)
+    found = {r.shift_days: (r.pairs, r.fires) for r in comparisons.placebo_study_job(spark, folder).collect()}
+    assert found == {s: (COPIES, 1) if s == 0 else (0, 0) for s in comparisons.SHIFTS}
+    assert joined == [1]
+
+
 def test_sites_without_a_day_in_common_are_not_paired(spark, monkeypatch):
     found, near = [], site_days.near_points
 
