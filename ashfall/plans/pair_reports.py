@@ -3,6 +3,8 @@ date; per-fire summaries and before/after changes; rankings and estimates."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -170,11 +172,21 @@ def readings_shared_by_fires(fires: DataFrame, readings: DataFrame, cfg: StudyCo
             .select("_c0", "fires", (F.col("copies") * F.col("reports")).alias("pairs")))
 
 
-def nearest_reading_per_fire(pairs: DataFrame) -> DataFrame:
-    """The closest pair of each fire; ties go to the lowest reading id."""
-    best = top_one(pairs.select("Fire_ID", "_c0", "Date_Local", "distance_miles"), ["Fire_ID"],
+def nearest_reading_per_fire(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The closest pair of each fire; ties go to the lowest reading id.
+
+    All readings of a site are equally far from a fire, so only the lowest id per site
+    and start date it can pair with joins the fires.
+    """
+    offset = F.explode(F.sequence(F.lit(-cfg.days_before), F.lit(cfg.days_after)))
+    first = (study_readings(clean_readings(readings, cfg), cfg)
+             .select("_c0", *SITE, "site_state", "Date_Local", offset.alias("_offset"))
+             .groupBy(*SITE, "site_state", F.date_sub("Date_Local", F.col("_offset")).alias("_start"))
+             .agg(F.min("_c0").alias("_c0"), F.min_by("Date_Local", "_c0").alias("Date_Local")))
+    near = match_pairs(_distinct_fires(fires, cfg), materialized(first, "site-starts"),
+                       replace(cfg, days_before=0, days_after=0), reading_day="_start")
+    return top_one(near.select("Fire_ID", "_c0", "Date_Local", "distance_miles"), ["Fire_ID"],
                    [("distance_miles", False), ("_c0", False)])
-    return best.select("Fire_ID", "_c0", "Date_Local", "distance_miles")
 
 
 def fires_without_readings(fires: DataFrame, pairs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -311,7 +323,7 @@ def readings_shared_by_fires_job(spark, folder):
 
 
 def nearest_reading_per_fire_job(spark, folder):
-    return nearest_reading_per_fire(_pairs(spark, folder))
+    return nearest_reading_per_fire(*tables(spark, folder, "fires", "readings"))
 
 
 def fires_without_readings_job(spark, folder):

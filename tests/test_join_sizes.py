@@ -32,6 +32,7 @@ def folder(spark, tmp_path_factory):
     (comparisons.fire_complex_exposure_job, {"readings": COPIES, "avg_no2_aqi": (COPIES - 1) / 2}),
     (study.daily_peaks_job, {"_c0": COPIES - 1, "no2_aqi": COPIES - 1.0, "rn": 1}),
     (pair_reports.daily_peaks_per_fire_job, {"_c0": COPIES - 1, "date_diff_fire_pollution": 2}),
+    (pair_reports.nearest_reading_per_fire_job, {"_c0": 0, "Date_Local": dt.date(2014, 5, 12)}),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_readings_of_a_site_and_day_join_fires_once(spark, folder, monkeypatch, job, want):
     joined, join = [], proximity.parted_join
