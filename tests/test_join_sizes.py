@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from ashfall.operators import proximity
+from ashfall.operators import proximity, ranking
 from ashfall.plans import comparisons, pair_reports, site_days, study
 from ashfall.sources.tables import FIRES_SCHEMA, READINGS_SCHEMA
 
@@ -76,3 +76,21 @@ def test_sites_without_a_day_in_common_are_not_paired(spark, monkeypatch):
                                            "so2_aqi double, Final_Latitude double, Final_Longitude double")
     assert {r.links for r in site_days.spatial_autocorrelation(readings).collect()} == {0}
     assert found == [0]
+
+
+def test_ranked_pairs_stores_readings_and_not_pairs(spark, folder, tmp_path, monkeypatch):
+    fires = spark.read.parquet(f"{folder}/fires.parquet")
+    many = fires.drop("_c0").crossJoin(spark.range(30).withColumnRenamed("id", "_c0")).select(*fires.columns)
+    many.write.parquet(f"{tmp_path}/fires.parquet")
+    spark.read.parquet(f"{folder}/readings.parquet").write.parquet(f"{tmp_path}/readings.parquet")
+    stored = []
+    for module in (study, ranking):
+        def noted(df, *args, store=module.materialized):
+            found = store(df, *args)
+            stored.append(found.count())
+            return found
+
+        monkeypatch.setattr(module, "materialized", noted)
+    ranks = {r.rn: (r._c0, r.Fire_ID) for r in study.ranked_pairs_job(spark, str(tmp_path)).collect()}
+    assert ranks == {i + 1: (COPIES - 1 - i // 30, i % 30) for i in range(30 * COPIES)}
+    assert max(stored) == COPIES
