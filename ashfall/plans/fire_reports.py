@@ -3,12 +3,17 @@ duplicate reports and fire complexes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ashfall.config import StudyConfig
+from ashfall.functions import present
+from ashfall.functions.geo import Grid
 from ashfall.operators.clean import clean_fires, fire_rejections
 from ashfall.operators.components import connected_components
+from ashfall.operators.materialize import materialized
 from ashfall.operators.proximity import near_points
 from ashfall.plans import result_sql as _sql
 from ashfall.plans.common import DEFAULT, output_root, tables
@@ -57,29 +62,45 @@ def duplicate_fire_reports(clean: DataFrame, max_miles: float = 0.25, cfg: Study
     return found.select("Fire_ID", F.col("b_Fire_ID").alias("duplicate_of"), "distance_miles")
 
 
-def fire_links(clean: DataFrame, max_miles: float = 5.0, max_days: int = 3, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Pairs of fires that started at most ``max_days`` apart and ``max_miles`` apart.
+def fire_places(clean: DataFrame, max_miles: float = 5.0, max_days: int = 3, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Located fires with ``place``, the smallest Fire_ID of their cell and period, which are so small
+    that any two fires in them are at most ``max_miles`` and ``max_days`` apart."""
+    across = 2 * math.sin(max_miles / cfg.earth_radius_miles / 2) / math.sqrt(2)
+    cells = Grid(max_miles, cfg.earth_radius_miles, 0.999 * math.degrees(across)).home_cell("LATITUDE", "LONGITUDE")
+    period = F.floor(F.unix_date("start_date") / (max_days + 1))
+    first = F.min("Fire_ID").over(Window.partitionBy(*cells, period))
+    placed = F.col("Fire_ID").isNotNull() & present("LATITUDE") & present("LONGITUDE")
+    return (_located(clean).select("Fire_ID", "start_date", "LATITUDE", "LONGITUDE")
+            .withColumn("place", F.when(placed, first).otherwise(F.col("Fire_ID"))))
+
 
-    Each fire is copied to the days of its band so the date test is an equality
-    key next to the grid cell.
+def place_links(places: DataFrame, max_miles: float = 5.0, max_days: int = 3, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Pairs of places with fires that started at most ``max_days`` and ``max_miles`` apart, or with the same fire.
+
+    Such fires grow with their square where they are dense, but two places have one link
+    however many of their fires are close.  Each fire is copied to the days from its start
+    on that its partner may have, so the date test is an equality key next to the grid cell.
     """
-    cols = ["Fire_ID", "start_date", "LATITUDE", "LONGITUDE"]
-    a = (_located(clean).select(*cols)
-         .withColumn("_day", F.explode(F.sequence(F.date_sub("start_date", max_days),
-                                                  F.date_add("start_date", max_days)))))
-    b = _other_side(_located(clean).select(*cols), cols)
-    found = near_points(a, b, left_point=("LATITUDE", "LONGITUDE"), right_point=("b_LATITUDE", "b_LONGITUDE"),
-                        radius=max_miles, earth_radius=cfg.earth_radius_miles, inclusive=True,
-                        keys=[("_day", "b_start_date")], condition=F.col("Fire_ID") < F.col("b_Fire_ID"))
-    return found.select(F.col("Fire_ID").alias("src"), F.col("b_Fire_ID").alias("dst"))
+    a = places.select("place", "LATITUDE", "LONGITUDE",
+                      F.explode(F.sequence("start_date", F.date_add("start_date", max_days))).alias("_day"))
+    b = _other_side(places, ["place", "start_date", "LATITUDE", "LONGITUDE"])
+    near = near_points(a, b, left_point=("LATITUDE", "LONGITUDE"), right_point=("b_LATITUDE", "b_LONGITUDE"),
+                       radius=max_miles, earth_radius=cfg.earth_radius_miles, inclusive=True,
+                       keys=[("_day", "b_start_date")], condition=F.col("place") != F.col("b_place"))
+    between = near.select(F.least("place", "b_place").alias("src"), F.greatest("place", "b_place").alias("dst"))
+    repeated = places.select(F.min("place").over(Window.partitionBy("Fire_ID")).alias("src"), F.col("place").alias("dst"))
+    return between.distinct().unionByName(repeated.where(F.col("src") != F.col("dst")))
 
 
 def fire_complexes(clean: DataFrame, max_miles: float = 5.0, max_days: int = 3, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Every located fire with its complex (smallest Fire_ID among fires linked to
-    it directly or through others) and the complex's size."""
-    nodes = _located(clean).select("Fire_ID")
-    labelled = connected_components(nodes, fire_links(clean, max_miles, max_days, cfg), "Fire_ID", "src", "dst",
-                                     "complex_id")
+    it directly or through others) and the complex's size.
+
+    Fires of one place are all linked to each other, so only places are followed.
+    """
+    places = materialized(fire_places(clean, max_miles, max_days, cfg), "fire-places")
+    labelled = connected_components(places.select("Fire_ID", "place"), place_links(places, max_miles, max_days, cfg),
+                                    "place", "src", "dst", "complex_id")
     sizes = labelled.groupBy(F.col("complex_id").alias("_cid")).agg(F.count(F.lit(1)).alias("fires_in_complex"))
     return (labelled.join(sizes, F.col("complex_id") == F.col("_cid"))
             .select("Fire_ID", "complex_id", "fires_in_complex"))

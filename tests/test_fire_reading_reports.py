@@ -3,6 +3,7 @@ against a brute-force union-find."""
 
 from __future__ import annotations
 
+import datetime as dt
 
 import numpy as np
 import pytest
@@ -79,3 +80,14 @@ def test_fire_complexes_match_union_find(spark, data_root, scale):
     got = {r.Fire_ID: (r.complex_id, r.fires_in_complex) for r in fr.fire_complexes_job(spark, f"{data_root}/{scale}").collect()}
     assert got == expected
     assert any(size > 1 for _, size in expected.values())
+
+
+def test_links_of_dense_fires_grow_with_places(spark):
+    """Made-up fires: 300 within two miles on two days, one three miles off, one far away and one twice in the table."""
+    rows = [(i, dt.date(2014, 5, 1 + i % 2), 36.01 + i * 1e-4, -120.01) for i in range(300)]
+    rows += [(300, dt.date(2014, 5, 4), 36.08, -120.01), (301, dt.date(2014, 5, 1), 40.0, -120.0),
+             (302, dt.date(2014, 5, 1), 36.01, -120.01), (302, dt.date(2014, 5, 1), 45.0, -120.0)]
+    fires = spark.createDataFrame(rows, "Fire_ID long, start_date date, LATITUDE double, LONGITUDE double")
+    assert fr.place_links(fr.fire_places(fires)).count() < 20
+    got = {(r.Fire_ID, r.complex_id, r.fires_in_complex) for r in fr.fire_complexes(fires).collect()}
+    assert got == {(i, 0, 303) for i in (*range(301), 302)} | {(301, 301, 1)}
