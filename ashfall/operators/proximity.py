spatial_autocorrelation: search each pair of neighbouring sites from one end

Symptom: the query shuffles more than it reads, because every site-day is copied to all grid cells around it.
Evidence: over 0.07 GB it shuffled 132 MB, 76 MB of them these copies (2.3 million for 0.5 million site-days), and both ends of a pair found each other.
Fix: near_points can now search the cells after a point's own only, which finds each pair once; spatial_autocorrelation uses this.
Effect: at 1 GB of input CPU 982 -> 834 s, shuffle 1.58 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 38 -> 53 s, peak JVM execution memory of a task 210 -> 185 MB; at 6 GB of input CPU 23593 -> 17354 s, shuffle 8.77 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.51 GB, longest task 235 -> 260 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 975 -> 683 s, shuffle 1.58 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 210 -> 185 MB.

@@ -66,15 +66,23 @@ def near_points(
     inclusive: bool = False,
     distance: str = "distance_miles",
     cell_degrees: float | None = None,
+    once: bool = False,
 ) -> DataFrame:
     """Every (left, right) row pair closer than ``radius`` miles (at most, with ``inclusive``).
 
     ``keys`` are extra equality conditions (left column, right column), and
     ``condition`` any further test over both sides.  Column names of the two
     sides must not overlap.  Rows with a NULL or NaN coordinate match nothing.
+
+    ``once`` is for two sides that hold the same points: each pair of different points is
+    found from one end only.  Rows are then copied to their own cell and those that come
+    after it, about half of the cells around them.
     """
     grid = Grid(radius, earth_radius, cell_degrees)
     lp = _with_search_cells(left, grid, left_point[0], left_point[1], "_l_")
+    if once:
+        home = grid.home_cell(*left_point)
+        lp = lp.where(F.struct("_l_lat_cell", "_l_lon_cell") >= F.struct(*home))
     rp = _with_home_cell(right.where(present(right_point[0]) & present(right_point[1])),
                          grid, right_point[0], right_point[1], "_r_")
     cond = (F.col("_l_lat_cell") == F.col("_r_lat_cell")) & (F.col("_l_lon_cell") == F.col("_r_lon_cell"))
@@ -82,6 +90,8 @@ def near_points(
         cond &= F.col(lk) == F.col(rk)
     if condition is not None:
         cond &= condition
+    if once:
+        cond &= F.struct(*home, *left_point) < F.struct("_r_lat_cell", "_r_lon_cell", *right_point)
     d = great_circle_miles(left_point[0], left_point[1], right_point[0], right_point[1], earth_radius)
     joined = lp.join(rp, cond, "inner").withColumn(distance, d)
     keep = (F.col(distance) <= radius) if inclusive else (F.col(distance) < radius)

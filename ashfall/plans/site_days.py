@@ -100,11 +100,9 @@ def spatial_autocorrelation(readings: DataFrame, miles: float = NEIGHBOUR_MILES,
         "calendar_day", *SITE, *[(F.col(m) - F.col(f"mean_{m}")).alias(m) for m in MEANS])
     centred = materialized(centred, "site-days")
     second = centred.toDF(*[f"{c}_2" for c in centred.columns])
-    others = tuple(f"{c}_2" for c in SITE)
     # The days take part in the search for neighbours, so site-days are shuffled and not their pairs.
-    linked = near_points(centred, second, left_point=SITE, right_point=others, radius=miles,
-                         earth_radius=cfg.earth_radius_miles, keys=[("calendar_day", "calendar_day_2")],
-                         condition=F.struct(*SITE) < F.struct(*others))
+    linked = near_points(centred, second, left_point=SITE, right_point=tuple(f"{c}_2" for c in SITE), radius=miles,
+                         earth_radius=cfg.earth_radius_miles, keys=[("calendar_day", "calendar_day_2")], once=True)
 
     def by_pollutant(df: DataFrame, *measures: tuple[str, str]) -> DataFrame:
         """One row per day and pollutant, each measure from the column named after the pollutant's."""

@@ -85,6 +85,18 @@ def test_near_points_equals_brute_force(spark, seed, place, radius):
     assert got == want
 
 
+@SETTINGS
+@given(seed=st.integers(0, 10_000), place=hot_places, radius=st.sampled_from([5.0, 150.0]))
+def test_near_points_finds_each_pair_once(spark, seed, place, radius):
+    rng = random.Random(seed)
+    rows = [(i, *_jitter(rng, place, radius / 30.0)) for i in range(40)]
+    df = spark.createDataFrame([*rows, (99, None, 1.0), (98, float("nan"), 2.0)], "a long, alat double, alon double")
+    got = near_points(df, df.toDF("b", "blat", "blon"), left_point=("alat", "alon"), right_point=("blat", "blon"),
+                      radius=radius, earth_radius=3958.8, once=True).collect()
+    want = [(a, b) for a, *p in rows for b, *q in rows if a < b and miles(*p, *q) < radius]
+    assert sorted((min(r.a, r.b), max(r.a, r.b)) for r in got) == want
+
+
 @SETTINGS
 @given(seed=st.integers(0, 10_000), place=hot_places)
 def test_grid_and_site_pairs_equal_plain_join(spark, seed, place):

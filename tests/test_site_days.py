@@ -126,6 +126,22 @@ def test_autocorrelation_equals_a_dense_matrix(spark, sf_small, days):
     assert seen == len(got)
 
 
+def test_autocorrelation_of_odd_rows(spark):
+    """Adding a constant changes nothing; repeats, missing values and sites without a place don't disturb the rest."""
+    def index(more):
+        rows = [(36.0, -120.0, 1.0, 5.0), (36.1, -120.1, 2.0, None), (37.0, -121.0, 4.0, 5.0), (50.0, -90.0, 9.0, math.nan)]
+        rows = [("5/1/14", more + x, y, lat, lon) for lat, lon, x, y in [*rows, rows[0], (None, 1.0, 7.0, 7.0)]]
+        readings = spark.createDataFrame([*rows, (None, 1.0, 1.0, 36.0, -120.0)], "local_date string, co_aqi double, "
+                                         "no2_aqi double, Final_Latitude double, Final_Longitude double")
+        readings = readings.withColumns({c: F.lit(None).cast("double") for c in ("o3_aqi", "so2_aqi")})
+        return {r.pollutant: tuple(r[2:]) for r in site_days.spatial_autocorrelation(readings).collect()}
+    # Differences from the mean of 4: -3, -2, 0 and, without neighbours, 5.
+    want = {"CO": (4, 3, 4 / 3 * 6 / 38), "NO2": (2, 1, None)}
+    for more in (0.0, 1e6):
+        found = index(more)
+        assert found.keys() == want.keys() and all(same(found[p], want[p]) for p in want)
+
+
 def test_shifts_are_found_to_the_day(spark):
     rng = np.random.default_rng(4)
     levels = np.concatenate([np.full(40, 20.0), np.full(7, 60.0), np.full(100, 35.0)]) + rng.normal(0, 2, 147)
