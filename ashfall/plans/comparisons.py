near_far_change: join fires to nearby sites and to the sums of their state

Symptom: cost grows faster than the data, because each fire is compared with every site of its state.
Evidence: from 0.01 to 0.08 GB the rows of this join rise from 41,913 to 4,911,536; the readings are also read twice.
Fix: fires join only the sites within the radius and one row with the sums of their whole state; the far part is the difference. Sums per site are stored once. The difference is exact for whole index values; an infinite value near a fire would now leave its far change NaN.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 567 -> 243 s, shuffle 0.17 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.19 GB, longest task 44 -> 6 s, peak JVM execution memory of a task 102 -> 147 MB; at 6 GB of input CPU 10138 -> 592 s, shuffle 1.23 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.10 GB, longest task 1405 -> 11 s, peak JVM execution memory of a task 273 -> 537 MB; with hot keys, at 1 GB of input CPU 563 -> 251 s, shuffle 0.17 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.19 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 102 -> 147 MB.

@@ -86,26 +86,37 @@ def placebo_study(fires: DataFrame, readings: DataFrame, shifts: Sequence[int] =
 def near_far_change(fires: DataFrame, readings: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Per fire and pollutant: the change within the radius, that beyond it, and their difference.
 
-    Distance depends on the fire and the site only, so readings are summed per site
-    and possible start date before fires join them; no row per reading is built.
+    Readings are summed per site and possible start date.  Fires join the sites within the
+    radius and one row with the sums of their whole state; the rest of the state is the
+    difference, so no row is built for a site far from a fire.  Index values are whole
+    numbers, whose sums and differences are exact.
     """
-    f = study_fires(clean_fires(fires, cfg), cfg).select("Fire_ID", "Fire_State", "start_date", "LATITUDE", "LONGITUDE")
-    sums = _start_sums(study_readings(clean_readings(readings, cfg), cfg), cfg).drop("pairs")
-    joined = band_pairs(f, sums, event_day="start_date", reading_day="_start", days_before=0, days_after=0,
-                        state_keys=("Fire_State", "site_state"))
-    miles = great_circle_miles("LATITUDE", "LONGITUDE", *SITE, cfg.earth_radius_miles)
-    placed = joined.withColumn("near", miles < cfg.radius_miles).where(F.col("near").isNotNull())
-
-    def mean(p: str, when: str, near: Column) -> Column:
-        total, n = (F.sum(F.when(near, F.col(f"{p}_{when}_{name}"))) for name in ("sum", "n"))
-        return F.try_divide(total, n)
-
-    def change(p: str, near: Column) -> Column:
-        return mean(p, "after", near) - mean(p, "before", near)
-
-    per_fire = placed.groupBy("Fire_ID").agg(F.max("near").alias("near"), *[
-        F.struct(F.lit(p.upper()).alias("pollutant"), change(p, F.col("near")).alias("near_change"),
-                 change(p, ~F.col("near")).alias("far_change")).alias(p) for p in POLLUTANTS])
+    # Without coordinates a fire has no distance to any site.
+    f = (study_fires(clean_fires(fires, cfg), cfg).select("Fire_ID", "Fire_State", "start_date", "LATITUDE", "LONGITUDE")
+         .where(F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()))
+    sums = materialized(_start_sums(study_readings(clean_readings(readings, cfg), cfg), cfg).drop("pairs"), "site-starts")
+    measures = [f"{p}_{when}_{name}" for p in POLLUTANTS for when in ("before", "after") for name in ("sum", "n")]
+    whole = sums.groupBy("site_state", "_start").agg(*[F.sum(m).alias(m) for m in measures])
+    in_state = band_pairs(f, whole, event_day="start_date", reading_day="_start", days_before=0, days_after=0,
+                          state_keys=("Fire_State", "site_state"))
+    around = near_points(f, sums, left_point=("LATITUDE", "LONGITUDE"), right_point=SITE, radius=cfg.radius_miles,
+                         earth_radius=cfg.earth_radius_miles, keys=[("Fire_State", "site_state"), ("start_date", "_start")],
+                         cell_degrees=cfg.cell_degrees)
+    joined = (around.select("Fire_ID", F.lit(True).alias("near"), *measures)
+              .unionByName(in_state.select("Fire_ID", F.lit(False).alias("near"), *measures)))
+
+    def total(measure: str, near: bool) -> Column:
+        inside, everywhere = (F.coalesce(F.sum(F.when(F.col("near") == n, F.col(measure))), F.lit(0)) for n in (True, False))
+        return inside if near else everywhere - inside
+
+    def change(p: str, near: bool) -> Column:
+        after, before = (F.try_divide(total(f"{p}_{when}_sum", near), total(f"{p}_{when}_n", near))
+                         for when in ("after", "before"))
+        return after - before
+
+    per_fire = joined.groupBy("Fire_ID").agg(F.max("near").alias("near"), *[
+        F.struct(F.lit(p.upper()).alias("pollutant"), change(p, True).alias("near_change"),
+                 change(p, False).alias("far_change")).alias(p) for p in POLLUTANTS])
     return (per_fire.where("near").select("Fire_ID", F.inline(F.array(*POLLUTANTS)))
             .withColumn("net_change", F.col("near_change") - F.col("far_change")))
 

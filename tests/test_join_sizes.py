@@ -62,6 +62,29 @@ def test_placebo_study_joins_each_site_once_per_start(spark, monkeypatch, folder
     assert joined == [1]
 
 
+def test_near_far_change_joins_no_site_far_from_the_fire(spark, monkeypatch):
+    """A made-up fire, repeated without a usable place: then all sites count as far, or none if the place is missing."""
+    joined, join = [], proximity.parted_join
+
+    def counted(*args, **kwargs):
+        found = join(*args, **kwargs)
+        joined.append(found.count())
+        return found
+
+    monkeypatch.setattr(proximity, "parted_join", counted)
+    fires = [(1, 101, "Unit", "FIRE 1", "2014-05-10", 1, 2014, 1, "Lightning", None, None, 10.0, "B", lat, -120.0, "CA",
+              "C", "C", dt.date(2014, 5, 10)) for lat in (36.0, float("nan"), None)]
+    readings = [(i, day, 1.0, 0.1, 2.0, 0.1, 3.0, 0.1, float(i * i if after else i), 0.1, 36.1 + i, -120.0, "California", "C")
+                for i in range(5) for day, after in (("5/8/14", False), ("5/12/14", True))]
+    tables = spark.createDataFrame(fires, FIRES_SCHEMA), spark.createDataFrame(readings, READINGS_SCHEMA)
+    found = {r.pollutant: tuple(r[2:]) for r in comparisons.near_far_change(*tables).collect()}
+    far = [*range(1, 5), *range(5)]
+    change = sum(i * i - i for i in far) / len(far)
+    assert found.pop("NO2") == pytest.approx((0.0, change, -change))
+    assert found == dict.fromkeys(("CO", "O3", "SO2"), (0.0, 0.0, 0.0))
+    assert joined == [2]
+
+
 def test_sites_without_a_day_in_common_are_not_paired(spark, monkeypatch):
     found, near = [], site_days.near_points
 
